@@ -111,3 +111,23 @@ def upsert_by_key(
     payload = F.struct(*[F.col(c) for c in values])
     merged = tagged.groupBy(*keys).agg(F.max_by(payload, rank).alias("__row"))
     return merged.select(*keys, *[F.col("__row")[c].alias(c) for c in values])
+
+
+def number_rows(df: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:
+    """Number rows 1..n in ``order`` without gathering them in one task.
+
+    Rows are range-partitioned on the order, numbered within each range, and
+    shifted by the sizes of the ranges before them. The offsets table has one
+    row per partition, a bound set by the shuffle partition count, so it is
+    broadcast.
+    """
+    ranged = df.repartitionByRange(*order).withColumn("__part", F.spark_partition_id())
+    numbered = ranged.withColumn(
+        "__local", F.row_number().over(Window.partitionBy("__part").orderBy(*order))
+    )
+    sizes = numbered.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__part", F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__offset"))
+    return numbered.join(F.broadcast(offsets), "__part").select(
+        *df.columns, (F.col("__offset") + F.col("__local")).cast("int").alias(name)
+    )
