@@ -8,18 +8,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql.types import StructType
-
 # ---------------------------------------------------------------------------
 # Raw listening sources (JSON records).
 
-SONGS_RAW = StructType.fromDDL(
+SONGS_RAW = (
     "num_songs BIGINT, artist_id STRING, artist_latitude DOUBLE, artist_longitude DOUBLE, "
     "artist_location STRING, artist_name STRING, song_id STRING, title STRING, duration DOUBLE, "
     "year BIGINT"
 )
 
-LOG_EVENTS_RAW = StructType.fromDDL(
+LOG_EVENTS_RAW = (
     "artist STRING, auth STRING, firstName STRING, gender STRING, itemInSession BIGINT, "
     "lastName STRING, length DOUBLE, level STRING, location STRING, method STRING, page STRING, "
     "registration DOUBLE, sessionId BIGINT, song STRING, status BIGINT, ts BIGINT, "
@@ -74,12 +72,12 @@ FILM_SOURCES: dict[str, tuple[str, str]] = {
     ),
 }
 
-SAG_RAW = StructType.fromDDL("year STRING, category STRING, full_name STRING, show STRING, won BOOLEAN")
-BAFTA_RAW = StructType.fromDDL(
+SAG_RAW = ("year STRING, category STRING, full_name STRING, show STRING, won BOOLEAN")
+BAFTA_RAW = (
     "year BIGINT, category STRING, nominee STRING, workers STRING, winner BOOLEAN"
 )
-GENOME_TAGS_RAW = StructType.fromDDL("tagId BIGINT, tag STRING")
-GENOME_SCORES_RAW = StructType.fromDDL("movieId BIGINT, tagId BIGINT, relevance DOUBLE")
+GENOME_TAGS_RAW = ("tagId BIGINT, tag STRING")
+GENOME_SCORES_RAW = ("movieId BIGINT, tagId BIGINT, relevance DOUBLE")
 
 # ---------------------------------------------------------------------------
 # Staging conversions.
@@ -90,8 +88,8 @@ class Conversion:
     """How one raw column becomes a staged one.
 
     kind: ``copy`` (unchanged), ``int_text`` (digits to INT, blank to NULL),
-    ``narrow`` (integer to a narrower integer type) or ``decimal`` (cut toward
-    zero to ``DECIMAL(precision, scale)``).
+    ``narrow`` (integer to a narrower integer type), ``cast`` (text to the
+    target type) or ``decimal`` (cut toward zero to ``DECIMAL(precision, scale)``).
     """
 
     column: str

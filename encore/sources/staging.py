@@ -1,14 +1,14 @@
 """Typed staging: conversion to declared types, quarantine of bad rows, load report.
 
 A staging run makes one pass over the raw rows. Every row is converted and
-tagged ``loaded`` or ``rejected`` with the failing columns and reasons; both
-sets are written together, partitioned by that tag, while an observation
-counts them during the same write. Nothing is counted in a second pass.
+tagged ``loaded`` or ``rejected`` with the failing columns and reasons; the
+clean rows are written while an observation counts both kinds during that
+same write, so nothing is counted in a second pass.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -40,6 +40,9 @@ def _convert(c: Conversion) -> tuple[Column, Column | None]:
     if c.kind == "narrow":
         value = src.try_cast(c.target)
         return value, F.when(src.isNotNull() & value.isNull(), F.lit("out of range"))
+    if c.kind == "cast":
+        value = src.try_cast(c.target)
+        return value, F.when(src.isNotNull() & value.isNull(), F.lit(f"not a {c.target}"))
     if c.kind == "decimal":
         precision, scale = (int(x) for x in c.target[len("decimal("):-1].split(","))
         value = truncate_decimal(src, precision, scale)
@@ -89,13 +92,11 @@ def load_report(conformed: DataFrame, source: str) -> DataFrame:
 
 
 @dataclass
-class StageResult:
+class StageCounts:
     source: str
     rows_read: int
     rows_loaded: int
     rows_rejected: int
-    loaded: DataFrame
-    rejected: DataFrame
 
     def report(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(
@@ -105,47 +106,41 @@ class StageResult:
 
 
 def stage(
-    spark: SparkSession,
     raw: DataFrame,
     spec: Sequence[Conversion],
-    path: str,
+    write: Callable[[DataFrame], None],
     source: str,
+    quarantine_path: str | None = None,
     quarantine: bool = False,
-    compact: bool = True,
-) -> StageResult:
-    """Convert ``raw`` and store it at ``path``, replacing what was there.
-
-    Clean and rejected rows land in the ``load_status=loaded`` and
-    ``load_status=rejected`` partitions of one write; the counts come from an
-    observation of that write. With ``compact`` the rows are rebalanced into
-    few large files first (many tiny inputs otherwise give many tiny outputs).
-    By default any rejected row fails the run after the write, so the
-    quarantine is there to inspect; with ``quarantine=True`` the run goes on.
+    compact: bool = False,
+) -> StageCounts:
+    """Convert ``raw`` and hand the clean rows to ``write`` in a single pass.
+
+    An observation on the conversion counts read and rejected rows during that
+    same write. Rejected rows, with their column and reason, are written to
+    ``quarantine_path`` (a second pass made only when there are any). By
+    default a reject then fails the run; with ``quarantine=True`` it goes on.
+    With ``compact`` the clean rows are rebalanced into few large files, which
+    matters when the input is many one-record files.
     """
     conformed = conform(raw, spec)
-    if compact:
-        conformed = conformed.hint("rebalance")
     observation = Observation(f"stage_{source}")
     observed = conformed.observe(
         observation,
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(F.col(LOAD_STATUS) == "rejected").alias("rows_rejected"),
     )
-    observed.write.mode("overwrite").partitionBy(LOAD_STATUS).parquet(path)
+    clean = loaded_rows(observed)
+    write(clean.hint("rebalance") if compact else clean)
     metrics = observation.get
-    rows_read, rows_rejected = int(metrics["rows_read"]), int(metrics["rows_rejected"])
-    stored = spark.read.schema(conformed.schema).parquet(path) if rows_read else conformed.limit(0)
-    result = StageResult(
-        source=source,
-        rows_read=rows_read,
-        rows_loaded=rows_read - rows_rejected,
-        rows_rejected=rows_rejected,
-        loaded=loaded_rows(stored),
-        rejected=rejected_rows(stored),
-    )
-    if rows_rejected and not quarantine:
-        raise StagingError(
-            f"{rows_rejected} of {rows_read} {source} rows failed conversion; "
-            f"see the load_status=rejected partition of {path}"
-        )
-    return result
+    rows_read, rows_rejected = int(metrics.get("rows_read", 0)), int(metrics.get("rows_rejected", 0))
+    counts = StageCounts(source, rows_read, rows_read - rows_rejected, rows_rejected)
+    if rows_rejected:
+        if quarantine_path:
+            rejected_rows(conformed).write.mode("overwrite").parquet(quarantine_path)
+        if not quarantine:
+            raise StagingError(
+                f"{rows_rejected} of {rows_read} {source} rows failed conversion"
+                + (f"; see {quarantine_path}" if quarantine_path else "")
+            )
+    return counts
