@@ -72,6 +72,14 @@ FILM_SOURCES: dict[str, tuple[str, str]] = {
     ),
 }
 
+# Film sources that a mart run stages only when their files are present.
+OPTIONAL_FILM_SOURCES: dict[str, tuple[str, str]] = {
+    "genome_tags": ("csv", "tagId BIGINT, tag STRING"),
+    "genome_scores": ("csv", "movieId BIGINT, tagId BIGINT, relevance DOUBLE"),
+    "sag": ("csv", "year STRING, category STRING, full_name STRING, show STRING, won BOOLEAN"),
+    "bafta": ("csv", "year BIGINT, category STRING, nominee STRING, workers STRING, winner BOOLEAN"),
+}
+
 SAG_RAW = ("year STRING, category STRING, full_name STRING, show STRING, won BOOLEAN")
 BAFTA_RAW = (
     "year BIGINT, category STRING, nominee STRING, workers STRING, winner BOOLEAN"
@@ -89,7 +97,9 @@ class Conversion:
 
     kind: ``copy`` (unchanged), ``int_text`` (digits to INT, blank to NULL),
     ``narrow`` (integer to a narrower integer type), ``cast`` (text to the
-    target type) or ``decimal`` (cut toward zero to ``DECIMAL(precision, scale)``).
+    target type), ``decimal`` (cut toward zero to ``DECIMAL(precision, scale)``)
+    or ``must_be_null`` (a parser's corrupt-record column: not kept, and a
+    value there rejects the row).
     """
 
     column: str

@@ -41,3 +41,10 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def warehouse_root(spark: SparkSession) -> str:
     """Folder that holds the session's managed tables."""
     return spark.conf.get("spark.sql.warehouse.dir")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the path's file system."""
+    jvm = spark._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)

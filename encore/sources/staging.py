@@ -25,7 +25,7 @@ class StagingError(RuntimeError):
     """Raised when rows fail conversion and quarantine was not requested."""
 
 
-def _convert(c: Conversion) -> tuple[Column, Column | None]:
+def _convert(c: Conversion) -> tuple[Column | None, Column | None]:
     src = F.col(c.column)
     if c.kind == "copy":
         return src, None
@@ -40,6 +40,8 @@ def _convert(c: Conversion) -> tuple[Column, Column | None]:
     if c.kind == "narrow":
         value = src.try_cast(c.target)
         return value, F.when(src.isNotNull() & value.isNull(), F.lit("out of range"))
+    if c.kind == "must_be_null":
+        return None, F.when(src.isNotNull(), F.lit("malformed record"))
     if c.kind == "cast":
         value = src.try_cast(c.target)
         return value, F.when(src.isNotNull() & value.isNull(), F.lit(f"not a {c.target}"))
@@ -59,7 +61,8 @@ def conform(df: DataFrame, spec: Sequence[Conversion]) -> DataFrame:
     values, errors = [], []
     for c in spec:
         value, error = _convert(c)
-        values.append(value.alias(c.column))
+        if value is not None:
+            values.append(value.alias(c.column))
         if error is not None:
             errors.append(F.when(error.isNotNull(), F.struct(F.lit(c.column).alias("column"), error.alias("reason"))))
     problems = F.filter(F.array(*errors), lambda x: x.isNotNull()) if errors else F.array().cast(

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from encore.session import path_exists
+
 
 class RawTables:
     """A raw-zone folder: one Parquet dataset per source, named after it."""
@@ -19,7 +21,4 @@ class RawTables:
         return self.spark.read.parquet(self.path(name))
 
     def has(self, name: str) -> bool:
-        jvm = self.spark._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return fs.exists(hadoop_path)
+        return path_exists(self.spark, self.path(name))
