@@ -72,11 +72,12 @@ def top_k_per_group(
 ) -> DataFrame:
     """Top ``k`` rows of each group, ranked 1..k by a total ``order``.
 
-    A group may be huge (one calendar month of a large log), so the ranking is
-    done in two rounds: first within ``salt_buckets`` hash buckets of each group
-    (keyed on ``salt_column``), keeping k candidates per bucket, then over the
-    candidates only. Because the order is total, the global top k of a group is
-    always among its bucket winners, so the result is exact.
+    Spark plans ``row_number() <= k`` with a window group limit that keeps k
+    rows per group in every map partition before the shuffle. With a
+    ``salt_column``, ranking first runs within ``salt_buckets`` hash buckets of
+    each group, which bounds the final task of a group at k rows per bucket
+    even when the input has very many partitions. Because the order is total,
+    the global top k is always among the bucket winners, so the result is exact.
     """
     if salt_column is not None and salt_buckets > 1:
         bucket = F.pmod(F.xxhash64(F.col(salt_column)), F.lit(salt_buckets))

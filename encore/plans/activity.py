@@ -60,8 +60,9 @@ def top_songs_per_month(events: DataFrame, k: int = 10) -> DataFrame:
     """The k most played (song, artist) pairs of each UTC month over distinct plays.
 
     Ties break by song then artist in code-point order. Play counts combine
-    map-side; the per-month ranking is pruned per hash bucket of the song
-    before the final ranking, so a month never gathers all its songs in one task.
+    map-side, and the ranking is planned with a window group limit: each map
+    partition keeps only its k best songs per month before the shuffle, so a
+    month's final ranking sees at most k rows per partition, never all songs.
     """
     counts = (
         plays(events.distinct())
@@ -71,7 +72,7 @@ def top_songs_per_month(events: DataFrame, k: int = 10) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("plays"))
     )
     order = [F.desc("plays"), F.asc("song"), F.asc("artist")]
-    ranked = top_k_per_group(counts, ["month"], order, k, salt_column="song")
+    ranked = top_k_per_group(counts, ["month"], order, k)
     return ranked.select("month", F.col("rank").cast("int"), "song", "artist", "plays")
 
 
@@ -256,7 +257,7 @@ def approx_median_rating_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect, raw tables registered under their names).
+# Equivalent SQL statements (DuckDB dialect, raw tables registered under their names).
 
 _DAY_SQL = "CAST(epoch_ms(ts) AS DATE)"
 _IDENTIFIED_SQL = "userId IS NOT NULL AND trim(userId) <> ''"

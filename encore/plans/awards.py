@@ -297,7 +297,7 @@ def genres_by_oscar_wins_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect, raw tables registered under their names).
+# Equivalent SQL statements (DuckDB dialect, raw tables registered under their names).
 
 _FILM_KEYS_SQL = f"""
 SELECT DISTINCT tconst, lower(primary_title) AS title_key, TRY_CAST(start_year AS INTEGER) AS film_year

@@ -11,7 +11,7 @@ from encore.operators.relational import top_k
 from encore.plans import movies as mv
 from encore.sources.tables import RawTables
 
-# Theme tags of the reference's example report (LGBT-related films).
+# Default theme: tags of LGBT-related films.
 DEFAULT_THEME_TAGS = ("gay", "homosexuality", "homophobia", "lesbian")
 
 
@@ -223,7 +223,7 @@ def most_credited_persons_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect, raw tables registered under their names).
+# Equivalent SQL statements (DuckDB dialect, raw tables registered under their names).
 
 MOVIES_PER_YEAR_SQL = f"""
 WITH movie AS ({mv.MOVIE_SQL})

@@ -262,7 +262,7 @@ def time_hourly_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect, raw tables registered under their names).
+# Equivalent SQL statements (DuckDB dialect, raw tables registered under their names).
 # Surrogate ids are left out: they are only required to be unique.
 
 _USER_INT_SQL = (

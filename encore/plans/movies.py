@@ -410,7 +410,7 @@ def rating_site_links_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect, raw tables registered under their names).
+# Equivalent SQL statements (DuckDB dialect, raw tables registered under their names).
 # Tests run these as independent statements of what each table holds.
 
 MOVIE_SQL = """

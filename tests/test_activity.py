@@ -17,7 +17,7 @@ CASES = [
 
 @pytest.mark.parametrize("root", ["sf", "odd"])
 @pytest.mark.parametrize("name,run,sql", CASES, ids=[c[0] for c in CASES])
-def test_against_reference_sql(spark, request, root, name, run, sql):
+def test_matches_sql_statement(spark, request, root, name, run, sql):
     folder = request.getfixturevalue(root)
     assert_same_bag(run(spark, folder), duck(folder), sql)
 

@@ -21,7 +21,7 @@ CASES = [
 
 @pytest.mark.parametrize("root", ["sf", "odd"])
 @pytest.mark.parametrize("name,run,sql,surrogate", CASES, ids=[c[0] for c in CASES])
-def test_against_reference_sql(spark, request, root, name, run, sql, surrogate):
+def test_matches_sql_statement(spark, request, root, name, run, sql, surrogate):
     folder = request.getfixturevalue(root)
     df = run(spark, folder)
     if surrogate:

@@ -27,7 +27,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,run,sql", CASES, ids=[c[0] for c in CASES])
-def test_against_reference_sql(spark, sf, name, run, sql):
+def test_matches_sql_statement(spark, sf, name, run, sql):
     assert_same_bag(run(spark, sf), duck(sf), sql)
 
 
