@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -128,20 +127,28 @@ def churn_scores(events: DataFrame) -> DataFrame:
     Returns user_id, churned (whether the user has cancelled) and churn_risk,
     the model's probability of cancelling given the activity features.
     """
-    features = user_activity_features(events)
+    features = user_activity_features(events).withColumn("label", F.col("label").cast("double"))
     inputs = [c for c in features.columns if c not in ("userId", "label")]
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=inputs, outputCol="raw_features", handleInvalid="keep"),
         StandardScaler(inputCol="raw_features", outputCol="features"),
         LogisticRegression(labelCol="label", featuresCol="features", regParam=0.01, maxIter=100),
     ])
-    model = pipeline.fit(features.withColumn("label", F.col("label").cast("double")))
-    scored = model.transform(features.withColumn("label", F.col("label").cast("double")))
-    risk = vector_to_array("probability")[1]
-    return scored.select(
+    fitted = pipeline.fit(features)
+    scaler, logistic = fitted.stages[1], fitted.stages[2]
+    # Scoring is the fitted linear function written as column arithmetic, so it
+    # runs in generated code and ships only a few numbers to the executors.
+    weights = [
+        (c, float(w) / float(s)) for c, w, s in zip(inputs, logistic.coefficients.toArray(), scaler.std.toArray())
+        if float(s) > 0
+    ]
+    margin = F.lit(float(logistic.intercept))
+    for c, w in weights:
+        margin = margin + F.col(c).cast("double") * F.lit(w)
+    return features.select(
         F.col("userId").alias("user_id"),
         (F.col("label") > 0).alias("churned"),
-        risk.alias("churn_risk"),
+        (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("churn_risk"),
     )
 
 

@@ -139,7 +139,8 @@ def build_lake(spark: SparkSession, events: DataFrame, songs: DataFrame, out: st
     """Write the five lake datasets under ``out`` (each replaced whole) and return the plays."""
     use_utc(spark)
     out = out.rstrip("/")
-    write_partitioned(ls.songs_dimension(songs), f"{out}/songs", list(song_partitions))
+    writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    write_partitioned(ls.songs_dimension(songs), f"{out}/songs", list(song_partitions), writers=writers)
     write_parquet(ls.artists_dimension(songs), f"{out}/artists")
     write_parquet(ls.users_lake(events), f"{out}/users")
     write_partitioned(ls.time_lake(events), f"{out}/time", ["year", "month"])

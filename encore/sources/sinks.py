@@ -53,14 +53,18 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> None:
+def write_partitioned(df: DataFrame, path: str, by: Sequence[str], writers: int | None = None) -> None:
     """Replace a Parquet dataset partitioned by ``by``.
 
-    Rows are rebalanced on the partition columns first, so each output folder
-    gets a few large files; the adaptive planner splits a partition value that
-    holds a large share of the rows across several tasks.
+    By default rows are rebalanced on the partition columns, so each output
+    folder gets a few large files and the adaptive planner splits a partition
+    value that holds a large share of the rows across several tasks. For
+    columns with very many values (thousands of small folders), pass
+    ``writers``: rows are then hashed on the columns into that many tasks, each
+    folder written by one task, so folder creation runs in parallel.
     """
-    df.hint("rebalance", *by).write.mode("overwrite").partitionBy(*by).parquet(path)
+    staged = df.repartition(writers, *by) if writers else df.hint("rebalance", *by)
+    staged.write.mode("overwrite").partitionBy(*by).parquet(path)
 
 
 def write_sorted(df: DataFrame, path: str, keys: Sequence[str]) -> None:
