@@ -132,3 +132,17 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str = "position") ->
     return numbered.join(F.broadcast(offsets), "__part").select(
         *df.columns, (F.col("__offset") + F.col("__local")).cast("int").alias(name)
     )
+
+
+def project_positions(df: DataFrame, indexes: Sequence[int], names: Sequence[str]) -> DataFrame:
+    """Pick columns by position and name them, for files whose header is not trusted."""
+    return df.select(*[F.col(f"`{df.columns[i]}`").alias(n) for i, n in zip(indexes, names)])
+
+
+def run_select(spark, sql: str, **frames: DataFrame) -> DataFrame:
+    """Run a caller's SELECT (CTEs and derived tables allowed) over named frames.
+
+    Frames are referenced in the statement as ``{name}``; the statement is
+    planned by Catalyst like any other query.
+    """
+    return spark.sql(sql, **frames)

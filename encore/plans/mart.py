@@ -19,7 +19,7 @@ from encore.plans import movies as mv
 from encore.schemas import FILM_SOURCES, GENOME_SCORES_RAW, GENOME_TAGS_RAW, OPTIONAL_FILM_SOURCES, Conversion
 from encore.session import path_exists, warehouse_root
 from encore.sources.readers import CORRUPT_RECORD, _ddl_columns, read_csv_typed, read_json_nested, read_tsv
-from encore.sources.sinks import materialize
+from encore.sources.sinks import materialize, rebuild_from_parts
 from encore.sources.staging import StageCounts, stage
 from encore.sources.tables import RawTables
 
@@ -113,7 +113,7 @@ def build_mart(spark: SparkSession, sources: Mapping[str, DataFrame], database:
         parts.append(aw.award_sag(sources["sag"], movie, movie_person))
     if with_bafta and "bafta" in sources:
         parts.append(aw.award_bafta(sources["bafta"], movie, person, movie_person))
-    materialize(aw.build_award(*parts), t("award"))
+    rebuild_from_parts([p.select(*aw.AWARD_COLUMNS) for p in parts], t("award"))
 
 
 def mart_checks(spark: SparkSession, database: str) -> DataFrame:

@@ -139,11 +139,21 @@ def build_genre_padded(title_basics: DataFrame, ml_movies: DataFrame, links: Dat
     return catalogue.unionByName(site).distinct()
 
 
+GENRES_TEXT_SCHEMA = "array<struct<id: bigint, name: string>>"
+
+
 def build_genre_tmdb(tmdb: DataFrame) -> DataFrame:
-    """Distinct (tconst, lower-cased genre name) from the crawled genre arrays."""
+    """Distinct (tconst, lower-cased genre name) from the crawled genre lists.
+
+    The genres may be an array of structs or the same list kept as JSON text
+    (parsed with ``from_json``).
+    """
     keyed = tmdb.filter(F.col("imdb_id").isNotNull() & (F.col("imdb_id") != ""))
+    genres = F.col("genres")
+    if dict(tmdb.dtypes)["genres"] == "string":
+        genres = F.from_json(genres, GENRES_TEXT_SCHEMA)
     return (
-        keyed.select(F.col("imdb_id").alias("tconst"), F.explode("genres").alias("g"))
+        keyed.select(F.col("imdb_id").alias("tconst"), F.explode(genres).alias("g"))
         .select("tconst", F.lower(F.col("g.name")).alias("genre"))
         .filter(F.col("genre").isNotNull())
         .distinct()
