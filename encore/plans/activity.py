@@ -203,6 +203,46 @@ def approx_median_rating(ml_ratings: DataFrame) -> DataFrame:
     )
 
 
+def plays_by_weekday_hour(events: DataFrame) -> DataFrame:
+    """Distinct plays and identified listeners per UTC weekday (0 = Sunday) and hour.
+
+    Listeners are counted exactly in two steps (per weekday, hour and user,
+    then per weekday and hour), so no distinct aggregate gathers a busy hour.
+    """
+    moment = epoch_ms_to_timestamp("ts")
+    per_user = (
+        plays(events.distinct())
+        .groupBy((F.dayofweek(moment) - 1).cast("int").alias("weekday"), F.hour(moment).cast("int").alias("hour"),
+                 "userId")
+        .agg(F.count(F.lit(1)).alias("__plays"))
+    )
+    known = F.col("userId").isNotNull() & (F.trim("userId") != "")
+    return per_user.groupBy("weekday", "hour").agg(
+        F.sum("__plays").cast("bigint").alias("plays"), F.count_if(known).alias("listeners")
+    )
+
+
+def artist_variants(songs: DataFrame) -> DataFrame:
+    """Artist ids described more than one way across song records, and how.
+
+    Reports the number of distinct descriptions and of distinct names,
+    locations and coordinate pairs per artist id.
+    """
+    described = songs.select(
+        "artist_id", "artist_name", "artist_location", "artist_latitude", "artist_longitude"
+    ).distinct()
+    return (
+        described.groupBy("artist_id")
+        .agg(
+            F.count(F.lit(1)).alias("descriptions"),
+            F.count_distinct("artist_name").alias("names"),
+            F.count_distinct(F.coalesce("artist_location", F.lit("\u0000null"))).alias("locations"),
+            F.count_distinct(F.struct("artist_latitude", "artist_longitude")).alias("coordinates"),
+        )
+        .filter("descriptions > 1")
+    )
+
+
 # ---------------------------------------------------------------------------
 # Runners over a folder of raw tables.
 
@@ -252,6 +292,14 @@ def approx_daily_listeners_report(spark: SparkSession, root: str) -> DataFrame:
     return approx_daily_listeners(_events(spark, root))
 
 
+def plays_by_weekday_hour_report(spark: SparkSession, root: str) -> DataFrame:
+    return plays_by_weekday_hour(_events(spark, root))
+
+
+def artist_variants_report(spark: SparkSession, root: str) -> DataFrame:
+    return artist_variants(RawTables(spark, root).read("songs"))
+
+
 def approx_median_rating_report(spark: SparkSession, root: str) -> DataFrame:
     return approx_median_rating(RawTables(spark, root).read("ml_ratings"))
 
@@ -312,3 +360,17 @@ SELECT user_id, first_name, last_name, gender, level, epoch_ms(ts) AS last_seen
   FROM log_events WHERE userId IS NOT NULL AND trim(userId) <> ''
 ) WHERE rn = 1
 """
+
+PLAYS_BY_WEEKDAY_HOUR_SQL = """
+SELECT CAST(dayofweek(epoch_ms(ts)) AS INTEGER) AS weekday, CAST(hour(epoch_ms(ts)) AS INTEGER) AS hour,
+       COUNT(*) AS plays, COUNT(DISTINCT CASE WHEN trim(userId) <> '' THEN userId END) AS listeners
+FROM (SELECT DISTINCT * FROM log_events) WHERE page = 'NextSong' GROUP BY 1, 2
+"""
+
+ARTIST_VARIANTS_SQL = """
+SELECT artist_id, COUNT(*) AS descriptions, COUNT(DISTINCT artist_name) AS names,
+       COUNT(DISTINCT coalesce(artist_location, chr(0) || 'null')) AS locations,
+       COUNT(DISTINCT {'a': artist_latitude, 'b': artist_longitude}) AS coordinates
+FROM (SELECT DISTINCT artist_id, artist_name, artist_location, artist_latitude, artist_longitude FROM songs)
+GROUP BY artist_id HAVING COUNT(*) > 1
+"""

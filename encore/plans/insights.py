@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from encore.operators.relational import top_k
+from encore.operators.relational import top_k, top_k_per_group
 from encore.plans import movies as mv
 from encore.sources.tables import RawTables
 
@@ -180,6 +180,24 @@ def most_credited_persons(movie_person: DataFrame, person: DataFrame, k: int = 2
     )
 
 
+def top_rated_per_genre(genre: DataFrame, rating: DataFrame, k: int = 5, min_votes: int = 100) -> DataFrame:
+    """Per genre, the k films with the best catalogue rating among those with enough votes.
+
+    Films are reduced to one (tconst, rating, votes) row first; ties break by
+    more votes, then by tconst. The ranking is planned with a window group
+    limit, so each genre keeps k rows per partition before the shuffle.
+    """
+    films = (
+        rating.filter(F.col("imdb_rating").isNotNull() & (F.col("imdb_num_votes") >= min_votes))
+        .select("tconst", "imdb_rating", "imdb_num_votes")
+        .distinct()
+    )
+    pairs = genre.select("tconst", "genre").distinct().join(films, "tconst")
+    order = [F.desc("imdb_rating"), F.desc("imdb_num_votes"), F.asc("tconst")]
+    ranked = top_k_per_group(pairs, ["genre"], order, k)
+    return ranked.select("genre", F.col("rank").cast("int"), "tconst", "imdb_rating", "imdb_num_votes")
+
+
 def preview(df: DataFrame, n: int = 10) -> DataFrame:
     """Any n rows of a table, unchanged."""
     return df.limit(n)
@@ -217,6 +235,10 @@ def movie_preview(spark: SparkSession, root: str) -> DataFrame:
     return preview(mv.movie(spark, root))
 
 
+def top_rated_per_genre_report(spark: SparkSession, root: str) -> DataFrame:
+    return top_rated_per_genre(mv.genre(spark, root), mv.rating(spark, root))
+
+
 def most_credited_persons_report(spark: SparkSession, root: str) -> DataFrame:
     z = RawTables(spark, root)
     return most_credited_persons(mv.movie_person(spark, root), mv.build_person(z.read("name_basics")))
@@ -289,3 +311,14 @@ SELECT CAST(row_number() OVER (ORDER BY films DESC, p.nconst) AS INTEGER) AS ran
 FROM per_person p LEFT JOIN name_basics n ON n.nconst = p.nconst
 ORDER BY films DESC, p.nconst LIMIT 20
 """
+
+TOP_RATED_PER_GENRE_SQL = f"""
+WITH genre AS ({mv.GENRE_SQL}),
+films AS (SELECT DISTINCT tconst, imdb_rating, imdb_num_votes FROM ({mv.RATING_SQL})
+          WHERE imdb_rating IS NOT NULL AND imdb_num_votes >= 100)
+SELECT genre, CAST(rank AS INTEGER) AS rank, tconst, imdb_rating, imdb_num_votes FROM (
+  SELECT g.genre, f.tconst, f.imdb_rating, f.imdb_num_votes,
+         row_number() OVER (PARTITION BY g.genre ORDER BY f.imdb_rating DESC, f.imdb_num_votes DESC, f.tconst) AS rank
+  FROM (SELECT DISTINCT tconst, genre FROM genre) g JOIN films f ON f.tconst = g.tconst
+) WHERE rank <= 5
+"""

@@ -12,6 +12,8 @@ CASES = [
     ("user_upgrades", act.user_upgrades_report, act.USER_UPGRADES_SQL),
     ("play_match_rate", act.play_match_rate_report, act.PLAY_MATCH_RATE_SQL),
     ("users_latest_state", act.users_latest_state_report, act.USERS_LATEST_STATE_SQL),
+    ("plays_by_weekday_hour", act.plays_by_weekday_hour_report, act.PLAYS_BY_WEEKDAY_HOUR_SQL),
+    ("artist_variants", act.artist_variants_report, act.ARTIST_VARIANTS_SQL),
 ]
 
 

@@ -23,6 +23,7 @@ CASES = [
     ("genre_trend", insights.genre_trend_report, insights.GENRE_TREND_SQL),
     ("best_rated_genres", insights.best_rated_genres_report, insights.BEST_RATED_GENRES_SQL),
     ("most_credited_persons", insights.most_credited_persons_report, insights.MOST_CREDITED_PERSONS_SQL),
+    ("top_rated_per_genre", insights.top_rated_per_genre_report, insights.TOP_RATED_PER_GENRE_SQL),
 ]
 
 
