@@ -561,3 +561,40 @@ WHERE isAdult = FALSE AND titleType IN ('short', 'movie', 'tvMovie') AND startYe
 GROUP BY lower(primaryTitle)
 HAVING COUNT(DISTINCT startYear) >= 2
 """
+
+MOVIE_WIDE_SQL = """
+SELECT t.tconst, t.titleType AS movie_type, t.primaryTitle AS primary_title,
+       t.originalTitle AS original_title, t.startYear AS start_year, t.endYear AS end_year,
+       t.runtimeMinutes AS runtime_minutes, d.budget, d.homepage, d.original_language, d.overview,
+       d.popularity, d.poster_path, d.production_companies, d.production_countries, d.release_date,
+       d.revenue, d.runtime, d.spoken_languages, d.status, d.tagline, d.vote_average, d.vote_count
+FROM title_basics t
+LEFT JOIN tmdb d ON d.imdb_id = t.tconst
+WHERE t.isAdult = FALSE AND t.titleType IN ('short', 'movie', 'tvMovie')
+"""
+
+MOVIELENS_TITLE_MATCH_SQL = """
+WITH parsed AS (
+  SELECT movieId,
+         CASE WHEN regexp_matches(title, ' \\(\\d{4}\\)$') THEN CAST(regexp_extract(title, ' \\((\\d{4})\\)$', 1) AS INTEGER) END AS year,
+         CASE WHEN regexp_matches(title, ' \\(\\d{4}\\)$') THEN regexp_replace(title, ' \\(\\d{4}\\)$', '') ELSE title END AS name
+  FROM ml_movies
+),
+fronted AS (
+  SELECT movieId, year,
+         CASE WHEN regexp_matches(name, ', (The|A|An)$')
+              THEN regexp_extract(name, ', (The|A|An)$', 1) || ' ' || regexp_replace(name, ', (The|A|An)$', '')
+              ELSE name END AS name
+  FROM parsed
+),
+links_t AS (
+  SELECT movieId, 'tt' || lpad(CAST(imdbId AS VARCHAR), CAST(greatest(length(CAST(imdbId AS VARCHAR)), 7) AS INTEGER), '0') AS link_tconst
+  FROM links
+)
+SELECT f.movieId, f.year, COUNT(t.tconst) AS candidates, min(t.tconst) AS first_candidate, l.link_tconst,
+       coalesce(bool_or(t.tconst = l.link_tconst), FALSE) AS agrees
+FROM fronted f
+LEFT JOIN title_basics t ON lower(t.primaryTitle) = lower(f.name) AND t.startYear = CAST(f.year AS VARCHAR)
+LEFT JOIN links_t l ON l.movieId = f.movieId
+GROUP BY f.movieId, f.year, l.link_tconst
+"""

@@ -16,6 +16,8 @@ CASES = [
     ("tmdb_merged_records", movies.tmdb_merged, movies.TMDB_MERGED_RECORDS_SQL),
     ("orphan_credits", movies.credits_without_catalogue, movies.ORPHAN_CREDITS_SQL),
     ("remake_titles", movies.remakes, movies.REMAKE_TITLES_SQL),
+    ("movie_wide", movies.movie_wide, movies.MOVIE_WIDE_SQL),
+    ("movielens_title_match", movies.rating_site_links_check, movies.MOVIELENS_TITLE_MATCH_SQL),
     ("movies_per_year", insights.movies_per_year_report, insights.MOVIES_PER_YEAR_SQL),
     ("top_profit", insights.top_profit_report, insights.TOP_PROFIT_SQL),
     ("genres_of_top_profit", insights.genres_of_top_profit_report, insights.GENRES_OF_TOP_PROFIT_SQL),
