@@ -67,7 +67,7 @@ def stage_film_sources(
             stage(
                 read_film_source(spark, raw_dir, name),
                 film_source_spec(fmt, schema),
-                lambda clean, table=table: clean.write.mode("overwrite").format("parquet").saveAsTable(table),
+                lambda clean, table=table: materialize(clean, table),
                 name,
                 quarantine_path=quarantine_path,
                 quarantine=quarantine,

@@ -16,7 +16,10 @@ from encore.operators.quality import constraint_report, non_empty_report, enforc
 from encore.plans import listening as ls
 from encore.schemas import events_staging, songs_staging
 from encore.session import use_utc, warehouse_root
-from encore.sources.sinks import check_mode, load, reset_tables, table_counts, write_parquet, write_partitioned
+from encore.sources.sinks import (
+    check_mode, empty_table, ensure_table, load, materialize, reset_tables, table_counts, write_parquet,
+    write_partitioned,
+)
 from encore.sources.staging import conform, loaded_rows, load_report, stage
 from encore.sources.tables import RawTables
 
@@ -189,7 +192,7 @@ def refresh_hourly(spark: SparkSession, events: DataFrame, songs: DataFrame, dat
     use_utc(spark)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name, ddl in HOURLY_TABLES.items():
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({ddl}) USING parquet")
+        ensure_table(spark, f"{database}.{name}", ddl)
     _stage_into(events, events_staging("hourly"), f"{database}.staging_events", "log_events", quarantine, "delete")
     _stage_into(songs, songs_staging("hourly"), f"{database}.staging_songs", "songs", quarantine, "delete",
                 compact=True)
@@ -214,8 +217,7 @@ def refresh_hourly(spark: SparkSession, events: DataFrame, songs: DataFrame, dat
 def rerun_dimension_load(spark: SparkSession, rows: DataFrame, table: str, ddl: str, mode: str) -> DataFrame:
     """Load ``rows`` twice into a freshly created table with ``mode`` and return the table."""
     check_mode(mode)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"CREATE TABLE {table} ({ddl}) USING parquet")
+    empty_table(spark, table, ddl)
     load(rows, table, mode)
     load(rows, table, mode)
     return spark.table(table)
@@ -272,7 +274,7 @@ def stage_log_events(spark: SparkSession, root: str, quarantine: bool = False,
     table = f"{database}.log_events"
     quarantine_path = f"{warehouse_root(spark).rstrip('/')}/encore/quarantine/log_events"
     stage(events, events_staging("warehouse"),
-          lambda clean: clean.write.mode("overwrite").format("parquet").saveAsTable(table),
+          lambda clean: materialize(clean, table),
           "log_events", quarantine_path=quarantine_path, quarantine=quarantine)
     return spark.table(table)
 
@@ -284,7 +286,7 @@ def stage_songs(spark: SparkSession, root: str, quarantine: bool = False,
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     table = f"{database}.songs"
     stage(songs, songs_staging("warehouse"),
-          lambda clean: clean.write.mode("overwrite").format("parquet").saveAsTable(table),
+          lambda clean: materialize(clean, table),
           "songs", quarantine=quarantine, compact=True)
     return spark.table(table)
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from encore.session import path_exists
+
 LOAD_MODES = ("append", "delete")
 
 
@@ -94,10 +96,38 @@ def load(df: DataFrame, table: str, mode: str = "append") -> None:
     df.write.insertInto(table, overwrite=(mode == "delete"))
 
 
+def table_location(spark: SparkSession, table: str) -> str:
+    """Storage folder of ``database.name`` below the session's warehouse.
+
+    Tables are registered over explicit locations, so a new session whose
+    catalog does not know a table can still replace or recover its data.
+    """
+    database, name = table.split(".", 1)
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{database}.db/{name}"
+
+
 def materialize(df: DataFrame, table: str) -> DataFrame:
-    """Create or replace a managed table from a query and return it."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(table)
-    return df.sparkSession.table(table)
+    """Create or replace a table from a query and return it."""
+    spark = df.sparkSession
+    df.write.mode("overwrite").format("parquet").option("path", table_location(spark, table)).saveAsTable(table)
+    return spark.table(table)
+
+
+def empty_table(spark: SparkSession, table: str, ddl: str) -> None:
+    """Create or replace ``table`` as an empty table with the declared columns."""
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    materialize(spark.createDataFrame([], ddl), table)
+
+
+def ensure_table(spark: SparkSession, table: str, ddl: str) -> None:
+    """Register ``table`` if the catalog lacks it: over its stored data when present, else empty."""
+    if spark.catalog.tableExists(table):
+        return
+    location = table_location(spark, table)
+    if path_exists(spark, location):
+        spark.sql(f"CREATE TABLE {table} ({ddl}) USING parquet LOCATION '{location}'")
+    else:
+        empty_table(spark, table, ddl)
 
 
 def rebuild_from_parts(parts: Sequence[DataFrame], table: str) -> DataFrame:
@@ -116,10 +146,7 @@ def reset_tables(spark: SparkSession, database: str, specs: dict[str, StructType
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name, schema in specs.items():
-        table = f"{database}.{name}"
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        ddl = schema if isinstance(schema, str) else schema.toDDL()
-        spark.sql(f"CREATE TABLE {table} ({ddl}) USING parquet")
+        empty_table(spark, f"{database}.{name}", schema if isinstance(schema, str) else schema.toDDL())
 
 
 def table_counts(spark: SparkSession, database: str, names: Sequence[str]) -> DataFrame:
