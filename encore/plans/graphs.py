@@ -28,10 +28,11 @@ def credit_edges(title_principals: DataFrame) -> DataFrame:
 def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Per person: the smallest nconst of their connected set, and the set's size.
 
-    Minimum-label propagation: each round a title takes the least label of
-    its persons, then each person the least label of its titles. It stops
-    when no label changes; the fixed point labels every set with its least
-    member.
+    Minimum-label propagation with pointer jumping: each round a title takes
+    the least label of its persons, each person the least label of its
+    titles, and then every person adopts the label of its label (which
+    shortens label chains, so long paths need far fewer rounds). It stops when
+    no label changes; the fixed point labels every set with its least member.
     """
     checkpoint_root(spark)
     edges = edges.checkpoint()
@@ -39,13 +40,19 @@ def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int
     for _ in range(max_rounds):
         title_labels = edges.join(labels, "nconst").groupBy("tconst").agg(F.min("label").alias("t_label"))
         offered = edges.join(title_labels, "tconst").groupBy("nconst").agg(F.min("t_label").alias("offer"))
+        stepped = labels.join(offered, "nconst", "left").select(
+            "nconst", F.col("label").alias("old"), F.least("label", F.coalesce("offer", "label")).alias("label")
+        )
+        pointers = stepped.select(F.col("nconst").alias("label"), F.col("label").alias("jump"))
         updated = (
-            labels.join(offered, "nconst", "left")
+            stepped.join(pointers, "label", "left")
             .select(
                 "nconst",
-                F.least("label", F.coalesce("offer", "label")).alias("label"),
-                F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("changed"),
+                F.least("label", F.coalesce("jump", "label")).alias("label"),
+                "old",
             )
+            .withColumn("changed", F.col("label") < F.col("old"))
+            .drop("old")
             .checkpoint()
         )
         changed = updated.filter("changed").limit(1).count()
