@@ -4,10 +4,10 @@ Each job reads the folder as a file stream with the declared event layout,
 keeps its progress in a checkpoint folder, and can run continuously or as
 ``availableNow`` catch-up runs; a restart resumes from the checkpoint and
 reaches the same final result. Exact de-duplication must remember every
-event seen, however far apart copies arrive, so it keeps unbounded state:
-on a cluster, configure the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``) so state lives on local
-disk with checkpointed changelogs rather than in executor memory.
+event seen, however far apart copies arrive, so it keeps unbounded state.
+Stateful jobs therefore switch a session that still uses the in-memory
+default to the RocksDB state store, which keeps state on local disk and
+checkpoints it incrementally, before they first start.
 """
 
 from __future__ import annotations
@@ -29,6 +29,17 @@ def event_stream(spark: SparkSession, source_dir: str, fmt: str = "json", max_fi
     return reader.load(source_dir)
 
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_disk_state(spark: SparkSession) -> None:
+    """Use the RocksDB state store unless the session chose a provider of its own."""
+    if spark.conf.get(STATE_STORE_KEY, DEFAULT_STATE_STORE) == DEFAULT_STATE_STORE:
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
+
+
 def _run(writer, once: bool) -> StreamingQuery:
     query = (writer.trigger(availableNow=True) if once else writer).start()
     if once:
@@ -76,6 +87,7 @@ def _replace_with(target: str):
 def run_hourly_play_counts(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
                            fmt: str = "json", once: bool = True) -> StreamingQuery:
     """Maintain the hourly counts at ``target``; each trigger replaces it with the full result."""
+    prefer_disk_state(spark)
     counts = hourly_play_counts(event_stream(spark, source_dir, fmt))
     writer = (counts.writeStream.outputMode("complete").foreachBatch(_replace_with(target))
               .option("checkpointLocation", checkpoint))
@@ -85,6 +97,7 @@ def run_hourly_play_counts(spark: SparkSession, source_dir: str, target: str, ch
 def run_event_dedup(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
                     fmt: str = "json", once: bool = True) -> StreamingQuery:
     """Append each distinct event to ``target`` once; the file sink commits exactly once per batch."""
+    prefer_disk_state(spark)
     distinct = event_stream(spark, source_dir, fmt).dropDuplicates()
     writer = (distinct.writeStream.outputMode("append").format("parquet").option("path", target)
               .option("checkpointLocation", checkpoint))
@@ -94,6 +107,7 @@ def run_event_dedup(spark: SparkSession, source_dir: str, target: str, checkpoin
 def run_first_plays(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
                     fmt: str = "json", once: bool = True) -> StreamingQuery:
     """Maintain each user's first play at ``target``; late earlier plays replace the answer."""
+    prefer_disk_state(spark)
     first = first_plays(event_stream(spark, source_dir, fmt))
     writer = (first.writeStream.outputMode("complete").foreachBatch(_replace_with(target))
               .option("checkpointLocation", checkpoint))
