@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.plans.activity import identified
@@ -121,18 +121,13 @@ def user_activity_features(events: DataFrame) -> DataFrame:
     return per_user.select("*", *rates, per_session).fillna(0.0)
 
 
-def churn_scores(events: DataFrame) -> DataFrame:
-    """Fit a logistic regression on every identified user and score them all.
-
-    Returns user_id, churned (whether the user has cancelled) and churn_risk,
-    the model's probability of cancelling given the activity features.
-    """
-    features = user_activity_features(events).withColumn("label", F.col("label").cast("double"))
+def _fit_churn(features: DataFrame) -> Column:
+    """Fit on ``features`` and return the churn probability as a column expression."""
     inputs = [c for c in features.columns if c not in ("userId", "label")]
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=inputs, outputCol="raw_features", handleInvalid="keep"),
         StandardScaler(inputCol="raw_features", outputCol="features"),
-        LogisticRegression(labelCol="label", featuresCol="features", regParam=0.01, maxIter=100),
+        LogisticRegression(labelCol="label", featuresCol="features", regParam=0.5, maxIter=100),
     ])
     fitted = pipeline.fit(features)
     scaler, logistic = fitted.stages[1], fitted.stages[2]
@@ -145,13 +140,49 @@ def churn_scores(events: DataFrame) -> DataFrame:
     margin = F.lit(float(logistic.intercept))
     for c, w in weights:
         margin = margin + F.col(c).cast("double") * F.lit(w)
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+
+
+def churn_scores(events: DataFrame) -> DataFrame:
+    """Fit a logistic regression on every identified user and score them all.
+
+    Returns user_id, churned (whether the user has cancelled) and churn_risk,
+    the model's probability of cancelling given the activity features.
+    """
+    features = user_activity_features(events).withColumn("label", F.col("label").cast("double"))
+    risk = _fit_churn(features)
     return features.select(
-        F.col("userId").alias("user_id"),
-        (F.col("label") > 0).alias("churned"),
-        (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("churn_risk"),
+        F.col("userId").alias("user_id"), (F.col("label") > 0).alias("churned"), risk.alias("churn_risk")
     )
 
 
+def held_out_users(features: DataFrame, folds: int = 5) -> Column:
+    """Deterministic user split: one fold in ``folds`` is held out."""
+    return F.pmod(F.xxhash64("userId"), F.lit(folds)) == 0
+
+
+def churn_holdout_auc(events: DataFrame, folds: int = 5) -> float | None:
+    """Area under the ROC curve of churn risk on held-out users, the model fitted on the rest.
+
+    Computed from ranks (the Mann-Whitney statistic); one number returns to
+    the driver. None when the held-out users are all of one class.
+    """
+    features = user_activity_features(events).withColumn("label", F.col("label").cast("double"))
+    risk = _fit_churn(features.filter(~held_out_users(features, folds)))
+    scored = features.filter(held_out_users(features, folds)).select("label", risk.alias("risk"))
+    ranked = scored.withColumn("r", F.rank().over(Window.orderBy("risk")))
+    ties = ranked.groupBy("risk").agg(F.avg("r").alias("mid"), F.count(F.lit(1)).alias("n"),
+                                      F.sum("label").alias("pos"))
+    stats = ties.agg(
+        F.sum(F.col("mid") * F.col("pos")).alias("rank_sum"), F.sum("pos").alias("n_pos"), F.sum("n").alias("n_all")
+    ).first()
+    n_pos, n_all = float(stats.n_pos or 0), float(stats.n_all or 0)
+    n_neg = n_all - n_pos
+    if n_pos == 0 or n_neg == 0:
+        return None
+    return (float(stats.rank_sum) - n_pos * (n_pos + 1) / 2) / (n_pos * n_neg)
+
+
 # ---------------------------------------------------------------------------
 # Runners over a folder of raw tables.
 

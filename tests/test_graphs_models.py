@@ -83,3 +83,9 @@ def test_churn_scores(spark, sf):
     stayed = [r.churn_risk for r in rows if not r.churned]
     assert churned and stayed
     assert sum(churned) / len(churned) > sum(stayed) / len(stayed)
+
+
+def test_churn_model_ranks_held_out_users(spark, data_dir):
+    events = spark.read.parquet(f"{data_dir}/sf0.1/log_events.parquet")
+    auc = models.churn_holdout_auc(events, folds=3)
+    assert auc is not None and auc > 0.6
