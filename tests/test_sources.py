@@ -45,7 +45,7 @@ def test_gzipped_tsv_keeps_stray_quotes(spark, tmp_path):
 
 
 def test_json_readers(spark, tmp_path):
-    # Made-up song and event records laid out like the raw folders.
+    # Made-up song and event records laid out like the raw folders; one line is deliberately malformed.
     _write(f"{tmp_path}/song_data/A/B/C/one.json", json.dumps({"song_id": "S1", "year": 0, "duration": 1.5}))
     _write(f"{tmp_path}/song_data/A/B/D/two.json", json.dumps({"song_id": "S2", "year": 2001, "duration": 2.0}))
     inferred = readers.read_json_inferred(spark, f"{tmp_path}/song_data/*/*/*/*.json")
