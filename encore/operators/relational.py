@@ -114,26 +114,31 @@ def upsert_by_key(
     return merged.select(*keys, *[F.col("__row")[c].alias(c) for c in values])
 
 
-def number_rows(df: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:
-    """Number rows 1..n in ``order`` without gathering them in one task.
+def running_total(df: DataFrame, order: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Add the running sum of ``value`` in ``order`` without gathering rows in one task.
 
-    Rows are range-partitioned on the order, numbered within each range, and
-    shifted by the sizes of the ranges before them. The offsets table has one
-    row per partition, a bound set by the shuffle partition count, so it is
-    broadcast.
+    Rows are range-partitioned on the order, summed within each range, and
+    shifted by the totals of the ranges before them. The offsets table has
+    one row per partition, a bound set by the shuffle partition count, so it
+    is broadcast.
     """
-    ranged = df.repartitionByRange(*order).withColumn("__part", F.spark_partition_id())
-    numbered = ranged.withColumn(
-        "__local", F.row_number().over(Window.partitionBy("__part").orderBy(*order))
-    )
-    sizes = numbered.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"))
+    ranged = df.repartitionByRange(*order).withColumn("__part", F.spark_partition_id()).withColumn("__v", value)
+    within = Window.partitionBy("__part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = ranged.withColumn("__local", F.sum("__v").over(within))
+    sizes = summed.groupBy("__part").agg(F.sum("__v").alias("__size"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("__part", F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__offset"))
-    return numbered.join(F.broadcast(offsets), "__part").select(
-        *df.columns, (F.col("__offset") + F.col("__local")).cast("int").alias(name)
+    return summed.join(F.broadcast(offsets), "__part").select(
+        *df.columns, (F.col("__offset") + F.col("__local")).alias(name)
     )
 
 
+def number_rows(df: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:
+    """Number rows 1..n in ``order`` without gathering them in one task (a running count)."""
+    counted = running_total(df, order, F.lit(1), name)
+    return counted.withColumn(name, F.col(name).cast("int"))
+
+
 def project_positions(df: DataFrame, indexes: Sequence[int], names: Sequence[str]) -> DataFrame:
     """Pick columns by position and name them, for files whose header is not trusted."""
     return df.select(*[F.col(f"`{df.columns[i]}`").alias(n) for i, n in zip(indexes, names)])

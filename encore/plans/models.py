@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.operators.relational import running_total
 from encore.plans.activity import identified
 from encore.session import use_utc
 from encore.sources.tables import RawTables
@@ -164,23 +165,28 @@ def held_out_users(features: DataFrame, folds: int = 5) -> Column:
 def churn_holdout_auc(events: DataFrame, folds: int = 5) -> float | None:
     """Area under the ROC curve of churn risk on held-out users, the model fitted on the rest.
 
-    Computed from ranks (the Mann-Whitney statistic); one number returns to
-    the driver. None when the held-out users are all of one class.
+    The Mann-Whitney form: every churned user scores the number of stayers
+    with a lower risk plus half of those with an equal risk. Users are first
+    counted per distinct risk, and the stayers below each risk come from a
+    distributed running total, so no step sorts all users in one task.
+    One number returns to the driver; None when one class is missing.
     """
     features = user_activity_features(events).withColumn("label", F.col("label").cast("double"))
     risk = _fit_churn(features.filter(~held_out_users(features, folds)))
     scored = features.filter(held_out_users(features, folds)).select("label", risk.alias("risk"))
-    ranked = scored.withColumn("r", F.rank().over(Window.orderBy("risk")))
-    ties = ranked.groupBy("risk").agg(F.avg("r").alias("mid"), F.count(F.lit(1)).alias("n"),
-                                      F.sum("label").alias("pos"))
-    stats = ties.agg(
-        F.sum(F.col("mid") * F.col("pos")).alias("rank_sum"), F.sum("pos").alias("n_pos"), F.sum("n").alias("n_all")
+    per_risk = scored.groupBy("risk").agg(
+        F.sum("label").alias("pos"), F.sum(F.lit(1.0) - F.col("label")).alias("neg")
+    )
+    cumulative = running_total(per_risk, ["risk"], F.col("neg"), "neg_upto")
+    stats = cumulative.agg(
+        F.sum(F.col("pos") * (F.col("neg_upto") - F.col("neg") / 2)).alias("u"),
+        F.sum("pos").alias("n_pos"),
+        F.sum("neg").alias("n_neg"),
     ).first()
-    n_pos, n_all = float(stats.n_pos or 0), float(stats.n_all or 0)
-    n_neg = n_all - n_pos
+    n_pos, n_neg = float(stats.n_pos or 0), float(stats.n_neg or 0)
     if n_pos == 0 or n_neg == 0:
         return None
-    return (float(stats.rank_sum) - n_pos * (n_pos + 1) / 2) / (n_pos * n_neg)
+    return float(stats.u) / (n_pos * n_neg)
 
 
 # ---------------------------------------------------------------------------
