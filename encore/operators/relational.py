@@ -114,15 +114,18 @@ def upsert_by_key(
     return merged.select(*keys, *[F.col("__row")[c].alias(c) for c in values])
 
 
-def running_total(df: DataFrame, order: Sequence[str], value: Column, name: str) -> DataFrame:
+def running_total(
+    df: DataFrame, order: Sequence[str], value: Column, name: str, partitions: int | None = None
+) -> DataFrame:
     """Add the running sum of ``value`` in ``order`` without gathering rows in one task.
 
-    Rows are range-partitioned on the order, summed within each range, and
+    Rows are range-partitioned on the order (into ``partitions`` ranges, or
+    the session's shuffle partition count), summed within each range, and
     shifted by the totals of the ranges before them. The offsets table has
-    one row per partition, a bound set by the shuffle partition count, so it
-    is broadcast.
+    one row per range, so it is broadcast.
     """
-    ranged = df.repartitionByRange(*order).withColumn("__part", F.spark_partition_id()).withColumn("__v", value)
+    ranged = (df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order))
+    ranged = ranged.withColumn("__part", F.spark_partition_id()).withColumn("__v", value)
     within = Window.partitionBy("__part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     summed = ranged.withColumn("__local", F.sum("__v").over(within))
     sizes = summed.groupBy("__part").agg(F.sum("__v").alias("__size"))
@@ -133,9 +136,9 @@ def running_total(df: DataFrame, order: Sequence[str], value: Column, name: str)
     )
 
 
-def number_rows(df: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:
+def number_rows(df: DataFrame, order: Sequence[str], name: str = "position", partitions: int | None = None) -> DataFrame:
     """Number rows 1..n in ``order`` without gathering them in one task (a running count)."""
-    counted = running_total(df, order, F.lit(1), name)
+    counted = running_total(df, order, F.lit(1), name, partitions)
     return counted.withColumn(name, F.col(name).cast("int"))
 
 
