@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
@@ -44,7 +45,15 @@ def warehouse_root(spark: SparkSession) -> str:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists on the path's file system."""
-    jvm = spark._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
+    """Whether a file or folder exists, asked through the data source API.
+
+    Resolving a file source fails with a path-not-found error for a missing
+    path; the glob filter keeps it from opening any file.
+    """
+    try:
+        spark.read.format("binaryFile").option("pathGlobFilter", "\u0000").load(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return False
+        raise
+    return True
