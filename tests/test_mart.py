@@ -50,3 +50,19 @@ def test_mart_job_from_raw_files(spark, sf, tmp_path):
     assert not report[("tag", "non_empty")].passed  # no genome scores among the inputs
     assert report[("movie", "non_empty")].passed and report[("person", "unique")].passed
     assert spark.table("mart_test.award").count() > 0
+
+
+def test_film_staging_rejects_bad_rows(spark, tmp_path):
+    from encore.sources.staging import StagingError
+
+    raw = tmp_path / "raw" / "links"
+    raw.mkdir(parents=True)
+    # Made-up rating-site links; the second row's id is deliberately not a number.
+    (raw / "part.csv").write_text("movieId,imdbId,tmdbId\n1,42,7\nx,43,\n3,44,9\n")
+    with pytest.raises(StagingError):
+        mart.stage_film_sources(spark, str(tmp_path / "raw"), "reject_test", sources=("links",))
+    report = mart.stage_film_sources(spark, str(tmp_path / "raw"), "reject_test", quarantine=True,
+                                     sources=("links",)).collect()[0]
+    assert (report.rows_read, report.rows_loaded, report.rows_rejected) == (3, 2, 1)
+    staged = spark.table("reject_test.links").collect()
+    assert sorted((r.movieId, r.tmdbId) for r in staged) == [(1, 7), (3, 9)]

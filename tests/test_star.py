@@ -107,3 +107,10 @@ def test_bad_rows_are_quarantined(spark, tmp_path):
     assert (counts.rows_read, counts.rows_loaded, counts.rows_rejected) == (3, 1, 2)
     clean = spark.read.parquet(sink).collect()[0]
     assert clean.userId == 39 and str(clean.length) == "10.12345678"
+
+
+def test_hourly_append_mode_adds_again(spark, sf):
+    first = {r.table_name: r.row_count for r in star.hourly_star_refresh(spark, sf, "hourly_append").collect()}
+    again = {r.table_name: r.row_count for r in star.hourly_star_refresh(spark, sf, "hourly_append", "append").collect()}
+    assert again["songplays"] == 2 * first["songplays"] and again["users"] == 2 * first["users"]
+    assert again["staging_events"] == first["staging_events"]
