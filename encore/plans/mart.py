@@ -18,7 +18,7 @@ from encore.plans import awards as aw
 from encore.plans import movies as mv
 from encore.schemas import FILM_SOURCES, GENOME_SCORES_RAW, GENOME_TAGS_RAW, OPTIONAL_FILM_SOURCES, Conversion
 from encore.session import path_exists, warehouse_root
-from encore.sources.readers import CORRUPT_RECORD, _ddl_columns, read_csv_typed, read_json_nested, read_tsv
+from encore.sources.readers import CORRUPT_RECORD, ddl_columns, read_csv_typed, read_json_nested, read_tsv
 from encore.sources.sinks import materialize, rebuild_from_parts
 from encore.sources.staging import StageCounts, stage
 from encore.sources.tables import RawTables
@@ -32,8 +32,8 @@ NON_EMPTY_CHECKED = ("movie", "person", "movie_person", "genre", "tag", "rating"
 def film_source_spec(fmt: str, schema: str) -> list[Conversion]:
     """Conversions from the text read of a source to its declared types."""
     if fmt == "json":
-        return [Conversion(n) for n, _ in _ddl_columns(schema)] + [Conversion(CORRUPT_RECORD, "must_be_null")]
-    return [Conversion(n) if t.upper() == "STRING" else Conversion(n, "cast", t.lower()) for n, t in _ddl_columns(schema)]
+        return [Conversion(n) for n, _ in ddl_columns(schema)] + [Conversion(CORRUPT_RECORD, "must_be_null")]
+    return [Conversion(n) if t.upper() == "STRING" else Conversion(n, "cast", t.lower()) for n, t in ddl_columns(schema)]
 
 
 def read_film_source(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
