@@ -14,7 +14,8 @@ from encore.functions.keys import hash_key
 from encore.functions.time import epoch_ms_to_second
 from encore.operators.quality import constraint_report, non_empty_report, enforce
 from encore.plans import listening as ls
-from encore.schemas import events_staging, songs_staging
+from encore.schemas import SONGS_RAW, events_staging, songs_staging
+from encore.sources.readers import CORRUPT_RECORD, read_json_by_name, read_json_by_paths, read_json_inferred
 from encore.session import use_utc, warehouse_root
 from encore.sources.sinks import (
     check_mode, empty_table, ensure_table, load, materialize, reset_tables, table_counts, write_parquet,
@@ -223,6 +224,39 @@ def rerun_dimension_load(spark: SparkSession, rows: DataFrame, table: str, ddl:
     return spark.table(table)
 
 
+# ---------------------------------------------------------------------------
+# The same jobs straight from raw JSON files.
+
+EVENT_COLUMNS = (
+    "artist", "auth", "firstName", "gender", "itemInSession", "lastName", "length", "level", "location",
+    "method", "page", "registration", "sessionId", "song", "status", "ts", "userAgent", "userId",
+)
+# One JSONPath per event column, in column order.
+EVENT_JSON_PATHS = tuple(f"$.{c}" for c in EVENT_COLUMNS)
+
+
+def run_warehouse(spark: SparkSession, song_dir: str, log_dir: str, database: str,
+                  quarantine: bool = False) -> DataFrame:
+    """Warehouse load from raw files: songs matched by key name, events by JSONPaths."""
+    songs = read_json_by_name(spark, song_dir, SONGS_RAW).drop(CORRUPT_RECORD)
+    events = read_json_by_paths(spark, log_dir, EVENT_JSON_PATHS, EVENT_COLUMNS)
+    return load_warehouse(spark, events, songs, database, quarantine)
+
+
+def run_refresh(spark: SparkSession, song_dir: str, log_dir: str, database: str, mode: str = "delete",
+                quarantine: bool = False) -> DataFrame:
+    """Hourly refresh from raw files, read the same way as ``run_warehouse``."""
+    check_mode(mode)
+    songs = read_json_by_name(spark, song_dir, SONGS_RAW).drop(CORRUPT_RECORD)
+    events = read_json_by_paths(spark, log_dir, EVENT_JSON_PATHS, EVENT_COLUMNS)
+    return refresh_hourly(spark, events, songs, database, mode, quarantine)
+
+
+def run_lake(spark: SparkSession, song_glob: str, log_glob: str, out: str) -> DataFrame:
+    """Lake build from raw JSON with inferred schemas (event user ids stay text)."""
+    return build_lake(spark, read_json_inferred(spark, log_glob), read_json_inferred(spark, song_glob), out)
+
+
 # ---------------------------------------------------------------------------
 # Runners over a folder of raw tables.
 

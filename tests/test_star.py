@@ -114,3 +114,20 @@ def test_hourly_append_mode_adds_again(spark, sf):
     again = {r.table_name: r.row_count for r in star.hourly_star_refresh(spark, sf, "hourly_append", "append").collect()}
     assert again["songplays"] == 2 * first["songplays"] and again["users"] == 2 * first["users"]
     assert again["staging_events"] == first["staging_events"]
+
+
+def test_jobs_from_raw_json_files(spark, sf, tmp_path):
+    songs = spark.read.parquet(f"{sf}/songs.parquet")
+    events = spark.read.parquet(f"{sf}/log_events.parquet")
+    songs.repartition(40).write.json(str(tmp_path / "song_data" / "A" / "B"))
+    events.repartition(4).write.json(str(tmp_path / "log_data" / "2023"))
+    from_files = {r.table_name: r.row_count for r in star.run_warehouse(
+        spark, str(tmp_path / "song_data"), str(tmp_path / "log_data"), "wh_files").collect()}
+    from_tables = {r.table_name: r.row_count for r in star.load_warehouse(spark, events, songs, "wh_tables").collect()}
+    assert from_files == from_tables
+    refreshed = {r.table_name: r.row_count for r in star.run_refresh(
+        spark, str(tmp_path / "song_data"), str(tmp_path / "log_data"), "hourly_files").collect()}
+    assert refreshed["songplays"] == ls.songplays_hourly(events, songs).count()
+    plays = star.run_lake(spark, str(tmp_path / "song_data" / "*" / "*" / "*.json"),
+                          str(tmp_path / "log_data" / "*" / "*.json"), str(tmp_path / "lake"))
+    assert plays.count() == ls.songplays_lake(events, songs).count()
