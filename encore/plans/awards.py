@@ -24,6 +24,7 @@ from encore.operators.matching import (
 )
 from encore.operators.relational import top_k
 from encore.plans import movies as mv
+from encore.sources.sinks import rebuild_from_parts
 from encore.sources.tables import RawTables
 
 AWARD_COLUMNS = (
@@ -269,8 +270,11 @@ def award_golden_globe_table(spark: SparkSession, root: str) -> DataFrame:
     return _Mart(spark, root).golden_globe()
 
 
-def award_table(spark: SparkSession, root: str, with_bafta: bool = False) -> DataFrame:
-    return build_award(*_Mart(spark, root).parts(with_bafta))
+def award_table(spark: SparkSession, root: str, with_bafta: bool = False, database: str = "movie_mart") -> DataFrame:
+    """Replace ``<database>.award`` with the union of its parts, in one write, and return it."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    parts = [p.select(*AWARD_COLUMNS) for p in _Mart(spark, root).parts(with_bafta)]
+    return rebuild_from_parts(parts, f"{database}.award")
 
 
 def oscar_film_fallback_table(spark: SparkSession, root: str) -> DataFrame:
