@@ -147,23 +147,23 @@ def genres_by_oscar_wins(award_oscars: DataFrame, genre: DataFrame) -> DataFrame
 
 
 def best_rated_genres(genre: DataFrame, rating: DataFrame) -> DataFrame:
-    """Mean rating per genre for each source, over (genre, rating row) pairs."""
-    pairs = genre.join(rating, "tconst")
-
-    def mean(c: str):
-        return F.avg(F.col(c).cast("double"))
-
-    def films(c: str):
-        return F.count_distinct(F.when(F.col(c).isNotNull(), F.col("tconst")))
+    """Mean rating per genre for each source, over (genre, rating row) pairs.
 
-    return pairs.groupBy("genre").agg(
-        mean("imdb_rating").alias("imdb_mean"),
-        films("imdb_rating").alias("imdb_films"),
-        mean("tmdb_rating").alias("tmdb_mean"),
-        films("tmdb_rating").alias("tmdb_films"),
-        mean("ml_rating").alias("ml_mean"),
-        films("ml_rating").alias("ml_films"),
+    Sums and counts are first combined per (genre, film), so the per-genre
+    step adds them up and counts films with a value, with no distinct
+    aggregate; means are taken over the pairs as they occur.
+    """
+    sources = ("imdb_rating", "tmdb_rating", "ml_rating")
+    pairs = genre.join(rating, "tconst")
+    per_film = pairs.groupBy("genre", "tconst").agg(
+        *[F.sum(F.col(c).cast("double")).alias(f"{c}_sum") for c in sources],
+        *[F.count(c).alias(f"{c}_n") for c in sources],
     )
+    out = []
+    for c, prefix in zip(sources, ("imdb", "tmdb", "ml")):
+        out.append((F.sum(f"{c}_sum") / F.sum(f"{c}_n")).alias(f"{prefix}_mean"))
+        out.append(F.count_if(F.col(f"{c}_n") > 0).alias(f"{prefix}_films"))
+    return per_film.groupBy("genre").agg(*out)
 
 
 def most_credited_persons(movie_person: DataFrame, person: DataFrame, k: int = 20) -> DataFrame:
