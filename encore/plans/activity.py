@@ -222,6 +222,28 @@ def plays_by_weekday_hour(events: DataFrame) -> DataFrame:
     )
 
 
+def weekly_retention(events: DataFrame) -> DataFrame:
+    """Weekly cohorts of identified listeners and how many play again in later weeks.
+
+    A user's cohort is the UTC week (starting Monday) of their first play;
+    each row counts the cohort's users with a play ``weeks_after`` weeks later
+    and their share of the cohort. Users are reduced to distinct (user, week)
+    pairs first, so an active user weighs one row per week.
+    """
+    week = F.to_date(F.date_trunc("week", epoch_ms_to_timestamp("ts")))
+    user_weeks = identified(plays(events)).select("userId", week.alias("week")).distinct()
+    cohorts = user_weeks.groupBy("userId").agg(F.min("week").alias("cohort_week"))
+    counts = (
+        user_weeks.join(cohorts, "userId")
+        .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_after"))
+        .agg(F.count(F.lit(1)).alias("users"))
+    )
+    sizes = counts.filter("weeks_after = 0").select("cohort_week", F.col("users").alias("__size"))
+    return counts.join(sizes, "cohort_week").select(
+        "cohort_week", "weeks_after", "users", (F.col("users") / F.col("__size")).cast("double").alias("share")
+    )
+
+
 def artist_variants(songs: DataFrame) -> DataFrame:
     """Artist ids described more than one way across song records, and how.
 
@@ -296,6 +318,10 @@ def plays_by_weekday_hour_report(spark: SparkSession, root: str) -> DataFrame:
     return plays_by_weekday_hour(_events(spark, root))
 
 
+def weekly_retention_report(spark: SparkSession, root: str) -> DataFrame:
+    return weekly_retention(_events(spark, root))
+
+
 def artist_variants_report(spark: SparkSession, root: str) -> DataFrame:
     return artist_variants(RawTables(spark, root).read("songs"))
 
@@ -374,3 +400,17 @@ SELECT artist_id, COUNT(*) AS descriptions, COUNT(DISTINCT artist_name) AS names
 FROM (SELECT DISTINCT artist_id, artist_name, artist_location, artist_latitude, artist_longitude FROM songs)
 GROUP BY artist_id HAVING COUNT(*) > 1
 """
+
+WEEKLY_RETENTION_SQL = """
+WITH uw AS (
+  SELECT DISTINCT userId, CAST(date_trunc('week', epoch_ms(ts)) AS DATE) AS week
+  FROM log_events WHERE page = 'NextSong' AND userId IS NOT NULL AND trim(userId) <> ''
+),
+c AS (SELECT userId, min(week) AS cohort_week FROM uw GROUP BY userId),
+counts AS (
+  SELECT c.cohort_week, CAST((uw.week - c.cohort_week) / 7 AS INTEGER) AS weeks_after, COUNT(*) AS users
+  FROM uw JOIN c ON c.userId = uw.userId GROUP BY 1, 2
+)
+SELECT k.cohort_week, k.weeks_after, k.users, CAST(k.users AS DOUBLE) / s.users AS share
+FROM counts k JOIN counts s ON s.cohort_week = k.cohort_week AND s.weeks_after = 0
+"""

@@ -14,6 +14,7 @@ CASES = [
     ("users_latest_state", act.users_latest_state_report, act.USERS_LATEST_STATE_SQL),
     ("plays_by_weekday_hour", act.plays_by_weekday_hour_report, act.PLAYS_BY_WEEKDAY_HOUR_SQL),
     ("artist_variants", act.artist_variants_report, act.ARTIST_VARIANTS_SQL),
+    ("weekly_retention", act.weekly_retention_report, act.WEEKLY_RETENTION_SQL),
 ]
 
 
