@@ -77,7 +77,7 @@ def theme_ratings(
     """Per start year: distinct films carrying a theme tag strongly enough, and their mean catalogue rating.
 
     Films are reduced to distinct keys before joining so repeated tag, movie or
-    rating rows cannot weigh a film more than once.
+    rating rows cannot weigh a film more than once; each row is then one film.
     """
     films = (
         tag.filter(F.col("tag").isin(*themes) & (F.col("relevance") >= F.lit(min_relevance)))
@@ -91,7 +91,7 @@ def theme_ratings(
         .join(scores, "tconst", "left")
         .groupBy("start_year")
         .agg(
-            F.countDistinct("tconst").alias("films"),
+            F.count(F.lit(1)).alias("films"),
             F.avg(F.col("imdb_rating").cast("double")).alias("mean_imdb_rating"),
         )
         .orderBy("start_year")

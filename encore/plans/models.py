@@ -103,23 +103,35 @@ def user_activity_features(events: DataFrame) -> DataFrame:
     """One row per identified user: activity counts and rates, plus the churn label.
 
     Cancellation pages set the label and are kept out of the features.
+    Counts are combined per (user, session) first and then per user, so a
+    very active user's sessions are never counted as distinct values in one task.
     """
     ev = identified(events)
-    page_counts = [F.count_if(F.col("page") == p).alias(f"n_{p.lower().replace(' ', '_')}") for p in FEATURE_PAGES]
-    per_user = ev.groupBy("userId").agg(
+    page_names = [f"n_{p.lower().replace(' ', '_')}" for p in FEATURE_PAGES]
+    per_session = ev.groupBy("userId", "sessionId").agg(
         F.max(F.col("page").isin(*CHURN_PAGES).cast("int")).alias("label"),
         F.count_if(~F.col("page").isin(*LEAKING_PAGES)).alias("n_events"),
-        F.count_distinct("sessionId").alias("n_sessions"),
         F.coalesce(F.sum(F.when(F.col("page") == "NextSong", F.col("length"))), F.lit(0.0)).alias("listen_seconds"),
-        F.avg((F.col("level") == "paid").cast("double")).alias("paid_share"),
-        ((F.max("ts") - F.min("ts")) / F.lit(86_400_000.0)).alias("active_days"),
-        ((F.max("ts") - F.min("registration")) / F.lit(86_400_000.0)).alias("tenure_days"),
-        *page_counts,
+        F.count_if(F.col("level") == "paid").alias("__paid"),
+        F.count(F.lit(1)).alias("__rows"),
+        F.min("ts").alias("__first"),
+        F.max("ts").alias("__last"),
+        F.min("registration").alias("__registered"),
+        *[F.count_if(F.col("page") == p).alias(n) for p, n in zip(FEATURE_PAGES, page_names)],
     )
-    count_columns = [f"n_{p.lower().replace(' ', '_')}" for p in FEATURE_PAGES]
-    rates = [(F.col(c) / F.greatest(F.col("n_events"), F.lit(1))).alias(f"{c}_rate") for c in count_columns]
-    per_session = (F.col("n_events") / F.greatest("n_sessions", F.lit(1))).alias("events_per_session")
-    return per_user.select("*", *rates, per_session).fillna(0.0)
+    per_user = per_session.groupBy("userId").agg(
+        F.max("label").alias("label"),
+        F.sum("n_events").alias("n_events"),
+        F.count(F.lit(1)).alias("n_sessions"),
+        F.sum("listen_seconds").alias("listen_seconds"),
+        (F.sum("__paid") / F.sum("__rows")).alias("paid_share"),
+        ((F.max("__last") - F.min("__first")) / F.lit(86_400_000.0)).alias("active_days"),
+        ((F.max("__last") - F.min("__registered")) / F.lit(86_400_000.0)).alias("tenure_days"),
+        *[F.sum(n).alias(n) for n in page_names],
+    )
+    rates = [(F.col(c) / F.greatest(F.col("n_events"), F.lit(1))).alias(f"{c}_rate") for c in page_names]
+    per_session_rate = (F.col("n_events") / F.greatest("n_sessions", F.lit(1))).alias("events_per_session")
+    return per_user.select("*", *rates, per_session_rate).fillna(0.0)
 
 
 def _fit_churn(features: DataFrame) -> Column:

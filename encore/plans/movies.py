@@ -280,18 +280,26 @@ def orphan_credits(title_principals: DataFrame, title_basics: DataFrame, name_ba
 
 
 def remake_titles(title_basics: DataFrame) -> DataFrame:
-    """Mart-type titles reused for films of at least two different start years."""
-    films = mart_titles(title_basics).filter(F.col("startYear").isNotNull())
+    """Mart-type titles reused for films of at least two different start years.
+
+    Counts of distinct films and years are taken in two steps (distinct
+    pairs, then a combinable count per title), so a title shared by a large
+    share of the catalogue never lands whole in one task.
+    """
+    films = mart_titles(title_basics).filter(F.col("startYear").isNotNull()).select(
+        F.lower("primaryTitle").alias("title_key"), "tconst", "startYear"
+    )
+    versions = films.select("title_key", "tconst").distinct().groupBy("title_key").agg(
+        F.count(F.lit(1)).alias("versions")
+    )
+    years = films.select("title_key", "startYear").distinct().groupBy("title_key").agg(
+        F.count(F.lit(1)).alias("__years"),
+        F.min(F.col("startYear").try_cast("int")).alias("first_year"),
+        F.max(F.col("startYear").try_cast("int")).alias("last_year"),
+    )
     return (
-        films.groupBy(F.lower("primaryTitle").alias("title_key"))
-        .agg(
-            F.countDistinct("tconst").alias("versions"),
-            F.countDistinct("startYear").alias("__years"),
-            F.min(F.col("startYear").try_cast("int")).alias("first_year"),
-            F.max(F.col("startYear").try_cast("int")).alias("last_year"),
-        )
-        .filter("__years >= 2")
-        .drop("__years")
+        years.filter("__years >= 2").join(versions, "title_key")
+        .select("title_key", "versions", "first_year", "last_year")
     )
 
 
