@@ -113,7 +113,7 @@ def user_activity_features(events: DataFrame) -> DataFrame:
         F.count_if(~F.col("page").isin(*LEAKING_PAGES)).alias("n_events"),
         F.coalesce(F.sum(F.when(F.col("page") == "NextSong", F.col("length"))), F.lit(0.0)).alias("listen_seconds"),
         F.count_if(F.col("level") == "paid").alias("__paid"),
-        F.count(F.lit(1)).alias("__rows"),
+        F.count("level").alias("__rows"),
         F.min("ts").alias("__first"),
         F.max("ts").alias("__last"),
         F.min("registration").alias("__registered"),
@@ -122,9 +122,9 @@ def user_activity_features(events: DataFrame) -> DataFrame:
     per_user = per_session.groupBy("userId").agg(
         F.max("label").alias("label"),
         F.sum("n_events").alias("n_events"),
-        F.count(F.lit(1)).alias("n_sessions"),
+        F.count("sessionId").alias("n_sessions"),
         F.sum("listen_seconds").alias("listen_seconds"),
-        (F.sum("__paid") / F.sum("__rows")).alias("paid_share"),
+        F.try_divide(F.sum("__paid"), F.sum("__rows")).alias("paid_share"),
         ((F.max("__last") - F.min("__first")) / F.lit(86_400_000.0)).alias("active_days"),
         ((F.max("__last") - F.min("__registered")) / F.lit(86_400_000.0)).alias("tenure_days"),
         *[F.sum(n).alias(n) for n in page_names],

@@ -290,7 +290,7 @@ def remake_titles(title_basics: DataFrame) -> DataFrame:
         F.lower("primaryTitle").alias("title_key"), "tconst", "startYear"
     )
     versions = films.select("title_key", "tconst").distinct().groupBy("title_key").agg(
-        F.count(F.lit(1)).alias("versions")
+        F.count("tconst").alias("versions")
     )
     years = films.select("title_key", "startYear").distinct().groupBy("title_key").agg(
         F.count(F.lit(1)).alias("__years"),
