@@ -89,3 +89,25 @@ def test_churn_model_ranks_held_out_users(spark, data_dir):
     events = spark.read.parquet(f"{data_dir}/sf0.1/log_events.parquet")
     auc = models.churn_holdout_auc(events, folds=3)
     assert auc is not None and auc > 0.6
+
+
+def test_activity_features_skip_missing_sessions_and_levels(spark):
+    # Made-up events: NULL session ids and NULL levels must not count as values.
+    cols = "userId string, sessionId bigint, page string, length double, level string, ts bigint, registration double"
+    rows = [
+        ("u1", 1, "NextSong", 200.0, "paid", 1_000, 0.0),
+        ("u1", 1, "Home", None, None, 2_000, 0.0),
+        ("u1", None, "NextSong", 100.0, "free", 3_000, 0.0),
+        ("u1", 2, "Cancellation Confirmation", None, "free", 4_000, 0.0),
+        ("u2", None, "Home", None, None, 5_000, 0.0),
+        ("", 3, "NextSong", 50.0, "paid", 6_000, 0.0),
+    ]
+    got = {r.userId: r for r in models.user_activity_features(spark.createDataFrame(rows, cols)).collect()}
+    assert set(got) == {"u1", "u2"}
+    assert got["u1"].n_sessions == 2
+    assert got["u1"].paid_share == pytest.approx(1 / 3)
+    assert got["u1"].label == 1
+    assert got["u1"].n_events == 3
+    assert got["u1"].listen_seconds == pytest.approx(300.0)
+    assert got["u2"].n_sessions == 0
+    assert got["u2"].paid_share == 0.0

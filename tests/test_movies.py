@@ -37,3 +37,20 @@ def test_matches_sql_statement(spark, sf, name, run, sql):
 @pytest.mark.parametrize("name,run,sql", CASES, ids=[c[0] for c in CASES])
 def test_odd_tables(spark, odd, name, run, sql):
     assert_same_bag(run(spark, odd), duck(odd), sql)
+
+
+def test_remake_counts_skip_missing_film_keys(spark):
+    # Made-up titles: a NULL film key adds a year but is not a version.
+    cols = "tconst string, titleType string, primaryTitle string, isAdult boolean, startYear string"
+    rows = [
+        ("tt1", "movie", "Heat", False, "1986"),
+        ("tt2", "movie", "heat", False, "1995"),
+        ("tt2", "movie", "Heat", False, "1995"),
+        (None, "short", "Heat", False, "2001"),
+        ("tt3", "movie", "Solo", False, "2000"),
+        (None, "movie", "Solo", False, "2004"),
+        ("tt4", "tvSeries", "Heat", False, "2010"),
+        ("tt5", "movie", "Heat", None, "2012"),
+    ]
+    got = {tuple(r) for r in movies.remake_titles(spark.createDataFrame(rows, cols)).collect()}
+    assert got == {("heat", 2, 1986, 2001), ("solo", 1, 2000, 2004)}
