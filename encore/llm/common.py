@@ -36,3 +36,10 @@ def stored(df: DataFrame) -> DataFrame:
     path = scratch_path(df.sparkSession, "stored")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def labelled_sample(documents: DataFrame, labels: DataFrame, rows: int, *columns: str) -> DataFrame:
+    """About ``rows`` rows of ``labels`` with their texts, the same ones each time; all of them if there are fewer."""
+    share = min(1.0, rows / max(1, labels.count()))
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))
+    return documents.select("doc_id", "text").join(labels.where(chosen).select("doc_id", *columns), "doc_id")
