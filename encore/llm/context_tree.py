@@ -33,8 +33,10 @@ from encore.llm.words import chunks, encode_words
 
 DEPTH = 5
 #: Bytes of text in a block; small inputs are cut finer so that all cores have work.
-BLOCK_BYTES = 64 << 20
+BLOCK_BYTES = 32 << 20
 LEAST_BLOCK_BYTES = 4 << 20
+#: Bytes of text worked on at once: each takes about forty bytes of memory then.
+CHUNK_BYTES = 2 << 20
 #: The contexts of a tree's top, up to this depth, are few enough for every task: at most 256**2 of them.
 TOP_DEPTH = 2
 END = b"\n"
@@ -162,7 +164,7 @@ def _counted(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np
 def _block_counts(table: pa.Table) -> pa.Table:
     """Distinct words and byte contexts of a block, with how often each occurs in its training documents."""
     found: dict[bool, list] = {True: [], False: []}
-    for batch in chunks(table.combine_chunks().to_batches()):
+    for batch in chunks(table.to_batches(), limit=CHUNK_BYTES):
         training = ~batch.column("held_out").to_numpy(zero_copy_only=False)
         for is_word, (owner, keys) in ((True, _word_hashes(batch.column("text"))), (False, byte_contexts(batch.column("text")))):
             learned = training[owner]
@@ -221,7 +223,7 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
             tables.append((part["key"].combine_chunks(), part["value"].to_numpy()))
         frequency = lambda count: np.log10((count + 0.1) / (tokens + 0.1 * (distinct + 1)))
         parts = []
-        for batch in chunks(texts.combine_chunks().to_batches()):
+        for batch in chunks(texts.to_batches(), limit=CHUNK_BYTES):
             rows = batch.num_rows
             owner, keys = _word_hashes(batch.column("text"))
             count = _looked_up(keys, *tables[0])
