@@ -21,15 +21,16 @@ matched by their 64-bit hashes.
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.common import fold_of, read_table, stored
-from encore.llm.words import chunks, encode_words
+from encore.llm.words import chunks
 
 DEPTH = 5
 #: Bytes of text in a block; small inputs are cut finer so that all cores have work.
@@ -43,23 +44,94 @@ END = b"\n"
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 
 
-def byte_contexts(texts: pa.Array, depth: int = DEPTH) -> tuple[np.ndarray, np.ndarray]:
-    """Owner and code of every byte: its ``depth`` preceding bytes, the nearest first, then the byte itself."""
-    streams = [b"".join([w + b" " for w in (x.as_py() or b"").translate(LOWER).split()]) + END for x in texts.cast(pa.binary())]
-    size = np.array([len(s) for s in streams])
-    data = np.frombuffer(b"".join([END * depth + s for s in streams]), np.uint8).astype(np.int64)
-    owner = np.repeat(np.arange(len(streams)), size)
-    at = np.arange(size.sum()) + depth * (owner + 1)
-    code = data.copy()
-    for back in range(1, depth + 1):
-        code[back:] |= data[:-back] << 8 * (depth + 1 - back)
-    return owner, code[at]
-
-
-def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    owner, codes, words = encode_words(texts, pc.ascii_lower)
-    hashes = np.array([xxhash.xxh64_intdigest(w) for w in words.cast(pa.binary()).to_pylist()], dtype=np.uint64).view(np.int64)
-    return owner, hashes[codes] if len(codes) else np.zeros(0, np.int64)
+class Stream:
+    """Texts as one array of bytes, with the contexts of every byte and a hash of every word."""
+
+    def __init__(self, texts: pa.Array, depth: int = DEPTH):
+        lower = [(x.as_py() or b"").translate(LOWER).split() for x in texts.cast(pa.binary())]
+        streams = [b" ".join(words) + b" " + END if words else END for words in lower]
+        self.words = np.array([len(words) for words in lower])
+        self.size = np.array([len(s) for s in streams])
+        joined = (END * depth).join([b"", *streams])
+        data = np.frombuffer(joined, np.uint8)
+        # Eight bytes from each position on: the low ones are its context, the nearest in the highest place, then comes the byte.
+        windows = np.ndarray(len(data) - depth, "<u8", joined + bytes(8), strides=(1,)).astype(np.int64)
+        inside = np.ones(len(data), dtype=bool)
+        first = np.cumsum(self.size + depth) - self.size
+        for back in range(1, depth + 1):
+            inside[first - back] = False
+        #: Each byte's ``depth`` preceding bytes, the nearest first, then the byte itself.
+        windows = windows[inside[depth:]]
+        self.codes = (windows & (1 << 8 * depth) - 1) << 8 | (windows >> 8 * depth & 255)
+        self.hashes = word_hashes(data[inside])
+
+    def summed(self, by_byte: np.ndarray) -> np.ndarray:
+        """Sum per text of a value per byte."""
+        return np.add.reduceat(by_byte, np.cumsum(self.size) - self.size)
+
+    def word_owner(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.words)), self.words)
+
+
+_BASE = 0x9E3779B97F4A7C15
+_BYTE_VALUES = np.random.default_rng(0).integers(1, 2**63, 256, dtype=np.uint64)
+
+
+@cache
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of the hash's base and of its inverse, modulo 2**64."""
+    steps = np.full((2, size), _BASE, dtype=np.uint64)
+    steps[1] = pow(_BASE, -1, 1 << 64)
+    steps[:, 0] = 1
+    return tuple(np.cumprod(steps, axis=1))
+
+
+def word_hashes(data: np.ndarray) -> np.ndarray:
+    """64-bit polynomial hash of each word that ends with a space; end marks stand outside words."""
+    ends = np.flatnonzero(data == 32)
+    if not len(ends):
+        return np.zeros(0, dtype=np.int64)
+    marks = np.flatnonzero(data == END[0])
+    starts = np.r_[0, ends[:-1] + 1]
+    starts += data[starts] == END[0]
+    while (again := data[starts] == END[0]).any():  # empty texts in between
+        starts += again
+    powers, inverse = _powers(1 << max(20, len(data).bit_length()))
+    values = _BYTE_VALUES[data] * powers[: len(data)]
+    values[marks] = 0
+    upto = np.r_[np.uint64(0), np.cumsum(values)]
+    return ((upto[ends] - upto[starts]) * inverse[starts]).view(np.int64)
+
+
+class Lookup:
+    """Values by distinct integer keys, for looking up many keys that are all known."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self.keys, self.values, self.tables = keys, values, []
+        left, bits = np.arange(len(keys)), max(4, min(23, int(8 * len(keys)).bit_length()))
+        while len(left):
+            factor = np.int64(_BASE + 2 * len(self.tables) * 0x5851F42D4C957F2D & (1 << 62) - 1 | 1)
+            table = np.zeros(1 << bits, dtype=np.int32)
+            slot = self._slot(keys[left], factor, bits)
+            table[slot] = left
+            self.tables.append((factor, bits, table))
+            left = left[table[slot] != left]
+
+    @staticmethod
+    def _slot(keys: np.ndarray, factor: np.int64, bits: int) -> np.ndarray:
+        return (keys * factor).view(np.uint64) >> np.uint64(64 - bits)
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        if not len(keys):
+            return np.zeros(0)
+        factor, bits, table = self.tables[0]
+        place = table[self._slot(keys, factor, bits)]
+        left = np.flatnonzero(self.keys[place] != keys)
+        for factor, bits, table in self.tables[1:]:
+            found = table[self._slot(keys[left], factor, bits)]
+            place[left] = found
+            left = left[self.keys[found] != keys[left]]
+        return self.values[place]
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -166,8 +238,9 @@ def _block_counts(table: pa.Table) -> pa.Table:
     found: dict[bool, list] = {True: [], False: []}
     for batch in chunks(table.to_batches(), limit=CHUNK_BYTES):
         training = ~batch.column("held_out").to_numpy(zero_copy_only=False)
-        for is_word, (owner, keys) in ((True, _word_hashes(batch.column("text"))), (False, byte_contexts(batch.column("text")))):
-            learned = training[owner]
+        stream = Stream(batch.column("text"))
+        for is_word, keys, lengths in ((True, stream.hashes, stream.words), (False, stream.codes, stream.size)):
+            learned = np.repeat(training, lengths)
             found[is_word].append(np.unique(keys[learned], return_counts=True))
             other = np.unique(keys[~learned])
             found[is_word].append((other, np.zeros(len(other), dtype=np.int64)))
@@ -179,10 +252,6 @@ def _block_counts(table: pa.Table) -> pa.Table:
     return pa.concat_tables(parts)
 
 
-def _looked_up(keys: np.ndarray, known: pa.Array, values: np.ndarray) -> np.ndarray:
-    return values[pc.index_in(pa.array(keys), value_set=known).to_numpy(zero_copy_only=False)] if len(keys) else np.zeros(0)
-
-
 def _fit(totals: DataFrame) -> DataFrame:
     """key and value (log10 probability) of every byte context in ``totals`` (key, count)."""
     by_tree = totals.select("key", "count").repartition(F.shiftright("key", 8 * (DEPTH + 1 - TOP_DEPTH)))
@@ -217,26 +286,22 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
 
     def score(texts: pa.Table, found: pa.Table) -> pa.Table:
         is_word = found["word"].combine_chunks()
-        tables = []
-        for mask in (is_word, pc.invert(is_word)):
-            part = found.filter(mask)
-            tables.append((part["key"].combine_chunks(), part["value"].to_numpy()))
+        word_count, chance = (Lookup(part["key"].to_numpy(), part["value"].to_numpy()) for part in (found.filter(is_word), found.filter(pc.invert(is_word))))
         frequency = lambda count: np.log10((count + 0.1) / (tokens + 0.1 * (distinct + 1)))
         parts = []
         for batch in chunks(texts.to_batches(), limit=CHUNK_BYTES):
             rows = batch.num_rows
-            owner, keys = _word_hashes(batch.column("text"))
-            count = _looked_up(keys, *tables[0])
-            place, codes = byte_contexts(batch.column("text"))
+            stream = Stream(batch.column("text"))
+            count, owner = word_count(stream.hashes), stream.word_owner()
             parts.append(
                 pa.table({
                     "doc_id": batch.column("doc_id"),
                     "held_out": batch.column("held_out"),
-                    "n_tokens": np.bincount(owner, minlength=rows) + 1,
+                    "n_tokens": stream.words + 1,
                     "n_known": np.bincount(owner[count > 0], minlength=rows) + int(training > 0),
                     "train_tokens": np.full(rows, tokens, dtype=np.int64),
                     "base_score": np.bincount(owner, frequency(count), rows) + frequency(training),
-                    "score": np.bincount(place, _looked_up(codes, *tables[1]), rows),
+                    "score": stream.summed(chance(stream.codes)),
                 })
             )
         return pa.concat_tables(parts)
