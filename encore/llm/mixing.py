@@ -133,6 +133,14 @@ def mix_sources(
     return rows.select("doc_id", "source", "size", "source_size", "target", (F.col("whole") + F.col("extra")).alias("copies"))
 
 
+def take_copies(documents: DataFrame) -> DataFrame:
+    """Rows of ``documents`` repeated as often as the mix takes them, with all their columns; texts without words are kept once."""
+    copies = mix_sources(documents).groupBy("doc_id").agg(F.max(F.when(F.col("size") > 0, F.col("copies")).otherwise(1)).alias("copies"))
+    packed = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("_id")).join(copies, F.col("_id").eqNullSafe(F.col("doc_id")))
+    repeated = packed.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    return repeated.select(*[F.col("row")[c].alias(c) for c in documents.columns])
+
+
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """The mix of all documents under the default weights, with the words taken from each."""
     mixed = mix_sources(read_table(spark, root, "documents"))

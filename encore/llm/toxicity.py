@@ -224,6 +224,17 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
 
 
+def keep_clean(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """Rows of ``documents`` whose text scores below ``threshold``, with all their columns."""
+    kept = documents.schema
+
+    def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            yield batch.filter(pa.array(model.score(batch.column("text")) < threshold))
+
+    return documents.mapInArrow(filtered, kept)
+
+
 def rated_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model learned from ratings outside the held-out fold."""
     rated = labels.where((fold_of(F.col("doc_id"), 4) != 2) & F.col("toxic").isNotNull())
