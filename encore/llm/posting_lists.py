@@ -30,7 +30,7 @@ from encore.llm.vectors import as_matrix, comparable
 
 NEIGHBOURS = 10
 #: Vectors that centroids and the pruning ratio are fitted on, at most.
-SAMPLE_ROWS = 20_000
+SAMPLE_ROWS = 10_000
 #: Vectors wanted on a list, and centroids kept in memory, at most.
 LIST_ROWS = 256
 MOST_LISTS = 65_536
@@ -73,6 +73,9 @@ class Router:
 
     def near(self, vectors: np.ndarray, ratio: float, most: int) -> tuple[np.ndarray, np.ndarray]:
         """(vector, list) pairs within ``ratio`` times each vector's smallest centroid distance, widening the beam until it covers them."""
+        if len(vectors) > 1024:
+            parts = [(k + row, place) for k in range(0, len(vectors), 1024) for row, place in [self.near(vectors[k : k + 1024], ratio, most)]]
+            return tuple(np.concatenate(x) for x in zip(*parts))
         beam = min(most, len(self.centroids), 32)
         while True:
             found, distance = self.graph.search(vectors, beam)
@@ -86,12 +89,15 @@ class Router:
         """Smallest ratio at which the lists read hold ``RECALL`` of the tried queries' true neighbours in the sample."""
         tried = np.arange(0, len(sample), max(1, len(sample) // TRIED))
         row, place = self.near(sample, BOUNDARY, COPIES)
-        distance = squared_distances(sample[tried], sample)
-        distance[np.arange(len(tried)), tried] = np.inf
         count = min(neighbours, len(sample) - 1)
         if count < 1:
             return 1.0
-        true = np.argpartition(distance, count - 1, axis=1)[:, :count]
+        true = []
+        for part in np.array_split(tried, max(1, len(tried) // 50)):
+            distance = squared_distances(sample[part], sample)
+            distance[np.arange(len(part)), part] = np.inf
+            true.append(np.argpartition(distance, count - 1, axis=1)[:, :count])
+        true = np.concatenate(true)
         to_lists = np.sqrt(squared_distances(sample[tried], self.centroids))
         to_lists /= np.maximum(to_lists.min(axis=1, keepdims=True), 1e-12)
         first, last = np.searchsorted(row, true.ravel()), np.searchsorted(row, true.ravel(), "right")
@@ -129,11 +135,9 @@ def search(embeddings: DataFrame, is_query: Column, neighbours: int = NEIGHBOURS
 
     def route(batches: Iterator[pa.RecordBatch], ratio: float, most: int) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 1024):
-                part = batch.slice(start, 1024)
-                row, place = router.near(as_matrix(part.column("embedding")), ratio, most)
-                routed = part.take(pa.array(row))
-                yield pa.RecordBatch.from_arrays([pa.array(place, pa.int32()), routed.column("vec_id"), routed.column("embedding")], ["list", "vec_id", "embedding"])
+            row, place = router.near(as_matrix(batch.column("embedding")), ratio, most)
+            routed = batch.take(pa.array(row))
+            yield pa.RecordBatch.from_arrays([pa.array(place, pa.int32()), routed.column("vec_id"), routed.column("embedding")], ["list", "vec_id", "embedding"])
 
     schema = f"list int, vec_id long, embedding {dict(rows.dtypes)['embedding']}"
     plain = rows.select("vec_id", "embedding")
