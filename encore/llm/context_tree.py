@@ -21,7 +21,7 @@ matched by their 64-bit hashes.
 
 from __future__ import annotations
 
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +37,7 @@ DEPTH = 5
 BLOCK_BYTES = 32 << 20
 LEAST_BLOCK_BYTES = 4 << 20
 #: Bytes of text worked on at once: each takes about forty bytes of memory then.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 #: The contexts of a tree's top, up to this depth, are few enough for every task: at most 256**2 of them.
 TOP_DEPTH = 2
 END = b"\n"
@@ -77,7 +77,7 @@ _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(0).integers(1, 2**63, 256, dtype=np.uint64)
 
 
-@cache
+@lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """The first powers of the hash's base and of its inverse, modulo 2**64."""
     steps = np.full((2, size), _BASE, dtype=np.uint64)
@@ -108,7 +108,7 @@ class Lookup:
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
         self.keys, self.values, self.tables = keys, values, []
-        left, bits = np.arange(len(keys)), max(4, min(23, int(8 * len(keys)).bit_length()))
+        left, bits = np.arange(len(keys)), max(4, min(22, int(4 * len(keys)).bit_length()))
         while len(left):
             factor = np.int64(_BASE + 2 * len(self.tables) * 0x5851F42D4C957F2D & (1 << 62) - 1 | 1)
             table = np.zeros(1 << bits, dtype=np.int32)
@@ -244,6 +244,8 @@ def _block_counts(table: pa.Table) -> pa.Table:
             found[is_word].append(np.unique(keys[learned], return_counts=True))
             other = np.unique(keys[~learned])
             found[is_word].append((other, np.zeros(len(other), dtype=np.int64)))
+            if len(found[is_word]) >= 16:
+                found[is_word] = [_counted(found[is_word])]
     block = table["block"][0].as_py()
     parts = []
     for is_word, lists in found.items():
@@ -286,7 +288,7 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
 
     def score(texts: pa.Table, found: pa.Table) -> pa.Table:
         is_word = found["word"].combine_chunks()
-        word_count, chance = (Lookup(part["key"].to_numpy(), part["value"].to_numpy()) for part in (found.filter(is_word), found.filter(pc.invert(is_word))))
+        word_count, chance = (Lookup(found["key"].filter(own).to_numpy(), found["value"].filter(own).to_numpy()) for own in (is_word, pc.invert(is_word)))
         frequency = lambda count: np.log10((count + 0.1) / (tokens + 0.1 * (distinct + 1)))
         parts = []
         for batch in chunks(texts.to_batches(), limit=CHUNK_BYTES):
