@@ -163,10 +163,16 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
-def fit_linear(text: np.ndarray, cue: np.ndarray, target: np.ndarray, cues: int, sparsity: float = 2e-4, rounds: int = 400) -> tuple[np.ndarray, float]:
-    """Logistic regression of probabilities on 0/1 cues with an L1 penalty, by accelerated proximal gradient steps."""
+def fit_linear(text: np.ndarray, cue: np.ndarray, target: np.ndarray, cues: int, trusted: int, rounds: int = 400) -> tuple[np.ndarray, float]:
+    """Logistic regression of probabilities on 0/1 cues with an L1 penalty, by accelerated proximal gradient steps.
+
+    The penalty keeps out cues whose effect is within three standard errors of
+    chance. The first ``trusted`` cues, the voters, are only lightly held back.
+    """
     n = len(target)
     mean = float(np.clip(target.mean(), 1e-3, 1 - 1e-3))
+    sparsity = 3 * np.sqrt(np.bincount(cue, minlength=cues) * mean * (1 - mean)) / n
+    sparsity[:trusted] = 1e-4
     weights = ahead = np.zeros(cues + 1)
     weights[-1] = ahead[-1] = np.log(mean / (1 - mean))
     along = np.ones(cues + 1)
@@ -209,7 +215,7 @@ def learn_toxicity(texts: pa.Array, toxic: np.ndarray, lexicon: Sequence[str] =
     features = pc.unique(pa.concat_arrays([voters, cues.take(pa.array(strongest))]))
     if not len(texts):
         return ToxicityModel(voters, np.full(len(voters), 4.0), -3.0)
-    weights, base = fit_linear(*cue_pairs(texts, features), target, len(features))
+    weights, base = fit_linear(*cue_pairs(texts, features), target, len(features), len(voters))
     used = np.flatnonzero(weights)
     return ToxicityModel(features.take(pa.array(used)), weights[used], base)
 
