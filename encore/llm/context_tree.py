@@ -34,10 +34,10 @@ from encore.llm.words import chunks
 
 DEPTH = 5
 #: Bytes of text in a block; small inputs are cut finer so that all cores have work.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 24 << 20
 LEAST_BLOCK_BYTES = 4 << 20
 #: Bytes of text worked on at once: each takes about forty bytes of memory then.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 #: The contexts of a tree's top, up to this depth, are few enough for every task: at most 256**2 of them.
 TOP_DEPTH = 2
 END = b"\n"
