@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.text import split_literal
+from encore.session import checkpoint_root
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -19,16 +20,6 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count")).filter("row_count > 1")
 
 
-def duplicate_key_count(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row, one column ``observed``: how many key values repeat (not surplus rows)."""
-    return duplicate_keys(df, keys).agg(F.count(F.lit(1)).alias("observed"))
-
-
-def merge_non_null(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Collapse rows per key, each column taking its greatest non-NULL value."""
-    return df.groupBy(*keys).agg(*[F.max(c).alias(c) for c in columns])
-
-
 def unnest_delimited(df: DataFrame, column: str, sep: str, alias: str, lower: bool = True) -> DataFrame:
     """One row per item of a delimited text column; NULL gives no rows.
 
@@ -51,9 +42,13 @@ def unnest_bounded(
 
 
 def truncated_mean(total: Column, count: Column, digits: int = 1) -> Column:
-    """Mean of decimals cut toward zero to ``digits`` decimals (3.875 gives 3.8)."""
-    mean = total / count
-    return F.when(mean >= 0, F.floor(mean, F.lit(digits))).otherwise(F.ceil(mean, F.lit(digits)))
+    """Mean of decimals cut toward zero to ``digits`` decimals (3.875 gives 3.8).
+
+    The shifted total is divided as an integer, so no rounding of a quotient
+    can lift a mean just below a step onto it.
+    """
+    steps = F.call_function("div", total * 10**digits, count)
+    return (steps.cast("decimal(20,0)") / 10**digits).cast(f"decimal({20 + digits},{digits})")
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
@@ -122,10 +117,12 @@ def running_total(
     Rows are range-partitioned on the order (into ``partitions`` ranges, or
     the session's shuffle partition count), summed within each range, and
     shifted by the totals of the ranges before them. The offsets table has
-    one row per range, so it is broadcast.
+    one row per range, so it is broadcast. The ranges are stored before they
+    are used: sums and offsets must see the same rows in the same range.
     """
+    checkpoint_root(df.sparkSession)
     ranged = (df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order))
-    ranged = ranged.withColumn("__part", F.spark_partition_id()).withColumn("__v", value)
+    ranged = ranged.withColumn("__part", F.spark_partition_id()).withColumn("__v", value).checkpoint()
     within = Window.partitionBy("__part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     summed = ranged.withColumn("__local", F.sum("__v").over(within))
     sizes = summed.groupBy("__part").agg(F.sum("__v").alias("__size"))

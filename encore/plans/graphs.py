@@ -11,10 +11,12 @@ executor costs one round at most.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.session import checkpoint_root
+from encore.session import checkpoint_root, scratch_path
 from encore.sources.tables import RawTables
 
 
@@ -25,19 +27,20 @@ def credit_edges(title_principals: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """Per person: the smallest nconst of their connected set, and the set's size.
 
     Minimum-label propagation with pointer jumping: each round a title takes
     the least label of its persons, each person the least label of its
     titles, and then every person adopts the label of its label (which
     shortens label chains, so long paths need far fewer rounds). It stops when
-    no label changes; the fixed point labels every set with its least member.
+    no label changes, which must come since labels only fall; the fixed point
+    labels every set with its least member.
     """
     checkpoint_root(spark)
     edges = edges.checkpoint()
     labels = edges.select("nconst").distinct().withColumn("label", F.col("nconst")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         title_labels = edges.join(labels, "nconst").groupBy("tconst").agg(F.min("label").alias("t_label"))
         offered = edges.join(title_labels, "tconst").groupBy("nconst").agg(F.min("t_label").alias("offer"))
         stepped = labels.join(offered, "nconst", "left").select(
@@ -59,35 +62,34 @@ def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int
         labels = updated.drop("changed")
         if not changed:
             break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("nconst", F.col("label").alias("component"), "size")
 
 
-def degrees_of_separation(spark: SparkSession, edges: DataFrame, source: str, max_rounds: int = 1000) -> DataFrame:
+def degrees_of_separation(spark: SparkSession, edges: DataFrame, source: str) -> DataFrame:
     """Least number of shared-title steps from ``source`` to every reachable person.
 
     Breadth-first search: each round the frontier's titles are found, then
-    their persons not yet reached. An unknown source gives no rows.
+    their persons not yet reached. Links go both ways, so a person met again
+    is in the frontier or in the one before it, and only these two are
+    compared. Each frontier is stored once. The search ends when nobody new is
+    found; an unknown source gives no rows.
     """
     checkpoint_root(spark)
     edges = edges.checkpoint()
+    reached = scratch_path(spark, "distances")
     frontier = edges.filter(F.col("nconst") == source).select("nconst").distinct()
-    reached = frontier.withColumn("distance", F.lit(0)).checkpoint()
-    frontier = reached.select("nconst")
-    for step in range(1, max_rounds + 1):
-        titles = edges.join(frontier, "nconst", "left_semi").select("tconst").distinct()
-        nxt = (
-            edges.join(titles, "tconst", "left_semi").select("nconst").distinct()
-            .join(reached, "nconst", "left_anti")
-            .checkpoint()
-        )
-        if nxt.limit(1).count() == 0:
+    before = frontier.limit(0)
+    for step in itertools.count():
+        level = f"{reached}/distance={step}"
+        frontier.write.parquet(level)
+        frontier = spark.read.schema("nconst string").parquet(level)
+        if frontier.isEmpty():
             break
-        reached = reached.unionByName(nxt.withColumn("distance", F.lit(step))).checkpoint()
-        frontier = nxt
-    return reached.select("nconst", F.col("distance").cast("int"))
+        titles = edges.join(frontier, "nconst", "left_semi").select("tconst").distinct()
+        found = edges.join(titles, "tconst", "left_semi").select("nconst").distinct()
+        before, frontier = frontier, found.join(frontier.unionByName(before), "nconst", "left_anti")
+    return spark.read.schema("nconst string, distance int").parquet(reached)
 
 
 def most_credited(edges: DataFrame) -> str | None:

@@ -166,12 +166,14 @@ def mart_unique_checks(spark: SparkSession, root: str) -> DataFrame:
     return result.select("table_name", "key_columns", "observed", "passed")
 
 
-def person_completeness_check(spark: SparkSession, root: str, fail: bool = True) -> DataFrame:
-    """Person rows against catalogue rows; a mismatch stops the run once the row exists."""
-    z = RawTables(spark, root)
-    names = z.read("name_basics")
-    report = value_check(
-        mv.build_person(names).agg(F.count(F.lit(1))), names.agg(F.count(F.lit(1))),
-        "person_keeps_every_catalogued_person",
-    )
+def person_completeness(stored_person: DataFrame, names: DataFrame) -> DataFrame:
+    """Rows of the stored person table against rows of the catalogue."""
+    return value_check(stored_person.agg(F.count(F.lit(1))), names.agg(F.count(F.lit(1))), "person_keeps_every_catalogued_person")
+
+
+def person_completeness_check(spark: SparkSession, root: str, fail: bool = True, database: str = "film_mart_check") -> DataFrame:
+    """Store the person table and compare it with the catalogue; a mismatch stops the run once the row exists."""
+    names = RawTables(spark, root).read("name_basics")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    report = person_completeness(materialize(mv.build_person(names), f"{database}.person"), names)
     return enforce(report) if fail else report

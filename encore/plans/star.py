@@ -14,7 +14,7 @@ from encore.functions.keys import hash_key
 from encore.functions.time import epoch_ms_to_second
 from encore.operators.quality import constraint_report, non_empty_report, enforce
 from encore.plans import listening as ls
-from encore.schemas import SONGS_RAW, events_staging, songs_staging
+from encore.schemas import SONGS_RAW, Conversion, events_staging, songs_staging
 from encore.sources.readers import CORRUPT_RECORD, read_json_by_name, read_json_by_paths, read_json_inferred
 from encore.session import use_utc, warehouse_root
 from encore.sources.sinks import (
@@ -52,11 +52,16 @@ WAREHOUSE_TABLES = {
 }
 
 HOURLY_TABLES = {
-    "staging_events": STAGING_EVENTS_WAREHOUSE.replace("DECIMAL(16,8)", "DECIMAL(18,0)").replace(
-        "DECIMAL(16,1)", "DECIMAL(18,0)"
+    "staging_events": (
+        "artist STRING, auth STRING, firstName STRING, gender STRING, itemInSession INT, lastName STRING, "
+        "length DECIMAL(18,0), level STRING, location STRING, method STRING, page STRING, "
+        "registration DECIMAL(18,0), sessionId BIGINT, song STRING, status INT, ts BIGINT, userAgent STRING, "
+        "userId INT"
     ),
-    "staging_songs": STAGING_SONGS_WAREHOUSE.replace("DECIMAL(8,2)", "DECIMAL(18,0)").replace(
-        "DECIMAL(16,8)", "DECIMAL(18,0)"
+    "staging_songs": (
+        "num_songs INT, artist_id STRING, artist_latitude DECIMAL(18,0), artist_longitude DECIMAL(18,0), "
+        "artist_location STRING, artist_name STRING, song_id STRING, title STRING, duration DECIMAL(18,0), "
+        "year INT"
     ),
     "songplays": (
         "playid STRING, start_time TIMESTAMP, userid INT, level STRING, songid STRING, artistid STRING, "
@@ -95,8 +100,18 @@ WAREHOUSE_RULES = (
 
 def _stage_into(df: DataFrame, spec, table: str, source: str, quarantine: bool, mode: str = "append",
                 compact: bool = False):
-    return stage(df, spec, lambda clean: load(clean, table, mode), source,
-                 quarantine_path=None, quarantine=quarantine, compact=compact)
+    return stage(df, [*spec, *_malformed(df)], lambda clean: load(clean, table, mode), source,
+                 quarantine_path(df.sparkSession, table), quarantine, compact)
+
+
+def quarantine_path(spark: SparkSession, table: str) -> str:
+    """Where the rejected rows of a staging table are put."""
+    return f"{warehouse_root(spark).rstrip('/')}/encore/quarantine/{table}"
+
+
+def _malformed(df: DataFrame) -> list[Conversion]:
+    """The rule that rejects records a parser could not read, if the parser marked them."""
+    return [Conversion(CORRUPT_RECORD, "must_be_null")] if CORRUPT_RECORD in df.columns else []
 
 
 # ---------------------------------------------------------------------------
@@ -238,7 +253,7 @@ EVENT_JSON_PATHS = tuple(f"$.{c}" for c in EVENT_COLUMNS)
 def run_warehouse(spark: SparkSession, song_dir: str, log_dir: str, database: str,
                   quarantine: bool = False) -> DataFrame:
     """Warehouse load from raw files: songs matched by key name, events by JSONPaths."""
-    songs = read_json_by_name(spark, song_dir, SONGS_RAW).drop(CORRUPT_RECORD)
+    songs = read_json_by_name(spark, song_dir, SONGS_RAW)
     events = read_json_by_paths(spark, log_dir, EVENT_JSON_PATHS, EVENT_COLUMNS)
     return load_warehouse(spark, events, songs, database, quarantine)
 
@@ -247,7 +262,7 @@ def run_refresh(spark: SparkSession, song_dir: str, log_dir: str, database: str,
                 quarantine: bool = False) -> DataFrame:
     """Hourly refresh from raw files, read the same way as ``run_warehouse``."""
     check_mode(mode)
-    songs = read_json_by_name(spark, song_dir, SONGS_RAW).drop(CORRUPT_RECORD)
+    songs = read_json_by_name(spark, song_dir, SONGS_RAW)
     events = read_json_by_paths(spark, log_dir, EVENT_JSON_PATHS, EVENT_COLUMNS)
     return refresh_hourly(spark, events, songs, database, mode, quarantine)
 
@@ -272,8 +287,20 @@ def warehouse_star_load(spark: SparkSession, root: str, database: str = "listeni
     return load_warehouse(spark, events, songs, database)
 
 
+def staging_columns(raw: DataFrame, spec: list[Conversion]) -> str:
+    """Declared columns of the table that stages ``raw``: converted by ``spec``, others as they come, in input order."""
+    rules = {c.column: c for c in spec}
+    return loaded_rows(conform(raw, [rules.get(c, Conversion(c)) for c in raw.columns])).schema.toDDL()
+
+
 def star_reset(spark: SparkSession, root: str, database: str = "listening_warehouse") -> DataFrame:
-    return reset_star(spark, database)
+    """Recreate the seven tables empty; the two staging tables take their columns from the raw inputs."""
+    events, songs = _inputs(spark, root)
+    staging = {
+        "staging_events": staging_columns(events, events_staging("warehouse")),
+        "staging_songs": staging_columns(songs, songs_staging("warehouse")),
+    }
+    return reset_star(spark, database, WAREHOUSE_TABLES | staging)
 
 
 def star_constraint_report(spark: SparkSession, root: str, database: str = "listening_warehouse") -> DataFrame:
@@ -306,10 +333,8 @@ def stage_log_events(spark: SparkSession, root: str, quarantine: bool = False,
     events, _ = _inputs(spark, root)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     table = f"{database}.log_events"
-    quarantine_path = f"{warehouse_root(spark).rstrip('/')}/encore/quarantine/log_events"
-    stage(events, events_staging("warehouse"),
-          lambda clean: materialize(clean, table),
-          "log_events", quarantine_path=quarantine_path, quarantine=quarantine)
+    stage(events, events_staging("warehouse"), lambda clean: materialize(clean, table), "log_events",
+          quarantine_path(spark, table), quarantine)
     return spark.table(table)
 
 
@@ -319,9 +344,8 @@ def stage_songs(spark: SparkSession, root: str, quarantine: bool = False,
     _, songs = _inputs(spark, root)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     table = f"{database}.songs"
-    stage(songs, songs_staging("warehouse"),
-          lambda clean: materialize(clean, table),
-          "songs", quarantine=quarantine, compact=True)
+    stage(songs, songs_staging("warehouse"), lambda clean: materialize(clean, table), "songs",
+          quarantine_path(spark, table), quarantine, compact=True)
     return spark.table(table)
 
 
@@ -329,9 +353,3 @@ def log_load_report(spark: SparkSession, root: str) -> DataFrame:
     events, _ = _inputs(spark, root)
     return load_report(conform(events, events_staging("warehouse")), "log_events")
 
-
-def staged_events_view(spark: SparkSession, root: str) -> DataFrame:
-    """The clean typed event rows, without writing anything."""
-    events, _ = _inputs(spark, root)
-    return loaded_rows(conform(events, events_staging("warehouse")))
-

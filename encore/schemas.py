@@ -80,10 +80,6 @@ OPTIONAL_FILM_SOURCES: dict[str, tuple[str, str]] = {
     "bafta": ("csv", "year BIGINT, category STRING, nominee STRING, workers STRING, winner BOOLEAN"),
 }
 
-SAG_RAW = ("year STRING, category STRING, full_name STRING, show STRING, won BOOLEAN")
-BAFTA_RAW = (
-    "year BIGINT, category STRING, nominee STRING, workers STRING, winner BOOLEAN"
-)
 GENOME_TAGS_RAW = ("tagId BIGINT, tag STRING")
 GENOME_SCORES_RAW = ("movieId BIGINT, tagId BIGINT, relevance DOUBLE")
 

@@ -18,18 +18,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Iterative jobs cut their lineage there with ``DataFrame.checkpoint()`` so
     that a lost executor never forces a replay of every earlier iteration.
+    Where the setting is absent, a folder below the warehouse is used.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; iterative and streaming jobs need a "
-            "shared folder for checkpoints"
-        )
-    sc.setCheckpointDir(configured)
+    sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse_root(spark).rstrip('/')}/checkpoints")
     return sc.getCheckpointDir()
 
 

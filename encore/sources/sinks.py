@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from encore.session import path_exists
@@ -14,6 +15,13 @@ LOAD_MODES = ("append", "delete")
 
 # Text that stands for NULL in the quoted CSV extract, so that NULL and '' differ.
 CSV_NULL_MARKER = "\\N"
+# Rows per CSV file: a quoted value may hold line breaks, so a file is read by one task.
+CSV_FILE_ROWS = 1_000_000
+
+
+def _map_text(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    """``df`` with ``change`` applied to its text columns."""
+    return df.select(*[change(F.col(f"`{c}`")).alias(c) if t == "string" else F.col(f"`{c}`") for c, t in df.dtypes])
 
 
 def write_csv_quoted(df: DataFrame, path: str) -> None:
@@ -21,11 +29,14 @@ def write_csv_quoted(df: DataFrame, path: str) -> None:
 
     Surrounding spaces are kept (Spark trims them by default when writing).
     NULL is written as the marker ``\\N`` so that it stays distinct from
-    ``''`` (written ``""``); reading back with ``read_csv_quoted`` gives the
-    same values.
+    ``''`` (written ``""``); text that starts with a backslash gets a second
+    one, so no text reads as the marker. Reading back with ``read_csv_quoted``
+    gives the same values, line breaks included.
     """
     (
-        df.write.mode("overwrite")
+        _map_text(df, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c))
+        .write.mode("overwrite")
+        .option("maxRecordsPerFile", CSV_FILE_ROWS)
         .option("header", True)
         .option("nullValue", CSV_NULL_MARKER)
         .option("quoteAll", True)
@@ -38,8 +49,9 @@ def write_csv_quoted(df: DataFrame, path: str) -> None:
 
 def read_csv_quoted(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what ``write_csv_quoted`` wrote, with an explicit schema."""
-    return (
+    rows = (
         spark.read.schema(schema)
+        .option("multiLine", True)
         .option("header", True)
         .option("nullValue", CSV_NULL_MARKER)
         .option("escape", '"')
@@ -48,6 +60,7 @@ def read_csv_quoted(spark: SparkSession, path: str, schema: StructType | str) ->
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    return _map_text(rows, lambda c: F.when(c.startswith("\\"), F.substr(c, F.lit(2))).otherwise(c))
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
@@ -69,13 +82,15 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], writers: int
     staged.write.mode("overwrite").partitionBy(*by).parquet(path)
 
 
-def write_sorted(df: DataFrame, path: str, keys: Sequence[str]) -> None:
+def write_sorted(df: DataFrame, path: str, keys: Sequence[str], together: Sequence[str] | None = None) -> None:
     """Replace a dataset stored range-partitioned and sorted by ``keys``.
 
-    Rows of one key sit together in key order, and Parquet min/max statistics
-    let a filter on the key skip every other file.
+    Rows sit in key order, and Parquet min/max statistics let a filter on the
+    key skip every other file. Rows equal in ``together``, a beginning of the
+    keys, go to one file and so come back in order; by default all keys decide
+    and a frequent first key may span files.
     """
-    df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode("overwrite").parquet(path)
+    df.repartitionByRange(*(together or keys)).sortWithinPartitions(*keys).write.mode("overwrite").parquet(path)
 
 
 def check_mode(mode: str) -> str:

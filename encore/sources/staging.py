@@ -19,6 +19,7 @@ from encore.schemas import Conversion
 
 LOAD_STATUS = "load_status"
 LOAD_ERRORS = "load_errors"
+RAW_RECORD = "raw_record"
 
 
 class StagingError(RuntimeError):
@@ -55,8 +56,9 @@ def _convert(c: Conversion) -> tuple[Column | None, Column | None]:
 def conform(df: DataFrame, spec: Sequence[Conversion]) -> DataFrame:
     """Convert every column of ``spec`` and tag each row loaded or rejected.
 
-    Adds ``load_errors`` (array of column/reason structs, empty when clean)
-    and ``load_status``. Text is never trimmed or re-cased.
+    Adds ``load_errors`` (array of column/reason structs, empty when clean),
+    ``load_status`` and, for rejected rows, ``raw_record`` with all columns as
+    they came. Text is never trimmed or re-cased.
     """
     values, errors = [], []
     for c in spec:
@@ -68,7 +70,7 @@ def conform(df: DataFrame, spec: Sequence[Conversion]) -> DataFrame:
     problems = F.filter(F.array(*errors), lambda x: x.isNotNull()) if errors else F.array().cast(
         "array<struct<column:string,reason:string>>"
     )
-    tagged = df.select(*values, problems.alias(LOAD_ERRORS))
+    tagged = df.select(*values, problems.alias(LOAD_ERRORS), F.when(F.size(problems) > 0, F.struct(*df.columns)).alias(RAW_RECORD))
     return tagged.withColumn(
         LOAD_STATUS, F.when(F.size(LOAD_ERRORS) > 0, F.lit("rejected")).otherwise(F.lit("loaded"))
     )
@@ -76,12 +78,12 @@ def conform(df: DataFrame, spec: Sequence[Conversion]) -> DataFrame:
 
 def loaded_rows(conformed: DataFrame) -> DataFrame:
     """The clean rows of a conformed frame, without the tagging columns."""
-    return conformed.filter(F.col(LOAD_STATUS) == "loaded").drop(LOAD_STATUS, LOAD_ERRORS)
+    return conformed.filter(F.col(LOAD_STATUS) == "loaded").drop(LOAD_STATUS, LOAD_ERRORS, RAW_RECORD)
 
 
 def rejected_rows(conformed: DataFrame) -> DataFrame:
-    """The rows that failed conversion, with their column/reason list."""
-    return conformed.filter(F.col(LOAD_STATUS) == "rejected").drop(LOAD_STATUS)
+    """The rows that failed conversion, as they came, with their column/reason list."""
+    return conformed.filter(F.col(LOAD_STATUS) == "rejected").select(f"{RAW_RECORD}.*", LOAD_ERRORS)
 
 
 def load_report(conformed: DataFrame, source: str) -> DataFrame:
@@ -113,20 +115,26 @@ def stage(
     spec: Sequence[Conversion],
     write: Callable[[DataFrame], None],
     source: str,
-    quarantine_path: str | None = None,
+    quarantine_path: str,
     quarantine: bool = False,
     compact: bool = False,
 ) -> StageCounts:
-    """Convert ``raw`` and hand the clean rows to ``write`` in a single pass.
+    """Convert ``raw`` and hand the clean rows to ``write``.
 
-    An observation on the conversion counts read and rejected rows during that
-    same write. Rejected rows, with their column and reason, are written to
-    ``quarantine_path`` (a second pass made only when there are any). By
-    default a reject then fails the run; with ``quarantine=True`` it goes on.
+    Rejected rows, as they came and with the reason per column, are written to
+    ``quarantine_path`` when there are any. By default a reject fails the run:
+    rows are checked first, so nothing is written over the table of the last
+    good run. With ``quarantine=True`` the run goes on without them, and an
+    observation counts read and rejected rows during the single write.
     With ``compact`` the clean rows are rebalanced into few large files, which
     matters when the input is many one-record files.
     """
     conformed = conform(raw, spec)
+    if not quarantine:
+        read, _, rejected = load_report(conformed, source).drop("source").first()
+        if rejected:
+            rejected_rows(conformed).write.mode("overwrite").parquet(quarantine_path)
+            raise StagingError(f"{rejected} of {read} {source} rows failed conversion; see {quarantine_path}")
     observation = Observation(f"stage_{source}")
     observed = conformed.observe(
         observation,
@@ -139,11 +147,5 @@ def stage(
     rows_read, rows_rejected = int(metrics.get("rows_read", 0)), int(metrics.get("rows_rejected", 0))
     counts = StageCounts(source, rows_read, rows_read - rows_rejected, rows_rejected)
     if rows_rejected:
-        if quarantine_path:
-            rejected_rows(conformed).write.mode("overwrite").parquet(quarantine_path)
-        if not quarantine:
-            raise StagingError(
-                f"{rows_rejected} of {rows_read} {source} rows failed conversion"
-                + (f"; see {quarantine_path}" if quarantine_path else "")
-            )
+        rejected_rows(conformed).write.mode("overwrite").parquet(quarantine_path)
     return counts

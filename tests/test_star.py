@@ -103,7 +103,8 @@ def test_bad_rows_are_quarantined(spark, tmp_path):
               quarantine_path=str(tmp_path / "bad"))
     rejected = spark.read.parquet(str(tmp_path / "bad")).collect()
     assert len(rejected) == 2
-    counts = stage(raw, events_staging(), lambda df: df.write.mode("overwrite").parquet(sink), "t", quarantine=True)
+    counts = stage(raw, events_staging(), lambda df: df.write.mode("overwrite").parquet(sink), "t",
+                   str(tmp_path / "bad"), quarantine=True)
     assert (counts.rows_read, counts.rows_loaded, counts.rows_rejected) == (3, 1, 2)
     clean = spark.read.parquet(sink).collect()[0]
     assert clean.userId == 39 and str(clean.length) == "10.12345678"
