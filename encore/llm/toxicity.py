@@ -25,13 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.common import fold_of, labelled_sample, read_table
-from encore.llm.words import chunks, encode_words
+from encore.llm.words import chunks, encode_words, pair_counts
 
 INSULTS = ("idiot", "moron", "stupid", "scum", "trash", "pathetic", "worthless", "disgusting", "loser", "imbecile", "bastard", "asshole")
 #: Lengths of the word beginnings that serve as patterns; 0 stands for the whole word.
 FORMS = (0, 4, 5, 6, 7)
 #: Rated texts to learn from, voters, and features of the classifier, at most.
-TRAINING_ROWS = 10_000
+TRAINING_ROWS = 8_000
 VOTERS = 96
 FEATURES = 4_096
 THRESHOLD = 0.3
@@ -48,9 +48,13 @@ def _forms(words: pa.Array) -> Iterator[pa.Array]:
             yield pc.if_else(pc.greater_equal(length, 3), bare, None)
 
 
-def cue_pairs(texts: pa.Array, cues: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+#: Text number and vocabulary code of each word, and the vocabulary.
+Words = tuple[np.ndarray, np.ndarray, pa.Array]
+
+
+def cue_pairs(encoded: Words, cues: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Distinct (text number, cue number) pairs of the given cues in the texts."""
-    owner, codes, words = encode_words(texts)
+    owner, codes, words = encoded
     found = []
     for form in _forms(words):
         place = pc.fill_null(pc.index_in(form, value_set=cues, skip_nulls=True), -1).to_numpy(zero_copy_only=False)[codes]
@@ -59,10 +63,10 @@ def cue_pairs(texts: pa.Array, cues: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _candidate_cues(texts: pa.Array, toxic: np.ndarray, least: int = 4) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def _candidate_cues(encoded: Words, toxic: np.ndarray, least: int = 4) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """All cues of at least ``least`` texts, with the numbers of toxic and of clean texts they occur in."""
     cues, on_toxic, on_clean = [], [], []
-    owner, codes, words = encode_words(texts)
+    owner, codes, words = encoded
     for form in _forms(words):
         encoded = form.dictionary_encode()
         cue = pc.fill_null(encoded.indices, -1).to_numpy(zero_copy_only=False)[codes]
@@ -84,23 +88,18 @@ def _distinct_cues(cues: pa.Array, hits: np.ndarray, misses: np.ndarray, order:
     return np.array([i for i, start in zip(order, starts) if (key := (start, hits[i], misses[i])) not in seen and not seen.add(key)], dtype=np.int64)
 
 
-def _unlike(texts: pa.Array) -> np.ndarray:
+def _unlike(encoded: Words, texts: int) -> np.ndarray:
     """Numbers of texts of which no earlier one is a near copy: the smallest hash of two neighbouring words differs."""
-    owner, codes, words = encode_words(texts)
-    hashes = np.array([hash_of(w) for w in words.to_pylist()], dtype=np.uint64)[codes] if len(words) else np.zeros(0, np.uint64)
-    pairs = hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) ^ hashes[1:]
-    least = np.full(len(texts), np.iinfo(np.uint64).max, dtype=np.uint64)
+    owner, codes, _ = encoded
     inside = owner[:-1] == owner[1:]
-    np.minimum.at(least, owner[:-1][inside], pairs[inside])
+    pairs = codes[:-1][inside].astype(np.uint64) << np.uint64(32) | codes[1:][inside].astype(np.uint64)
+    pairs = (pairs ^ pairs >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15)
+    pairs ^= pairs >> np.uint64(32)
+    least = np.full(texts, np.iinfo(np.uint64).max, dtype=np.uint64)
+    np.minimum.at(least, owner[:-1][inside], pairs)
     return np.sort(np.unique(least, return_index=True)[1])
 
 
-def hash_of(word: str) -> int:
-    import xxhash
-
-    return xxhash.xxh64_intdigest(word)
-
-
 @dataclass
 class LabelModel:
     """How often each voter fires on toxic and clean texts, its weight among voters like it, and the share of toxic texts.
@@ -158,7 +157,7 @@ class ToxicityModel:
     base: float
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        text, cue = cue_pairs(texts, self.cues)
+        text, cue = cue_pairs(encode_words(texts), self.cues)
         odds = self.base + np.bincount(text, self.weights[cue], len(texts))
         return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
@@ -196,9 +195,14 @@ def fit_linear(text: np.ndarray, cue: np.ndarray, target: np.ndarray, cues: int,
 
 def learn_toxicity(texts: pa.Array, toxic: np.ndarray, lexicon: Sequence[str] = INSULTS) -> ToxicityModel:
     """Choose voters, fit the label model on their votes and train the classifier on its probabilities."""
-    unlike = _unlike(texts)
-    texts, toxic = texts.take(pa.array(unlike)), toxic[unlike].astype(float)
-    cues, hits, misses = _candidate_cues(texts, toxic)
+    encoded = encode_words(texts)
+    unlike = _unlike(encoded, len(texts))
+    number = np.full(len(texts), -1)
+    number[unlike] = np.arange(len(unlike))
+    owner, codes, words = encoded
+    text, word, _ = pair_counts(number[owner[number[owner] >= 0]], codes[number[owner] >= 0])
+    encoded, toxic = (text, word, words), toxic[unlike].astype(float)
+    cues, hits, misses = _candidate_cues(encoded, toxic)
     share = toxic.mean() if len(toxic) else 0.1
     # How far the toxic share of a cue's texts lies above the usual one, in standard errors.
     marks = (hits - share * (hits + misses)) / np.sqrt(np.maximum((hits + misses) * share * (1 - share), 1e-9))
@@ -206,16 +210,16 @@ def learn_toxicity(texts: pa.Array, toxic: np.ndarray, lexicon: Sequence[str] =
     sure = _distinct_cues(cues, hits, misses, sure[np.argsort(-marks[sure], kind="stable")])
     induced = cues.take(pa.array(sure[: VOTERS - len(lexicon)]))
     voters = pc.unique(pa.concat_arrays([pa.array(lexicon, pa.string()), induced]))
-    text, voter = cue_pairs(texts, voters)
-    votes = np.zeros((len(texts), len(voters)), dtype=bool)
+    text, voter = cue_pairs(encoded, voters)
+    votes = np.zeros((len(toxic), len(voters)), dtype=bool)
     votes[text, voter] = True
     votes = all_votes(votes, toxic)
-    target = fit_label_model(votes, float(np.clip(share, 0.01, 0.5))).posterior(votes) if len(texts) else np.zeros(0)
+    target = fit_label_model(votes, float(np.clip(share, 0.01, 0.5))).posterior(votes) if len(toxic) else np.zeros(0)
     strongest = _distinct_cues(cues, hits, misses, np.argsort(-np.abs(marks), kind="stable")[: 4 * FEATURES])[:FEATURES]
     features = pc.unique(pa.concat_arrays([voters, cues.take(pa.array(strongest))]))
-    if not len(texts):
+    if not len(toxic):
         return ToxicityModel(voters, np.full(len(voters), 4.0), -3.0)
-    weights, base = fit_linear(*cue_pairs(texts, features), target, len(features), len(voters))
+    weights, base = fit_linear(*cue_pairs(encoded, features), target, len(features), len(voters))
     used = np.flatnonzero(weights)
     return ToxicityModel(features.take(pa.array(used)), weights[used], base)
 
