@@ -9,7 +9,7 @@ that no single key lands in one task with all its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.functions.text import truncate_decimal
@@ -17,7 +17,7 @@ from encore.functions.time import epoch_ms_to_timestamp
 from encore.operators.relational import duplicate_keys, top_k_per_group
 from encore.operators.sketches import approx_distinct, approx_median
 from encore.plans.listening import PLAY_PAGE, plays, songplays_hourly, songplays_warehouse, user_id_as_int
-from encore.session import use_utc
+from encore.session import checkpoint_root, use_utc
 from encore.sources.tables import RawTables
 
 
@@ -89,8 +89,14 @@ def daily_active_users(events: DataFrame) -> DataFrame:
 
 
 def user_upgrades(events: DataFrame) -> DataFrame:
-    """First paid event after a free one per user, and the free plays before it."""
-    distinct = identified(events.distinct()).select("userId", "level", "page", "ts")
+    """First paid event after a free one per user, and the free plays before it.
+
+    Distinct events are combined per user, level and time and stored, so the
+    log is read once and a busy user brings few rows to the joins.
+    """
+    checkpoint_root(events.sparkSession)
+    plays_then = F.count_if(F.col("page") == PLAY_PAGE).alias("plays")
+    distinct = identified(events.distinct()).groupBy("userId", "level", "ts").agg(plays_then).checkpoint()
     first_free = distinct.filter(F.col("level") == "free").groupBy("userId").agg(F.min("ts").alias("__free"))
     paid = distinct.filter(F.col("level") == "paid").select("userId", F.col("ts").alias("__paid"))
     upgrades = (
@@ -99,14 +105,14 @@ def user_upgrades(events: DataFrame) -> DataFrame:
         .groupBy("userId")
         .agg(F.min("__paid").alias("__upgraded"))
     )
-    free_plays = distinct.filter((F.col("level") == "free") & (F.col("page") == PLAY_PAGE)).select(
-        "userId", F.col("ts").alias("__play")
+    free_plays = distinct.filter((F.col("level") == "free") & (F.col("plays") > 0)).select(
+        "userId", F.col("ts").alias("__play"), "plays"
     )
     before = (
         free_plays.join(upgrades, "userId")
         .filter(F.col("__play") < F.col("__upgraded"))
         .groupBy("userId")
-        .agg(F.count(F.lit(1)).alias("free_plays_before"))
+        .agg(F.sum("plays").alias("free_plays_before"))
     )
     return upgrades.join(before, "userId", "left").select(
         F.col("userId").alias("user_id"),
@@ -151,6 +157,24 @@ def artist_play_counts(songplays: DataFrame) -> DataFrame:
     )
 
 
+def users_history(events: DataFrame) -> DataFrame:
+    """Every period in which an identified user's name, gender and level stayed the same.
+
+    Events are first reduced to one state per user and time, so copies and
+    busy moments of a frequent user never reach the ordered step.
+    """
+    order = F.struct("sessionId", "itemInSession", "level", "lastName", "firstName", "gender")
+    state = F.struct(F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"), "gender", "level")
+    moments = identified(events).groupBy(F.col("userId").alias("user_id"), "ts").agg(F.max_by(state, order).alias("state"))
+    in_time = Window.partitionBy("user_id").orderBy("ts")
+    before = moments.withColumn("before", F.lag("state").over(in_time))
+    changes = before.filter(F.col("before").isNull() | ~F.col("before").eqNullSafe(F.col("state")))
+    return changes.select(
+        "user_id", F.row_number().over(in_time).alias("version"), "state.*",
+        F.timestamp_millis("ts").alias("valid_from"), F.timestamp_millis(F.lead("ts").over(in_time)).alias("valid_to"),
+    )
+
+
 def users_latest_state(events: DataFrame) -> DataFrame:
     """Per identified user, name, gender and level of the latest event.
 
@@ -302,6 +326,10 @@ def users_latest_state_report(spark: SparkSession, root: str) -> DataFrame:
     return users_latest_state(_events(spark, root))
 
 
+def users_history_report(spark: SparkSession, root: str) -> DataFrame:
+    return users_history(_events(spark, root))
+
+
 def duplicate_play_keys_report(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_play_keys(songplays_hourly(_events(spark, root), RawTables(spark, root).read("songs")))
 

@@ -63,7 +63,8 @@ def award_oscars(oscars: DataFrame, movie: DataFrame, movie_person: DataFrame) -
         text_key("name").alias("name_key"),
     )
     matched = noms.join(film_keys(movie), ["title_key", "film_year"])
-    credited = matched.join(credit_keys(movie_person), ["tconst", "name_key"], "left")
+    on_these = movie_person.join(matched.select("tconst").distinct(), "tconst", "left_semi")
+    credited = matched.join(credit_keys(on_these), ["tconst", "name_key"], "left")
     grouped = credited.groupBy(*_GROUP).agg(F.max("tconst").alias("tconst"), F.max("nconst").alias("nconst"))
     return _labelled(grouped, "oscars")
 
@@ -87,7 +88,8 @@ def award_golden_globe(golden_globe: DataFrame, movie: DataFrame, person: DataFr
         F.col("year_film").alias("film_year"),
         text_key("nominee").alias("name_key"),
     )
-    matched = noms.join(film_keys(movie), ["title_key", "film_year"]).join(person_by_name(person), "name_key")
+    nominated = person.join(noms.select("name_key").distinct(), text_key("primary_name") == F.col("name_key"), "left_semi")
+    matched = noms.join(film_keys(movie), ["title_key", "film_year"]).join(person_by_name(nominated), "name_key")
     grouped = matched.groupBy(*_GROUP).agg(F.max("tconst").alias("tconst"), F.max("nconst").alias("nconst"))
     return _labelled(grouped, "golden_globe")
 
@@ -114,8 +116,10 @@ def award_sag(sag: DataFrame, movie: DataFrame, movie_person: DataFrame) -> Data
         text_key("full_name").alias("name_key"),
     )
     films = movie.select("tconst", text_key("primary_title").alias("title_key"))
-    credits = movie_person.select("tconst", "nconst", text_key("person_primary_name").alias("name_key"))
-    matched = noms.join(films, "title_key").join(credits, ["tconst", "name_key"])
+    shown = noms.join(films, "title_key")
+    on_these = movie_person.join(shown.select("tconst").distinct(), "tconst", "left_semi")
+    credits = on_these.select("tconst", "nconst", text_key("person_primary_name").alias("name_key"))
+    matched = shown.join(credits, ["tconst", "name_key"])
     return _labelled(matched, "saga")
 
 
@@ -241,22 +245,30 @@ def award_leaders(award: DataFrame, person: DataFrame, k: int = 20) -> DataFrame
 
 
 class _Mart:
+    """The mart columns that matching needs; ``movie`` and ``movie_person`` have one row per film and credit."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.z = RawTables(spark, root)
-        self.movie = mv.build_movie(self.z.read("title_basics"), self.z.read("tmdb"))
+        self.movie = mv.film_titles(self.z.read("title_basics"))
         self.person = mv.build_person(self.z.read("name_basics"))
         self.movie_person = mv.build_movie_person(self.z.read("title_principals"), self.movie, self.person)
 
+    def sag(self) -> DataFrame:
+        """Guild nominations repeat per row of the film table, so its versions count here."""
+        films = mv.film_rows(self.z.read("title_basics"), self.z.read("tmdb"))
+        credits = mv.build_movie_person(self.z.read("title_principals"), films, self.person)
+        return award_sag(self.z.read("sag"), films, credits)
+
     def oscars(self) -> DataFrame:
         return award_oscars(self.z.read("oscars"), self.movie, self.movie_person)
 
     def golden_globe(self) -> DataFrame:
         return award_golden_globe(self.z.read("golden_globe"), self.movie, self.person)
 
-    def parts(self, with_bafta: bool = False) -> list[DataFrame]:
+    def parts(self, with_sag: bool = False, with_bafta: bool = False) -> list[DataFrame]:
         parts = [self.oscars(), self.golden_globe()]
-        if self.z.has("sag"):
-            parts.append(award_sag(self.z.read("sag"), self.movie, self.movie_person))
+        if with_sag:
+            parts.append(self.sag())
         if with_bafta and self.z.has("bafta"):
             parts.append(award_bafta(self.z.read("bafta"), self.movie, self.person, self.movie_person))
         return parts
@@ -266,14 +278,40 @@ def award_oscars_table(spark: SparkSession, root: str) -> DataFrame:
     return _Mart(spark, root).oscars()
 
 
+def award_sag_table(spark: SparkSession, root: str) -> DataFrame:
+    """Screen Actors Guild nominations from their own table."""
+    return _Mart(spark, root).sag()
+
+
+def award_sweeps(oscars: DataFrame, golden_globe: DataFrame, sag: DataFrame, movie: DataFrame) -> DataFrame:
+    """Films with a prize: categories won at each of three award bodies, and how many bodies gave one."""
+    wins = build_award(oscars, golden_globe, sag).filter(F.col("award_winner") & F.col("tconst").isNotNull())
+    won = wins.select("tconst", "award_name", "award_year", "award_category").distinct().groupBy("tconst").agg(
+        *[F.count_if(F.col("award_name") == body).alias(name)
+          for body, name in (("oscars", "oscars"), ("golden_globe", "golden_globe"), ("saga", "saga"))]
+    )
+    bodies = sum((F.col(c) > 0).cast("int") for c in ("oscars", "golden_globe", "saga"))
+    titles = movie.select("tconst", "primary_title").distinct()
+    return won.join(titles, "tconst").select("tconst", "primary_title", bodies.alias("bodies"), "oscars", "golden_globe", "saga").orderBy(F.desc("bodies"))
+
+
+def award_sweeps_table(spark: SparkSession, root: str) -> DataFrame:
+    m = _Mart(spark, root)
+    return award_sweeps(m.oscars(), m.golden_globe(), m.sag(), m.movie)
+
+
 def award_golden_globe_table(spark: SparkSession, root: str) -> DataFrame:
     return _Mart(spark, root).golden_globe()
 
 
-def award_table(spark: SparkSession, root: str, with_bafta: bool = False, database: str = "movie_mart") -> DataFrame:
-    """Replace ``<database>.award`` with the union of its parts, in one write, and return it."""
+def award_table(spark: SparkSession, root: str, with_sag: bool = False, with_bafta: bool = False,
+                database: str = "movie_mart") -> DataFrame:
+    """Replace ``<database>.award`` with the union of its parts, in one write, and return it.
+
+    The Screen Actors Guild and British academy parts are added on request.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    parts = [p.select(*AWARD_COLUMNS) for p in _Mart(spark, root).parts(with_bafta)]
+    parts = [p.select(*AWARD_COLUMNS) for p in _Mart(spark, root).parts(with_sag, with_bafta)]
     return rebuild_from_parts(parts, f"{database}.award")
 
 

@@ -60,7 +60,7 @@ def theme_per_year(tag: DataFrame, movie: DataFrame, themes: Sequence[str] = DEF
     """
     themed = tag.filter(F.col("tag").isin(*themes)).select("tconst")
     return (
-        themed.join(movie.select("tconst", "start_year"), "tconst")
+        themed.join(movie.select("tconst", "start_year").distinct(), "tconst")
         .groupBy("start_year")
         .agg(F.count(F.lit(1)).alias("movies_count"))
         .orderBy("start_year")
@@ -241,7 +241,11 @@ def top_rated_per_genre_report(spark: SparkSession, root: str) -> DataFrame:
 
 def most_credited_persons_report(spark: SparkSession, root: str) -> DataFrame:
     z = RawTables(spark, root)
-    return most_credited_persons(mv.movie_person(spark, root), mv.build_person(z.read("name_basics")))
+    return most_credited_persons(
+        z.read("title_principals").join(mv.film_titles(z.read("title_basics")), "tconst", "left_semi")
+        .join(z.read("name_basics"), "nconst", "left_semi"),
+        mv.build_person(z.read("name_basics")),
+    )
 
 
 # ---------------------------------------------------------------------------

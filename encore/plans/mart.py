@@ -78,6 +78,30 @@ def stage_film_sources(
     return spark.createDataFrame(rows, "source string, rows_read bigint, rows_loaded bigint, rows_rejected bigint")
 
 
+def staged_source(spark: SparkSession, root: str, name: str, database: str = "film_staging") -> DataFrame:
+    """One film source of a folder of raw tables, staged with its declared columns; rows that do not convert fail the run."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    table = f"{database}.{name}"
+    spec = [Conversion(n, "cast", t.lower()) for n, t in ddl_columns(ALL_FILM_SOURCES[name][1])]
+    path = f"{warehouse_root(spark).rstrip('/')}/encore/quarantine/{database}/{name}"
+    stage(RawTables(spark, root).read(name), spec, lambda clean: materialize(clean, table), name, path)
+    return spark.table(table)
+
+
+def guild_awards(spark: SparkSession, root: str) -> DataFrame:
+    """Screen Actors Guild nominations from their own source, matched to credits on mart films."""
+    z = RawTables(spark, root)
+    films = mv.film_rows(z.read("title_basics"), z.read("tmdb"))
+    credits = mv.build_movie_person(z.read("title_principals"), films, mv.build_person(z.read("name_basics")))
+    return aw.award_sag(staged_source(spark, root, "sag"), films, credits)
+
+
+def movie_crew(spark: SparkSession, root: str) -> DataFrame:
+    """Directors and writers of mart films, from the catalogue's crew source."""
+    z = RawTables(spark, root)
+    return mv.build_movie_crew(staged_source(spark, root, "title_crew"), mv.film_titles(z.read("title_basics")), mv.build_person(z.read("name_basics")))
+
+
 def _empty(spark: SparkSession, ddl: str) -> DataFrame:
     return spark.createDataFrame([], ddl)
 

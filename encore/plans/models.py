@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from encore.operators.relational import running_total
 from encore.plans.activity import identified
-from encore.session import use_utc
+from encore.session import checkpoint_root, use_utc
 from encore.sources.tables import RawTables
 
 MIN_RATING, MAX_RATING = 0.5, 5.0
@@ -156,13 +156,19 @@ def _fit_churn(features: DataFrame) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
 
 
+def _stored_features(events: DataFrame) -> DataFrame:
+    """Features of every user, computed once: scaling, fitting and scoring read the stored rows."""
+    checkpoint_root(events.sparkSession)
+    return user_activity_features(events).withColumn("label", F.col("label").cast("double")).checkpoint()
+
+
 def churn_scores(events: DataFrame) -> DataFrame:
     """Fit a logistic regression on every identified user and score them all.
 
     Returns user_id, churned (whether the user has cancelled) and churn_risk,
     the model's probability of cancelling given the activity features.
     """
-    features = user_activity_features(events).withColumn("label", F.col("label").cast("double"))
+    features = _stored_features(events)
     risk = _fit_churn(features)
     return features.select(
         F.col("userId").alias("user_id"), (F.col("label") > 0).alias("churned"), risk.alias("churn_risk")
@@ -183,7 +189,7 @@ def churn_holdout_auc(events: DataFrame, folds: int = 5) -> float | None:
     distributed running total, so no step sorts all users in one task.
     One number returns to the driver; None when one class is missing.
     """
-    features = user_activity_features(events).withColumn("label", F.col("label").cast("double"))
+    features = _stored_features(events)
     risk = _fit_churn(features.filter(~held_out_users(features, folds)))
     scored = features.filter(held_out_users(features, folds)).select("label", risk.alias("risk"))
     per_risk = scored.groupBy("risk").agg(

@@ -62,6 +62,30 @@ def build_movie(title_basics: DataFrame, tmdb: DataFrame) -> DataFrame:
     return _films_with_crawl(title_basics, tmdb, crawl).select(*MOVIE_COLUMNS).distinct()
 
 
+def film_titles(title_basics: DataFrame) -> DataFrame:
+    """Key, title and year of each mart film, for matching: crawled details play no part."""
+    return mart_titles(title_basics).select(
+        "tconst", F.col("primaryTitle").alias("primary_title"), F.col("startYear").alias("start_year")
+    )
+
+
+def film_rows(title_basics: DataFrame, tmdb: DataFrame) -> DataFrame:
+    """Key, title and year of each mart film, as often as ``build_movie`` has rows of it.
+
+    A film has one row per distinct crawled version. These are counted on the
+    crawled side before the join, so the wide details never meet the titles.
+    """
+    crawl = ["budget", "homepage", "original_language", "overview", "popularity",
+             "poster_path", "release_date", "revenue", "status", "tagline"]
+    versions = tmdb.select(F.col("imdb_id").alias("tconst"), *crawl).distinct().groupBy("tconst").agg(F.count("*").alias("versions"))
+    titles = mart_titles(title_basics).select(
+        "tconst", "titleType", F.col("primaryTitle").alias("primary_title"), "originalTitle",
+        F.col("startYear").alias("start_year"), "endYear", "runtimeMinutes",
+    ).distinct()
+    repeated = F.explode(F.sequence(F.lit(1), F.coalesce("versions", F.lit(1)).cast("int")))
+    return titles.join(versions, "tconst", "left").select("tconst", "primary_title", "start_year", repeated.alias("version")).drop("version")
+
+
 def build_movie_wide(title_basics: DataFrame, tmdb: DataFrame) -> DataFrame:
     """Earlier, wider film table: crawled arrays and vote figures, no distinct."""
     crawl = ["budget", "homepage", "original_language", "overview", "popularity", "poster_path",
@@ -210,15 +234,50 @@ def build_rating(
     )
 
 
-def build_tag(genome_scores: DataFrame, genome_tags: DataFrame, links: DataFrame, movie: DataFrame) -> DataFrame:
-    """Every (film, tag, relevance) score of every mart film, with no threshold."""
-    films = film_numbers(movie)
+def build_tag(
+    genome_scores: DataFrame, genome_tags: DataFrame, links: DataFrame, movie: DataFrame, min_relevance: float | None = None
+) -> DataFrame:
+    """(film, tag, relevance) scores, once per row of the film in ``movie``; all of them unless a threshold is given.
+
+    A relevance that is NULL or not a number never reaches a threshold.
+    """
+    films = movie.select("tconst", id_to_number("tconst").alias("title_number"))
+    if min_relevance is not None:
+        genome_scores = genome_scores.filter((F.col("relevance") >= min_relevance) & ~F.isnan("relevance"))
     scored = genome_scores.join(genome_tags, "tagId").join(links.select("movieId", "imdbId"), "movieId")
     return scored.join(films, scored["imdbId"] == films["title_number"]).select(
         "tconst", "tag", F.col("relevance").cast("double").alias("relevance")
     )
 
 
+def build_movie_crew(title_crew: DataFrame, movie: DataFrame, person: DataFrame) -> DataFrame:
+    """Directors and writers of mart films, one row per catalogued person and place in its list."""
+    on_films = title_crew.join(movie.select("tconst").distinct(), "tconst", "left_semi")
+    lists = on_films.select("tconst", F.explode(F.create_map(F.lit("director"), "directors", F.lit("writer"), "writers")).alias("role", "listed"))
+    members = lists.select("tconst", "role", F.posexplode(F.split("listed", ",")).alias("place", "nconst"))
+    return members.join(person.select("nconst", "primary_name"), "nconst").select(
+        "tconst", "role", (F.col("place") + 1).alias("position"), "nconst", "primary_name"
+    )
+
+
+def genre_themes(genre: DataFrame, tag: DataFrame, min_relevance: float = 0.5) -> DataFrame:
+    """Per genre and descriptive tag: films carrying it, their share of the genre's scored films, and the lift over all films.
+
+    ``tag`` holds the scores without a threshold; a film is scored when it has any.
+    """
+    per_film = tag.groupBy("tconst", "tag").agg(F.max(F.when(~F.isnan("relevance"), F.col("relevance"))).alias("relevance"))
+    scored = per_film.select("tconst").distinct()
+    carried = per_film.filter(F.col("relevance") >= min_relevance).select("tconst", "tag")
+    overall = carried.groupBy("tag").agg(F.count("*").alias("__all_films")).join(scored.agg(F.count("*").alias("__scored")))
+    sizes = genre.join(scored, "tconst", "left_semi").groupBy("genre").agg(F.count("*").alias("__size"))
+    share = F.col("films") / F.col("__size")
+    return (
+        genre.join(carried, "tconst").groupBy("genre", "tag").agg(F.count("*").alias("films"))
+        .join(sizes, "genre").join(overall, "tag")
+        .select("genre", "tag", "films", share.alias("share"), (share / (F.col("__all_films") / F.col("__scored"))).alias("lift"))
+    )
+
+
 def build_production_company(tmdb: DataFrame, movie: DataFrame) -> DataFrame:
     """One row per company element and per movie row of the crawled record's title."""
     keyed = tmdb.filter(F.col("imdb_id").isNotNull() & (F.col("imdb_id") != ""))
@@ -350,20 +409,24 @@ def _movie(z: RawTables) -> DataFrame:
     return build_movie(z.read("title_basics"), z.read("tmdb"))
 
 
+def _film_rows(z: RawTables) -> DataFrame:
+    return film_rows(z.read("title_basics"), z.read("tmdb"))
+
+
 def _person(z: RawTables) -> DataFrame:
     return build_person(z.read("name_basics"))
 
 
 def _movie_person(z: RawTables) -> DataFrame:
-    return build_movie_person(z.read("title_principals"), _movie(z), _person(z))
+    return build_movie_person(z.read("title_principals"), _film_rows(z), _person(z))
 
 
 def _genre(z: RawTables) -> DataFrame:
-    return build_genre(z.read("title_basics"), z.read("ml_movies"), z.read("links"), _movie(z))
+    return build_genre(z.read("title_basics"), z.read("ml_movies"), z.read("links"), film_titles(z.read("title_basics")))
 
 
 def _rating(z: RawTables) -> DataFrame:
-    return build_rating(_movie(z), z.read("title_ratings"), z.read("tmdb"), z.read("ml_ratings"), z.read("links"))
+    return build_rating(_film_rows(z), z.read("title_ratings"), z.read("tmdb"), z.read("ml_ratings"), z.read("links"))
 
 
 def movie(spark: SparkSession, root: str) -> DataFrame:
@@ -387,6 +450,26 @@ def genre(spark: SparkSession, root: str) -> DataFrame:
     return _genre(RawTables(spark, root))
 
 
+def genre_of_mart_films(spark: SparkSession, root: str) -> DataFrame:
+    """Genres of mart films only, without series, episodes and adult titles."""
+    z = RawTables(spark, root)
+    return _genre(z).join(film_titles(z.read("title_basics")).select("tconst"), "tconst", "left_semi")
+
+
+def _tag(z: RawTables, min_relevance: float | None) -> DataFrame:
+    return build_tag(z.read("genome_scores"), z.read("genome_tags"), z.read("links"), _film_rows(z), min_relevance)
+
+
+def relevant_tags(spark: SparkSession, root: str, min_relevance: float = 0.5) -> DataFrame:
+    """Descriptive tags of each mart film that are relevant enough to it."""
+    return _tag(RawTables(spark, root), min_relevance)
+
+
+def genre_themes_table(spark: SparkSession, root: str, min_relevance: float = 0.5) -> DataFrame:
+    z = RawTables(spark, root)
+    return genre_themes(_genre(z), _tag(z, None), min_relevance)
+
+
 def genre_padded(spark: SparkSession, root: str) -> DataFrame:
     z = RawTables(spark, root)
     return build_genre_padded(z.read("title_basics"), z.read("ml_movies"), z.read("links"))
@@ -402,7 +485,7 @@ def rating(spark: SparkSession, root: str) -> DataFrame:
 
 def production_company(spark: SparkSession, root: str) -> DataFrame:
     z = RawTables(spark, root)
-    return build_production_company(z.read("tmdb"), _movie(z))
+    return build_production_company(z.read("tmdb"), _film_rows(z))
 
 
 def tmdb_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -77,6 +77,7 @@ OPTIONAL_FILM_SOURCES: dict[str, tuple[str, str]] = {
     "genome_tags": ("csv", "tagId BIGINT, tag STRING"),
     "genome_scores": ("csv", "movieId BIGINT, tagId BIGINT, relevance DOUBLE"),
     "sag": ("csv", "year STRING, category STRING, full_name STRING, show STRING, won BOOLEAN"),
+    "title_crew": ("tsv", "tconst STRING, directors STRING, writers STRING"),
     "bafta": ("csv", "year BIGINT, category STRING, nominee STRING, workers STRING, winner BOOLEAN"),
 }
 

@@ -1,9 +1,8 @@
 """Typed staging: conversion to declared types, quarantine of bad rows, load report.
 
-A staging run makes one pass over the raw rows. Every row is converted and
-tagged ``loaded`` or ``rejected`` with the failing columns and reasons; the
-clean rows are written while an observation counts both kinds during that
-same write, so nothing is counted in a second pass.
+Every row is converted and tagged ``loaded`` or ``rejected`` with the failing
+columns and reasons. A staging run first sets the rejected rows aside, counting
+both kinds on the way, and then writes the clean ones.
 """
 
 from __future__ import annotations
@@ -121,31 +120,26 @@ def stage(
 ) -> StageCounts:
     """Convert ``raw`` and hand the clean rows to ``write``.
 
-    Rejected rows, as they came and with the reason per column, are written to
-    ``quarantine_path`` when there are any. By default a reject fails the run:
-    rows are checked first, so nothing is written over the table of the last
-    good run. With ``quarantine=True`` the run goes on without them, and an
-    observation counts read and rejected rows during the single write.
+    The first pass puts rejected rows, as they came and with the reason per
+    column, into ``quarantine_path`` (replacing those of the last run) while an
+    observation counts read and rejected rows. A reject fails the run there,
+    before anything is written over the table of the last good run; with
+    ``quarantine=True`` the run goes on without the rejected rows.
     With ``compact`` the clean rows are rebalanced into few large files, which
     matters when the input is many one-record files.
     """
     conformed = conform(raw, spec)
-    if not quarantine:
-        read, _, rejected = load_report(conformed, source).drop("source").first()
-        if rejected:
-            rejected_rows(conformed).write.mode("overwrite").parquet(quarantine_path)
-            raise StagingError(f"{rejected} of {read} {source} rows failed conversion; see {quarantine_path}")
     observation = Observation(f"stage_{source}")
     observed = conformed.observe(
         observation,
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(F.col(LOAD_STATUS) == "rejected").alias("rows_rejected"),
     )
-    clean = loaded_rows(observed)
+    rejected_rows(observed).write.mode("overwrite").parquet(quarantine_path)
+    rows_read, rows_rejected = (int(observation.get.get(k, 0)) for k in ("rows_read", "rows_rejected"))
+    if rows_rejected and not quarantine:
+        raise StagingError(f"{rows_rejected} of {rows_read} {source} rows failed conversion; see {quarantine_path}")
+    clean = loaded_rows(conformed)
     write(clean.hint("rebalance") if compact else clean)
-    metrics = observation.get
-    rows_read, rows_rejected = int(metrics.get("rows_read", 0)), int(metrics.get("rows_rejected", 0))
     counts = StageCounts(source, rows_read, rows_read - rows_rejected, rows_rejected)
-    if rows_rejected:
-        rejected_rows(conformed).write.mode("overwrite").parquet(quarantine_path)
     return counts

@@ -87,3 +87,24 @@ def test_upsert_replaces_and_is_idempotent(spark, sf, tmp_path):
     assert incoming.exceptAll(merged).count() == 0
     again = lk.merge_song_listeners(spark, merged, events.filter(F.col("ts") >= cutoff), str(tmp_path))
     assert again.exceptAll(merged).count() == 0 and merged.exceptAll(again).count() == 0
+
+
+def test_quoted_extract_keeps_line_breaks_and_marker_like_text(spark, tmp_path):
+    from encore.sources.sinks import read_csv_quoted, write_csv_quoted
+
+    rows = [(1, "a\nb"), (2, "\\N"), (3, None), (4, ""), (5, '"q", \\\\x'), (6, " s \r\n"), (7, "\\")]
+    write_csv_quoted(spark.createDataFrame(rows, "id int, text string"), str(tmp_path / "csv"))
+    assert sorted(tuple(r) for r in read_csv_quoted(spark, str(tmp_path / "csv"), "id int, text string").collect()) == rows
+
+
+def test_a_session_comes_back_in_order_and_lookups_read_the_stored_table(spark, sf):
+    table = lk.user_session_lookup(spark, sf)
+    last = {}
+    for r in table.collect():
+        key = (r.user_id, r.session_id)
+        assert last.get(key, -1) < r.item_in_session
+        last[key] = r.item_in_session
+    files = table.groupBy("user_id", "session_id").agg(F.count_distinct(F.input_file_name()).alias("files"))
+    assert files.where("files > 1").count() == 0
+    playlist = lk.session_playlist_of(spark, sf).collect()
+    assert [r.position for r in playlist] == list(range(1, len(playlist) + 1)) and playlist

@@ -78,7 +78,7 @@ def test_lake_build_replaces_and_matches(spark, sf, tmp_path):
 
 def test_staging_reports(spark, sf):
     report = star.log_load_report(spark, sf).collect()[0]
-    assert report.rows_read == report.rows_loaded + report.rows_rejected
+    assert (report.rows_read, report.rows_rejected) == (spark.read.parquet(f"{sf}/log_events.parquet").count(), 0)
     staged = star.stage_songs(spark, sf, database="stage_test")
     assert staged.count() == spark.read.parquet(f"{sf}/songs.parquet").count()
     assert dict(staged.dtypes)["artist_latitude"] == "decimal(8,2)"
@@ -102,7 +102,9 @@ def test_bad_rows_are_quarantined(spark, tmp_path):
         stage(raw, events_staging(), lambda df: df.write.mode("overwrite").parquet(sink), "t",
               quarantine_path=str(tmp_path / "bad"))
     rejected = spark.read.parquet(str(tmp_path / "bad")).collect()
-    assert len(rejected) == 2
+    assert {(r.userId, r.itemInSession, r.load_errors[0].column) for r in rejected} == {
+        ("x", 2, "userId"), ("", 3_000_000_000, "itemInSession")}
+    assert not os.path.exists(sink)  # a failed run leaves the table of the last good one
     counts = stage(raw, events_staging(), lambda df: df.write.mode("overwrite").parquet(sink), "t",
                    str(tmp_path / "bad"), quarantine=True)
     assert (counts.rows_read, counts.rows_loaded, counts.rows_rejected) == (3, 1, 2)
@@ -110,6 +112,30 @@ def test_bad_rows_are_quarantined(spark, tmp_path):
     assert clean.userId == 39 and str(clean.length) == "10.12345678"
 
 
+def test_malformed_records_are_set_aside_with_their_text(spark, tmp_path):
+    # Made-up files: one good record and one cut off in the middle, of either kind.
+    for name, good in (("songs", '{"song_id": "S1", "artist_id": "A1", "title": "T", "year": 2001, "num_songs": 1}'),
+                       ("logs", '{"userId": "39", "ts": 1, "page": "NextSong", "sessionId": 5}')):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "a.json").write_text(good + "\n{broken\n")
+    args = (spark, str(tmp_path / "songs"), str(tmp_path / "logs"), "malformed_test")
+    with pytest.raises(Exception, match="failed conversion"):
+        star.run_warehouse(*args)
+    star.run_warehouse(*args, quarantine=True)
+    for table in ("staging_events", "staging_songs"):
+        assert spark.table(f"malformed_test.{table}").count() == 1
+        bad = spark.read.parquet(star.quarantine_path(spark, f"malformed_test.{table}")).collect()
+        assert [r["_corrupt_record"] for r in bad] == ["{broken"]
+
+
+def test_reset_takes_staging_columns_from_the_inputs(spark, sf, tmp_path):
+    spark.read.parquet(f"{sf}/log_events.parquet").limit(5).withColumn("device", F.lit(1)).write.parquet(f"{tmp_path}/log_events.parquet")
+    spark.read.parquet(f"{sf}/songs.parquet").limit(5).write.parquet(f"{tmp_path}/songs.parquet")
+    assert star.star_reset(spark, str(tmp_path), "reset_test").count() == 7
+    kinds = dict(spark.table("reset_test.staging_events").dtypes)
+    assert kinds["device"] == "int" and kinds["userId"] == "int" and kinds["length"] == "decimal(16,8)"
+
+
 def test_hourly_append_mode_adds_again(spark, sf):
     first = {r.table_name: r.row_count for r in star.hourly_star_refresh(spark, sf, "hourly_append").collect()}
     again = {r.table_name: r.row_count for r in star.hourly_star_refresh(spark, sf, "hourly_append", "append").collect()}

@@ -22,19 +22,19 @@ def test_tag_and_theme_reports_match_brute_force(spark, sf):
     number = {int(t[2:]): t for t in films if t.startswith("tt") and t[2:].isdigit()}
     names = {r.tagId: r.tag for r in tags.collect()}
     by_movie = {r.movieId: r.imdbId for r in links.collect()}
+    movie_rows = Counter(r.tconst for r in movie.select("tconst", "start_year").collect())
     want = Counter()
     for r in scores.collect():
         t = number.get(by_movie.get(r.movieId))
         if t is not None:
-            want[(t, names[r.tagId], round(float(r.relevance), 6))] += 1
+            want[(t, names[r.tagId], round(float(r.relevance), 6))] += movie_rows[t]
     got = Counter((r.tconst, r.tag, round(r.relevance, 6)) for r in tag.collect())
     assert got == want and got
 
-    movie_rows = Counter(r.tconst for r in movie.select("tconst", "start_year").collect())
     per_year = defaultdict(int)
     for (t, name, _), n in want.items():
         if name in ("war", "history"):
-            per_year[films[t]] += n * movie_rows[t]
+            per_year[films[t]] += n
     got = {r.start_year: r.movies_count for r in insights.theme_per_year(tag, movie, ("war", "history")).collect()}
     assert got == dict(per_year)
 
