@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+from typing import Any
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from encore.session import scratch_path
 
@@ -43,3 +49,15 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, rows: int, *columns
     share = min(1.0, rows / max(1, labels.count()))
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))
     return documents.select("doc_id", "text").join(labels.where(chosen).select("doc_id", *columns), "doc_id")
+
+
+def learned_in_task(sample: DataFrame, learn: Callable[[pa.Table], Any]) -> Any:
+    """What ``learn`` makes of a bounded sample, worked out in one task so that the driver only holds the model."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = list(batches)
+        rows = pa.Table.from_batches(given) if given else empty
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(learn(rows))], pa.binary())], ["model"])
+
+    empty = to_arrow_schema(sample.schema).empty_table()
+    return pickle.loads(sample.repartition(1).mapInArrow(run, "model binary").first()[0])

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.common import fold_of, read_table
+from encore.llm.common import fold_of, learned_in_task, read_table
 from encore.llm.words import chunks, encode_words
 
 UNDETERMINED = "und"
@@ -149,5 +149,5 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     usable = documents.where(~held_out & F.col("lang").isNotNull() & F.col("text").isNotNull())
     share = min(1.0, TRAINING_ROWS / max(1, usable.count()))
     sample = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    model = learn_languages(sample.select("text", "lang").toArrow())
+    model = learned_in_task(sample.select("doc_id", "text", "lang"), lambda rows: learn_languages(rows.sort_by("doc_id")))
     return predict_languages(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

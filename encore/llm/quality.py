@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.common import fold_of, labelled_sample, read_table
+from encore.llm.common import fold_of, labelled_sample, learned_in_task, read_table
 from encore.llm.words import chunks, encode_words, pair_counts
 
 WORD_BUCKETS = 1 << 17
@@ -114,8 +114,13 @@ def document_grades(spark: SparkSession, root: str) -> DataFrame:
     documents = read_table(spark, root, "documents")
     rated = read_table(spark, root, "labels").withColumn("grade", rating_grade(F.col("quality"), F.col("toxic")))
     rated = rated.where((fold_of(F.col("doc_id"), 4) != 2) & F.col("grade").isNotNull())
-    sample = labelled_sample(documents, rated, TRAINING_ROWS, "grade").select("doc_id", "text", "grade").toArrow().sort_by("doc_id")
-    graded = grade_documents(documents, fit_grades(sample["text"].combine_chunks(), sample["grade"].to_numpy().astype(np.int64)))
+    sample = labelled_sample(documents, rated, TRAINING_ROWS, "grade").select("doc_id", "text", "grade")
+
+    def learn(rows: pa.Table) -> GradeModel:
+        rows = rows.sort_by("doc_id")
+        return fit_grades(pa.concat_arrays([pa.array([], pa.string()), *rows["text"].chunks]), rows["grade"].to_numpy().astype(np.int64))
+
+    graded = grade_documents(documents, learned_in_task(sample, learn))
     return graded.select(
         "doc_id", (fold_of(F.col("doc_id"), 4) == 2).alias("held_out"), "expected_grade", "at_least_1", "at_least_2",
         (F.col(f"at_least_{WANTED_GRADE}") >= 0.5).cast("int").alias("selected"),

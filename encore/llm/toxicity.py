@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.common import fold_of, labelled_sample, read_table
+from encore.llm.common import fold_of, labelled_sample, learned_in_task, read_table
 from encore.llm.words import chunks, encode_words, pair_counts
 
 INSULTS = ("idiot", "moron", "stupid", "scum", "trash", "pathetic", "worthless", "disgusting", "loser", "imbecile", "bastard", "asshole")
@@ -248,8 +248,13 @@ def keep_clean(documents: DataFrame, model: ToxicityModel, threshold: float = TH
 def rated_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model learned from ratings outside the held-out fold."""
     rated = labels.where((fold_of(F.col("doc_id"), 4) != 2) & F.col("toxic").isNotNull())
-    sample = labelled_sample(documents, rated, TRAINING_ROWS, "toxic").select("doc_id", "text", "toxic").toArrow().sort_by("doc_id")
-    return learn_toxicity(sample["text"].combine_chunks(), sample["toxic"].to_numpy())
+    sample = labelled_sample(documents, rated, TRAINING_ROWS, "toxic").select("doc_id", "text", "toxic")
+
+    def learn(rows: pa.Table) -> ToxicityModel:
+        rows = rows.sort_by("doc_id")
+        return learn_toxicity(pa.concat_arrays([pa.array([], pa.string()), *rows["text"].chunks]), rows["toxic"].to_numpy())
+
+    return learned_in_task(sample, learn)
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
