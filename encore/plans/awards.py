@@ -420,3 +420,11 @@ WITH a AS ({AWARD_OSCARS_SQL}), genre AS ({mv.GENRE_SQL})
 SELECT g.genre, COUNT(*) AS wins FROM a JOIN genre g ON g.tconst = a.tconst
 WHERE a.award_winner AND a.tconst IS NOT NULL GROUP BY g.genre
 """
+
+AWARD_SAG_SQL = f"""
+SELECT 'saga' AS award_name, CAST(substr(s.year, 1, 4) AS BIGINT) AS award_year, s.category AS award_category,
+       s.won AS award_winner, s.show AS film, s.full_name AS person_name, m.tconst, c.nconst
+FROM sag s JOIN ({mv.MOVIE_SQL}) m ON lower(m.primary_title) = lower(s.show)
+JOIN ({mv.MOVIE_PERSON_SQL}) c ON c.tconst = m.tconst AND lower(c.person_primary_name) = lower(s.full_name)
+WHERE s.year IS NOT NULL AND NOT lower(s.category) LIKE '%television%' AND NOT lower(s.category) LIKE '%series%'
+"""

@@ -14,7 +14,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.operators.relational import running_total
+from encore.operators.relational import running_total, top_k_per_group
 from encore.plans.activity import identified
 from encore.session import checkpoint_root, use_utc
 from encore.sources.tables import RawTables
@@ -156,6 +156,29 @@ def _fit_churn(features: DataFrame) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
 
 
+def films_liked_together(ratings: DataFrame, min_rating: float = 4, k: int = 10) -> DataFrame:
+    """For each film, the ``k`` films whose admirers overlap most with its own.
+
+    Similarity is the number of users who like both over those who like at
+    least one. Each user's liked films are paired once, in one direction, and
+    counted per pair before the other direction is added.
+    """
+    likes = ratings.filter(F.col("rating") >= min_rating).select("userId", "movieId").distinct()
+    first, second = likes.withColumnRenamed("movieId", "a"), likes.withColumnRenamed("movieId", "b")
+    pairs = first.join(second, "userId").filter("a < b").groupBy("a", "b").agg(F.count("*").alias("common"))
+    fans = likes.groupBy("movieId").agg(F.count("*").alias("fans"))
+    counted = pairs.join(fans.toDF("a", "fans_a"), "a").join(fans.toDF("b", "fans_b"), "b")
+    similarity = (F.col("common") / (F.col("fans_a") + F.col("fans_b") - F.col("common"))).alias("similarity")
+    one_way = counted.select(F.col("a").alias("movie_id"), F.col("b").alias("other_movie_id"), "common", similarity)
+    both = one_way.unionByName(one_way.select(F.col("other_movie_id").alias("movie_id"), F.col("movie_id").alias("other_movie_id"), "common", "similarity"))
+    best = top_k_per_group(both, ["movie_id"], [F.desc("similarity"), F.asc("other_movie_id")], k, salt_column="other_movie_id")
+    return best.select("movie_id", "rank", "other_movie_id", "common", "similarity")
+
+
+def films_liked_together_report(spark: SparkSession, root: str, min_rating: float = 4) -> DataFrame:
+    return films_liked_together(RawTables(spark, root).read("ml_ratings"), min_rating)
+
+
 def _stored_features(events: DataFrame) -> DataFrame:
     """Features of every user, computed once: scaling, fitting and scoring read the stored rows."""
     checkpoint_root(events.sparkSession)

@@ -689,3 +689,18 @@ LEFT JOIN title_basics t ON lower(t.primaryTitle) = lower(f.name) AND t.startYea
 LEFT JOIN links_t l ON l.movieId = f.movieId
 GROUP BY f.movieId, f.year, l.link_tconst
 """
+
+RELEVANT_TAGS_SQL = f"""
+SELECT m.tconst, t.tag, s.relevance FROM genome_scores s JOIN genome_tags t USING (tagId) JOIN links l USING (movieId)
+JOIN ({MOVIE_SQL}) m ON TRY_CAST(substr(m.tconst, 3) AS BIGINT) = l.imdbId WHERE s.relevance >= 0.5 AND NOT isnan(s.relevance)
+"""
+
+MOVIE_CREW_SQL = f"""
+WITH lists AS (SELECT tconst, 'director' AS role, string_split(directors, ',') AS l FROM title_crew
+               UNION ALL SELECT tconst, 'writer', string_split(writers, ',') FROM title_crew),
+places AS (SELECT tconst, role, unnest(l) AS nconst, generate_subscripts(l, 1) AS position FROM lists)
+SELECT p.tconst, p.role, CAST(p.position AS INTEGER) AS position, p.nconst, n.primaryName AS primary_name
+FROM places p JOIN name_basics n USING (nconst) WHERE p.tconst IN (SELECT tconst FROM ({MOVIE_SQL}))
+"""
+
+GENRE_OF_MART_FILMS_SQL = f"SELECT * FROM ({GENRE_SQL}) WHERE tconst IN (SELECT tconst FROM ({MOVIE_SQL}))"

@@ -7,6 +7,8 @@ inputs are staged once into typed tables and every later step reads those.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from encore.functions.time import epoch_ms_to_second
 from encore.operators.quality import constraint_report, non_empty_report, enforce
 from encore.plans import listening as ls
 from encore.schemas import SONGS_RAW, Conversion, events_staging, songs_staging
-from encore.sources.readers import CORRUPT_RECORD, read_json_by_name, read_json_by_paths, read_json_inferred
+from encore.sources.readers import CORRUPT_RECORD, read_json_by_name, read_json_by_paths, read_json_inferred, run_prefix
 from encore.session import use_utc, warehouse_root
 from encore.sources.sinks import (
     check_mode, empty_table, ensure_table, load, materialize, reset_tables, table_counts, write_parquet,
@@ -259,9 +261,14 @@ def run_warehouse(spark: SparkSession, song_dir: str, log_dir: str, database: st
 
 
 def run_refresh(spark: SparkSession, song_dir: str, log_dir: str, database: str, mode: str = "delete",
-                quarantine: bool = False) -> DataFrame:
-    """Hourly refresh from raw files, read the same way as ``run_warehouse``."""
+                quarantine: bool = False, run_time: datetime | None = None) -> DataFrame:
+    """Hourly refresh from raw files, read the same way as ``run_warehouse``.
+
+    With a ``run_time``, ``log_dir`` is a template such as
+    ``logs/{year}/{month:02d}/{day:02d}`` and only that run's slice is read.
+    """
     check_mode(mode)
+    log_dir = run_prefix(log_dir, run_time) if run_time else log_dir
     songs = read_json_by_name(spark, song_dir, SONGS_RAW)
     events = read_json_by_paths(spark, log_dir, EVENT_JSON_PATHS, EVENT_COLUMNS)
     return refresh_hourly(spark, events, songs, database, mode, quarantine)

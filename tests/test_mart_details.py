@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from encore.operators.relational import number_rows, truncated_mean
-from encore.plans import activity, awards, graphs, mart, movies
+from encore.plans import activity, awards, graphs, mart, models, movies
 
 
 @pytest.fixture(scope="module")
@@ -25,26 +25,27 @@ def same_rows(df, con, sql):
 
 
 def test_relevant_tags_repeat_per_film_row(spark, sf, con):
-    same_rows(movies.relevant_tags(spark, sf), con, f"""
-        SELECT m.tconst, t.tag, s.relevance FROM genome_scores s JOIN genome_tags t USING (tagId) JOIN links l USING (movieId)
-        JOIN ({movies.MOVIE_SQL}) m ON CAST(substr(m.tconst, 3) AS BIGINT) = l.imdbId WHERE s.relevance >= 0.5""")
+    same_rows(movies.relevant_tags(spark, sf), con, movies.RELEVANT_TAGS_SQL)
 
 
 def test_guild_awards_from_their_own_table(spark, sf, con):
-    same_rows(mart.guild_awards(spark, sf), con, f"""
-        SELECT 'saga', CAST(substr(s.year, 1, 4) AS BIGINT), s.category, s.won, s.show, s.full_name, m.tconst, c.nconst
-        FROM sag s JOIN ({movies.MOVIE_SQL}) m ON lower(m.primary_title) = lower(s.show)
-        JOIN ({movies.MOVIE_PERSON_SQL}) c ON c.tconst = m.tconst AND lower(c.person_primary_name) = lower(s.full_name)
-        WHERE s.year IS NOT NULL AND NOT lower(s.category) LIKE '%television%' AND NOT lower(s.category) LIKE '%series%'""")
+    same_rows(mart.guild_awards(spark, sf), con, awards.AWARD_SAG_SQL)
 
 
 def test_movie_crew_keeps_places_in_the_lists(spark, sf, con):
-    same_rows(mart.movie_crew(spark, sf), con, f"""
-        WITH lists AS (SELECT tconst, 'director' AS role, string_split(directors, ',') AS l FROM title_crew
-                       UNION ALL SELECT tconst, 'writer', string_split(writers, ',') FROM title_crew),
-        places AS (SELECT tconst, role, unnest(l) AS nconst, generate_subscripts(l, 1) AS position FROM lists)
-        SELECT p.tconst, role, position, p.nconst, n.primaryName FROM places p JOIN name_basics n USING (nconst)
-        WHERE p.tconst IN (SELECT tconst FROM ({movies.MOVIE_SQL}))""")
+    same_rows(mart.movie_crew(spark, sf), con, movies.MOVIE_CREW_SQL)
+
+
+def test_genres_of_mart_films_only(spark, sf, con):
+    same_rows(movies.genre_of_mart_films(spark, sf), con, movies.GENRE_OF_MART_FILMS_SQL)
+
+
+def test_films_liked_together_by_overlap_of_admirers(spark):
+    # Made-up ratings: users 1-3 like films 10 and 20, user 4 likes 20 and 30, user 5 only rates 10 low.
+    rows = [(u, m, 4.5) for u in (1, 2, 3) for m in (10, 20)] + [(1, 10, 5.0), (4, 20, 4.0), (4, 30, 4.0), (5, 10, 1.0)]
+    ratings = spark.createDataFrame(rows, "userId long, movieId long, rating double")
+    got = sorted(tuple(r) for r in models.films_liked_together(ratings).collect())
+    assert got == [(10, 1, 20, 3, 0.75), (20, 1, 10, 3, 0.75), (20, 2, 30, 1, 0.25), (30, 1, 20, 1, 0.25)]
 
 
 def test_genre_themes_compare_with_all_scored_films(spark):
