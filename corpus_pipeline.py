@@ -12,7 +12,6 @@ empty results.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from encore.llm import mixing, personal_data, pieces, simhash, toxicity
 from encore.llm.common import read_table, stored
@@ -24,10 +23,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id."""
-    groups = simhash.near_duplicates(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One document of each near-duplicate group, the one with the smallest id; of rows that repeat an id, one."""
+    groups = stored(simhash.near_duplicates(docs))
+    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    repeated = stored(groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    single = docs.join(copies.unionByName(repeated), "doc_id", "left_anti")
+    return single.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -60,4 +60,5 @@ def learned_in_task(sample: DataFrame, learn: Callable[[pa.Table], Any]) -> Any:
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(learn(rows))], pa.binary())], ["model"])
 
     empty = to_arrow_schema(sample.schema).empty_table()
-    return pickle.loads(sample.repartition(1).mapInArrow(run, "model binary").first()[0])
+    made = sample.repartition(1).mapInArrow(run, "model binary").first()
+    return pickle.loads(made[0]) if made else learn(empty)  # no task runs over no rows

@@ -27,3 +27,10 @@ def test_odd_and_empty_documents_pass_all_stages(spark, odd):
         for _, stage in STAGES:
             docs = stage(spark, docs, odd).checkpoint()
         assert docs.where("not restored").count() == 0
+
+
+def test_one_of_each_group_stays_whatever_repeats(spark, sf):
+    text = " ".join(f"word{i}" for i in range(300))
+    rows = [(3, text, None, "a", 1), (1, text, None, "a", 1), (1, text, None, "a", 1), (2, "other words than those", "en", None, None), (None, "no id here", None, None, 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    assert sorted((r.doc_id or 0) for r in drop_near_copies(spark, docs, sf).collect()) == [0, 1, 2]
