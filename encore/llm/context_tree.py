@@ -229,8 +229,14 @@ def top_of(contexts: pa.Table) -> dict[str, np.ndarray]:
 
 
 def _counted(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, place = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-    return keys, np.bincount(place, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
+    """Distinct keys of all parts with their summed counts; ``parts`` is emptied on the way to save memory."""
+    keys, count = (np.concatenate(x) for x in zip(*parts))
+    parts.clear()
+    order = np.argsort(keys)
+    keys, count = keys[order], count[order]
+    del order
+    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, dtype=np.int64)
+    return keys[first], np.add.reduceat(count, first) if len(first) else count
 
 
 def _block_counts(table: pa.Table) -> pa.Table:
@@ -245,7 +251,7 @@ def _block_counts(table: pa.Table) -> pa.Table:
             other = np.unique(keys[~learned])
             found[is_word].append((other, np.zeros(len(other), dtype=np.int64)))
             if len(found[is_word]) >= 16:
-                found[is_word] = [_counted(found[is_word])]
+                found[is_word].append(_counted(found[is_word]))
     block = table["block"][0].as_py()
     parts = []
     for is_word, lists in found.items():
