@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.llm import mixing, personal_data, pieces, simhash, toxicity
-from encore.llm.common import read_table, stored
+from encore.llm.common import read_table, sent_to_texts, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest id; of rows that repeat an id, one."""
     groups = stored(simhash.near_duplicates(docs))
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    copies = sent_to_texts(groups.where("doc_id <> component_id").select("doc_id").distinct())
     repeated = stored(groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id"))
     if repeated.isEmpty():
         return docs.join(copies, "doc_id", "left_anti").select(docs.columns)

@@ -44,6 +44,20 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: A table of one short row per document is sent to the texts up to this many rows (some tens of megabytes).
+SENT_ROWS = 1_000_000
+
+
+def sent_to_texts(decisions: DataFrame, weight: Column | None = None) -> DataFrame:
+    """``decisions``, stored, for a join with whole texts: while it is small it goes to them, so that no text is shuffled.
+
+    ``weight`` says for how many short rows a row counts, one by default.
+    """
+    decisions = stored(decisions)
+    size = decisions.agg(F.sum(F.lit(1) if weight is None else weight)).first()[0] or 0
+    return F.broadcast(decisions) if size <= SENT_ROWS else decisions
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, rows: int, *columns: str) -> DataFrame:
     """About ``rows`` rows of ``labels`` with their texts, the same ones each time; all of them if there are fewer."""
     share = min(1.0, rows / max(1, labels.count()))

@@ -19,12 +19,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from encore.llm.common import WORD_PATTERN, read_table, stored
+from encore.llm.common import WORD_PATTERN, read_table, sent_to_texts, stored
 
 SOURCE_WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
 #: Steps of the rank scale in which words are added up before single documents are looked at.
 RANK_STEPS = 1 << 16
+#: Up to so many sources, their few numbers go to every task; more are joined by source.
+FEW_SOURCES = 50_000
 
 
 def word_count(text: Column) -> Column:
@@ -58,26 +60,28 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS,
     )
 
 
-def _with_source(rows: DataFrame, per_source: DataFrame) -> DataFrame:
-    """``rows`` with the columns of their source's single row; a null source matches a null source."""
-    return rows.join(per_source.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+def _with_source(rows: DataFrame, per_source: DataFrame, few: bool) -> DataFrame:
+    """``rows`` with the columns of their source's single row; a null source matches a null source.
+
+    With ``few`` sources no row has to move, so a source with a large share of them stays spread out.
+    """
+    side = per_source.withColumnRenamed("source", "_source")
+    return rows.join(F.broadcast(side) if few else side, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
 
 
 def _odds(probability: Column) -> Column:
     return probability / (1 - probability)
 
 
-def _fill(rows: DataFrame) -> DataFrame:
+def _fill(rows: DataFrame, few: bool) -> DataFrame:
     """One pass: set ``extra`` to 1 for documents that fit, in rank order, into what their source still lacks.
 
     Words are added up per rank step first, so that only the documents of the
     one step in which a source fills up are ordered one by one.
     """
-    room = (
-        rows.groupBy("source")
-        .agg((F.max("target") - F.sum(F.col("size") * (F.col("whole") + F.col("extra")))).alias("room"))
-    )
-    open_rows = _with_source(rows, room).withColumn("fits", (F.col("extra") == 0) & (F.col("chance") > 0) & F.col("size").between(1, F.col("room")))
+    taken = F.sum(F.col("size") * (F.col("whole") + F.col("extra")))
+    room = rows.groupBy("source").agg((F.max("target") - taken).alias("room"))
+    open_rows = _with_source(rows, room, few).withColumn("fits", (F.col("extra") == 0) & (F.col("chance") > 0) & F.col("size").between(1, F.col("room")))
     upto = F.sum("words").over(Window.partitionBy("source").orderBy("step"))
     edge = (
         open_rows.where("fits").groupBy("source", "step").agg(F.sum("size").alias("words"), F.max("room").alias("room"))
@@ -87,7 +91,7 @@ def _fill(rows: DataFrame) -> DataFrame:
     edges = room.join(edge.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")), "left").select(
         "source", F.coalesce("edge.step", F.lit(RANK_STEPS)).alias("edge"), F.coalesce("edge.before", F.lit(0)).alias("before")
     )
-    known = _with_source(open_rows, edges)
+    known = _with_source(open_rows, edges, few)
     at_edge = F.col("fits") & (F.col("step") == F.col("edge"))
     in_order = F.sum("size").over(Window.partitionBy("source").orderBy("rank", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0))
     sure = known.where(~at_edge).withColumn("extra", F.when(F.col("fits") & (F.col("step") < F.col("edge")), 1).otherwise(F.col("extra")))
@@ -115,10 +119,11 @@ def mix_sources(
     preference = F.sqrt("size") if preference is None else preference
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id")), 11) + 0.5) / float(1 << 53)
     sizes = stored(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")))
-    targets = source_targets(sizes, weights, max_repeats)
+    targets = stored(source_targets(sizes, weights, max_repeats))
+    few = targets.count() <= FEW_SOURCES
     times = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rows = (
-        _with_source(sizes, targets)
+        _with_source(sizes, targets, few)
         .withColumn("whole", F.floor(times))
         .withColumn("chance", times - F.floor(times))
         .withColumn("tilted", _odds(uniform) / F.greatest(preference, F.lit(1e-9)))
@@ -129,13 +134,14 @@ def mix_sources(
     )
     rows = stored(rows)
     for _ in range(passes):
-        rows = stored(_fill(rows))
+        rows = stored(_fill(rows, few))
     return rows.select("doc_id", "source", "size", "source_size", "target", (F.col("whole") + F.col("extra")).alias("copies"))
 
 
 def take_copies(documents: DataFrame) -> DataFrame:
     """Rows of ``documents`` repeated as often as the mix takes them, with all their columns; texts without words are kept once."""
-    copies = mix_sources(documents).groupBy("doc_id").agg(F.max(F.when(F.col("size") > 0, F.col("copies")).otherwise(1)).alias("copies"))
+    times = F.max(F.when(F.col("size") > 0, F.col("copies")).otherwise(1)).alias("copies")
+    copies = sent_to_texts(mix_sources(documents).groupBy("doc_id").agg(times))
     packed = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("_id")).join(copies, F.col("_id").eqNullSafe(F.col("doc_id")))
     repeated = packed.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
     return repeated.select(*[F.col("row")[c].alias(c) for c in documents.columns])

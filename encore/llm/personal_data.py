@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.common import read_table, stored
+from encore.llm.common import read_table, sent_to_texts, stored
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -166,7 +166,8 @@ def spans_text(spans: Column) -> Column:
 
 def redact(documents: DataFrame) -> DataFrame:
     """``documents`` with every span of personal data in ``text`` replaced by its kind in angle brackets; n_chars, if there, follows."""
-    found = find_personal_data(documents.select("doc_id", "text")).where(F.size("spans") > 0).select(F.col("key").alias("_key"), "spans").dropDuplicates(["_key"])
+    found = find_personal_data(documents.select("doc_id", "text")).where(F.size("spans") > 0).select(F.col("key").alias("_key"), "spans")
+    found = sent_to_texts(found.dropDuplicates(["_key"]), F.size("spans"))
     names = F.array(*[F.lit(f"<{k.upper()}>") for k in KINDS])
     in_order = F.array_sort(F.transform("spans", lambda x: F.struct(x["start"].alias("start"), x["stop"].alias("stop"), x["kind"].alias("kind"))))
     text = F.col("row.text")
