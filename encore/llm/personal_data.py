@@ -3,10 +3,12 @@
 E-mail addresses, IP addresses, payment cards and phone numbers in their usual
 formats are the seed entities. The word before an entity is a lexical pattern.
 Patterns and the identifiers they precede form a graph, which is scored in
-rounds: a pattern is as reliable as the share of its identifiers known to be
-of one kind, an identifier as certain as its patterns make it. Identifiers in
-other formats that reliable patterns precede become known, back up further
-patterns, and are reported with the kind of their pattern.
+rounds: a pattern is as reliable as the share of one kind among the identifiers
+it precedes whose kind is known, an identifier as certain as its patterns make
+it. Identifiers of which nothing is known hardly count against a pattern, since
+they are what it is to find. Identifiers in other formats that reliable patterns
+precede become known, back up further patterns, and are reported with the kind
+of their pattern.
 
 Null texts count as empty and have no spans. Repeated rows get the same spans.
 Positions are code points, ends are exclusive. An empty table gives an empty
@@ -42,6 +44,10 @@ OTHER_IDENTIFIER = (
 #: A pattern counts once it precedes this many different known identifiers, this purely.
 LEAST_SUPPORT = 3
 LEAST_PURITY = 0.8
+#: What a mention of an identifier of unknown kind counts against a pattern, compared with one of another kind.
+UNKNOWN_WEIGHT = 0.05
+#: Form of a card or an IP address; where the kind is unknown, the check has failed, so the number is of no kind.
+FAILED_FORM = r"^(?:[0-9](?:[ -]?[0-9]){15,18}|[0-9]+(?:\.[0-9]+){3})$"
 
 _SPANS = "array<struct<start:int,stop:int,value:string,before:string>>"
 
@@ -117,16 +123,30 @@ def extract_mentions(documents: DataFrame) -> DataFrame:
 
 def score_patterns(mentions: DataFrame, rounds: int = 3) -> DataFrame:
     """Reliable patterns (before, kind) from mentions of (before, value, kind), kind null where unknown."""
-    graph = stored(mentions.where("before <> ''").groupBy("before", F.xxhash64(F.lower("value")).alias("value"), "kind").agg(F.count("*").alias("times")))
+    graph = stored(
+        mentions.where("before <> ''").groupBy("before", F.xxhash64(F.lower("value")).alias("value"), "kind")
+        .agg(F.count("*").alias("times"), F.bool_or(F.col("value").rlike(FAILED_FORM)).alias("failed"), F.bool_or(F.col("value").rlike("@|[\\[(]at")).alias("address"))
+    )
     known = graph.where("kind is not null").groupBy("value", "kind").agg(F.lit(1.0).alias("certainty"))
-    unknown = graph.where("kind is null").drop("kind")
+    unknown = graph.where("kind is null").select("before", "value")
+    times_if = lambda condition: F.sum(F.when(F.expr(f"kind is null and {condition}"), F.col("times")).otherwise(0))
+    mentioned = stored(graph.groupBy("before").agg(
+        F.sum("times").alias("mentions"),
+        times_if("failed").alias("failed"),
+        times_if("address").alias("addresses"),
+        times_if("not failed and not address").alias("numbers"),
+    ))
     patterns = None
     for _ in range(rounds):
-        backing = graph.drop("kind").distinct().join(known, "value")
-        purity = F.col("certain") / F.col("mentions")
+        backing = graph.select("before", "value", "times").distinct().join(known, "value")
+        per_kind = backing.groupBy("before", "kind").agg(F.sum(F.col("certainty") * F.col("times")).alias("certain"), F.count("*").alias("support"))
+        per_word = per_kind.groupBy("before").agg(F.sum("certain").alias("settled"), F.collect_list(F.struct("kind", "certain", "support")).alias("kinds"))
+        # Numbers are no e-mail addresses, and written-out addresses nothing else.
+        misfits = F.when(F.col("kind") == KINDS.index("email"), F.col("numbers")).otherwise(F.col("addresses"))
+        settled = F.least("mentions", F.col("settled") + F.col("failed") + misfits)
+        purity = F.col("certain") / (settled + UNKNOWN_WEIGHT * (F.col("mentions") - settled))
         patterns = stored(
-            backing.groupBy("before", "kind").agg(F.sum(F.col("certainty") * F.col("times")).alias("certain"), F.count("*").alias("support"))
-            .join(graph.groupBy("before").agg(F.sum("times").alias("mentions")), "before")
+            per_word.join(mentioned, "before").select("*", F.inline("kinds"))
             .where((F.col("support") >= LEAST_SUPPORT) & (purity >= LEAST_PURITY / 2))
             .select("before", "kind", "support", F.least(purity, F.lit(0.99)).alias("purity"))
         )

@@ -55,6 +55,17 @@ def test_reliable_contexts_reveal_identifiers_in_other_formats(spark):
     assert masked[10] == "please dial <PHONE> now" and masked[0].startswith("dial <PHONE> today") and masked[12] == texts[12]
 
 
+def test_many_unseen_identifiers_do_not_hide_one_another(spark):
+    # Made up for the test: as many local numbers as usual ones after one word, and numbers that fail a card's check after another.
+    texts = [f"dial +1 980 555 01{i:02d} today" for i in range(10)] + [f"dial 980-555-02{i:02d} now" for i in range(10)]
+    texts += [f"code +1 980 555 03{i:02d} today" for i in range(10)] + [f"code 41111111111111{i}2 now" for i in (10, 12, 13, 14)]
+    texts += [f"reach +1 980 555 04{i:02d} today" for i in range(10)] + [f"reach jo{i} [at] example.org" for i in range(10)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in find_personal_data(rows).select("doc_id", spans_text("spans").alias("spans")).collect()}
+    assert [got[i] for i in range(10, 20)] == ["phone:5:17"] * 10
+    assert [got[i] for i in (*range(30, 34), *range(44, 54))] == [""] * 14
+
+
 def test_redaction_keeps_other_columns_and_odd_rows(spark):
     rows = [(1, None, 0, "a"), (2, "x@y.zz", 6, None), (2, "x@y.zz", 6, None), (3, "ok", 2, "+1 23")]
     got = redact(spark.createDataFrame(rows, "doc_id long, text string, n_chars long, spans string"))
