@@ -3,10 +3,11 @@
 Only vectors of one label are compared. Equal vectors are taken together first.
 A label's distinct vectors are dealt into shards of bounded size; each shard
 gets a small-world graph, and every shard's vectors are looked up in every
-graph of their label. A sample of each batch is also compared with the whole
-shard: while the graph misses links of that sample, or a query's whole beam is
-linked, the beam is widened, in the end to the whole shard. Links count only if
-the cosine in double precision reaches the threshold, and join components.
+graph of their label. First they are compared with the whole shard, until enough
+of them had links to judge the graph by. Only if it finds these does it answer
+for the others; while it misses some, or a query's whole beam is linked, the beam
+is widened, in the end to the whole shard. Links count only if the cosine in
+double precision reaches the threshold, and join components.
 
 Vectors that are null, zero, or hold null or non-finite components, and vectors
 without a label, link with nothing and are components of their own. Rows that
@@ -32,8 +33,8 @@ COSINE = 0.93
 SHARD_ROWS = 16_384
 BATCH = 128
 BEAMS = (64, 256)
-#: Queries of each pair of shards that are also compared with the whole shard, and the share of their links that must be found.
-AUDITED = 64
+#: Queries with a few links that the graph is judged by for each pair of shards, and the share of a query's links that it must find on average.
+AUDITED = 300
 LEAST_RECALL = 0.99
 
 
@@ -103,14 +104,36 @@ class Shard:
             founds.append(found)
         return np.concatenate(rows), np.concatenate(founds)
 
-    def audited_beams(self, queries: np.ndarray, threshold: float) -> list[int]:
-        """The beams to use: narrow ones that miss links of a sample are left out."""
-        sample = queries[:: max(1, len(queries) // AUDITED)]
-        true = len(self.all_links(sample, threshold)[0])
-        for k in range(len(BEAMS)):
-            if len(self.links(sample, list(BEAMS[k:]), threshold)[0]) >= LEAST_RECALL * true:
-                return list(BEAMS[k:])
-        return []
+    def recall(self, queries: np.ndarray, ids: np.ndarray, true: np.ndarray, beams: list[int], threshold: float) -> np.ndarray:
+        """Share of each query's ``true`` links, itself left out, that the beams find."""
+        row, found = self.links(queries, beams, threshold)
+        return np.bincount(row[self.id[found] != ids[row]], minlength=len(queries)) / true
+
+    def audited_links(self, queries: np.ndarray, ids: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Links of all queries, by a full comparison until the beams are known to find them.
+
+        Queries with fewer links than the narrowest beam holds are judged apart
+        from those of larger groups, and every query counts alike, so that large
+        groups cannot make up for lost single links.
+        """
+        order = np.random.default_rng(1).permutation(len(queries))
+        beams, few, shares = [], [], [[] for _ in BEAMS]
+        auditing = True
+        for start in range(0, len(order), BATCH):
+            batch = order[start : start + BATCH]
+            row, found = self.links(queries[batch], beams, threshold)
+            yield batch[row], found
+            if not auditing:
+                continue
+            true = np.bincount(row[self.id[found] != ids[batch[row]]], minlength=len(batch))
+            judged = np.flatnonzero((true > 0) & (true < BEAMS[-1]))
+            few.extend(true[judged] < BEAMS[0])
+            for k, share in enumerate(shares):
+                share.extend(self.recall(queries[batch[judged]], ids[batch[judged]], true[judged], list(BEAMS[k:]), threshold) if len(judged) else [])
+            if sum(few) >= AUDITED:
+                auditing, small = False, np.array(few)
+                sound = [all(np.mean(np.array(share)[part]) >= LEAST_RECALL for part in (small, ~small) if part.any()) for share in shares]
+                beams = list(BEAMS[sound.index(True) :]) if any(sound) else []
 
 
 def link_shards(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
@@ -122,10 +145,8 @@ def link_shards(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator
             nodes, place = np.unique(np.concatenate([shard.id, ids]), return_inverse=True)
             target, source = place[: len(shard.id)], place[len(shard.id) :]
             label, count = np.arange(len(nodes)), np.zeros(len(nodes), dtype=np.int64)
-            beams = shard.audited_beams(unit, threshold)
-            for start in range(0, len(ids), BATCH):
-                asked, found = shard.links(unit[start : start + BATCH], beams, threshold)
-                a, b = source[start + asked], target[found]
+            for asked, found in shard.audited_links(unit, ids, threshold):
+                a, b = source[asked], target[found]
                 other = a != b
                 count += np.bincount(a[other], shard.copies[found[other]], len(nodes)).astype(np.int64)
                 label = local_components(len(nodes), label[a], label[b])[label]

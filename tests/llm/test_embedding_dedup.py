@@ -1,7 +1,8 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from encore.llm.embedding_dedup import COSINE, embedding_groups
+from encore.llm.embedding_dedup import COSINE, build_shard, embedding_groups, link_shards
 from encore.llm.small_world import SmallWorld
 
 SCHEMA = "vec_id long, embedding array<float>, label int, component_id string"
@@ -52,6 +53,44 @@ def test_several_shards_find_the_same_links(spark, monkeypatch):
     assert got_groups(spark, rows) == plain_groups(rows)
 
 
+def links_between(shard, asking):
+    """Number of links per id that ``link_shards`` finds when the vectors of ``asking`` are looked up in ``shard``; ids run on."""
+    made = []
+    for number, (first, vectors) in enumerate([(0, shard), (len(shard), asking)]):
+        ids = range(first, first + len(vectors)) if asking is not shard else range(len(vectors))
+        made.append(build_shard(pa.table({"label": [1] * len(ids), "shard": [number] * len(ids), "id": ids, "copies": [1] * len(ids), "embedding": vectors.tolist()})).to_pylist()[0])
+    row = {**made[0], "asking": 0 if asking is shard else 1, "queries": made[1]["vectors"]}
+    (found,) = link_shards(iter([pa.RecordBatch.from_pylist([row])]), COSINE)
+    return dict(zip(found["id"].to_pylist(), found["links"].to_pylist()))
+
+
+@pytest.fixture
+def blind_graph(monkeypatch):
+    """Graphs whose searches miss every vector near a query that has few neighbours."""
+    search = SmallWorld.search
+
+    def blind(self, queries, beam):
+        found, distance = search(self, queries, beam)
+        lonely = (distance < 0.1).sum(axis=1) < 10
+        return np.where(lonely[:, None], -1, found), np.where(lonely[:, None], np.inf, distance)
+
+    monkeypatch.setattr(SmallWorld, "search", blind)
+
+
+def test_single_links_are_found_beside_a_large_group(blind_graph):
+    rng = np.random.default_rng(4)
+    centres = np.concatenate([np.repeat(rng.normal(size=(1, 32)), 400, axis=0), np.repeat(rng.normal(size=(200, 32)), 2, axis=0)])
+    vectors = centres + rng.normal(size=centres.shape) * 0.01
+    assert links_between(vectors, vectors) == {i: 399 if i < 400 else 1 for i in range(800)}
+
+
+def test_rare_links_between_shards_are_found(blind_graph):
+    rng = np.random.default_rng(5)
+    shard, asking = rng.normal(size=(2, 1000, 32))
+    asking[1:6] = shard[1:6] * 1.5 + 0.001
+    assert links_between(shard, asking) == {1000 + i: 1 for i in range(1, 6)}
+
+
 def test_no_rows_and_nothing_comparable(spark):
     assert got_groups(spark, []) == []
     assert got_groups(spark, [(1, None, 1, "x"), (2, [1.0], None, "x")]) == [(1, 0, 1), (2, 0, 2)]
