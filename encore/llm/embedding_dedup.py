@@ -1,13 +1,14 @@
 """Near-duplicate embeddings by small-world graphs, one per shard.
 
-Only vectors of one label are compared. Equal vectors are taken together first.
-A label's distinct vectors are dealt into shards of bounded size; each shard
-gets a small-world graph, and every shard's vectors are looked up in every
-graph of their label. First they are compared with the whole shard, until enough
-of them had links to judge the graph by. Only if it finds these does it answer
-for the others; while it misses some, or a query's whole beam is linked, the beam
-is widened, in the end to the whole shard. Links count only if the cosine in
-double precision reaches the threshold, and join components.
+Only vectors of one label and length are compared. Equal vectors are taken
+together first. A label's distinct vectors of one length are dealt into shards
+of bounded size; each shard gets a small-world graph, and every shard's vectors
+are looked up in every graph of their label and length. First they are compared
+with the whole shard, until enough of them had links to judge the graph by.
+Only if it finds these does it answer for the others; while it misses some, or
+a query's whole beam is linked, the beam is widened, in the end to the whole
+shard. Links count only if the cosine in double precision reaches the
+threshold, and join components.
 
 Vectors that are null, zero, or hold null or non-finite components, and vectors
 without a label, link with nothing and are components of their own. Rows that
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from encore.llm.common import read_table, stored
 from encore.llm.components import connected_components, local_components
 from encore.llm.small_world import SmallWorld
-from encore.llm.vectors import as_matrix, comparable
+from encore.llm.vectors import as_matrix, with_direction
 
 COSINE = 0.93
 SHARD_ROWS = 16_384
@@ -52,7 +53,7 @@ def build_shard(rows: pa.Table) -> pa.Table:
     graph = SmallWorld(unit)
     links = {f"level{i}": x for i, x in enumerate(graph.links)}
     return pa.table({
-        "label": rows["label"].slice(0, 1), "shard": rows["shard"].slice(0, 1),
+        "label": rows["label"].slice(0, 1), "length": rows["length"].slice(0, 1), "shard": rows["shard"].slice(0, 1),
         "vectors": pa.array([_packed(unit=unit, id=rows["id"].to_numpy(), copies=rows["copies"].to_numpy())], pa.binary()),
         "graph": pa.array([_packed(order=graph.order, **links)], pa.binary()),
     })
@@ -159,18 +160,18 @@ def link_shards(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator
 def embedding_groups(embeddings: DataFrame, threshold: float = COSINE) -> DataFrame:
     """vec_id, n_links, component_id and kept for every row of (vec_id, embedding, label)."""
     rows = embeddings.select("vec_id", "embedding", "label")
-    able = comparable(rows.where(F.col("label").isNotNull()))
-    distinct = stored(able.groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
-    shards = distinct.groupBy("label").agg(F.ceil(F.count("*") / SHARD_ROWS).alias("shards"))
-    dealt = distinct.join(shards, "label").withColumn("shard", F.pmod(F.xxhash64("id"), F.col("shards")).cast("int")).drop("shards")
-    schema = f"label {dict(rows.dtypes)['label']}, shard int, vectors binary, graph binary"
-    graphs = stored(dealt.groupBy("label", "shard").applyInArrow(build_shard, schema))
-    asking = graphs.select("label", F.col("shard").alias("asking"), F.col("vectors").alias("queries"))
-    pairs = graphs.select("label", "shard").join(asking.select("label", "asking"), "label")
-    work = pairs.join(asking, ["label", "asking"]).join(graphs, ["label", "shard"])
+    able = with_direction(rows.where(F.col("label").isNotNull())).withColumn("length", F.size("embedding"))
+    distinct = stored(able.groupBy("label", "length", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
+    shards = distinct.groupBy("label", "length").agg(F.ceil(F.count("*") / SHARD_ROWS).alias("shards"))
+    dealt = distinct.join(shards, ["label", "length"]).withColumn("shard", F.pmod(F.xxhash64("id"), F.col("shards")).cast("int")).drop("shards")
+    schema = f"label {dict(rows.dtypes)['label']}, length int, shard int, vectors binary, graph binary"
+    graphs = stored(dealt.groupBy("label", "length", "shard").applyInArrow(build_shard, schema))
+    asking = graphs.select("label", "length", F.col("shard").alias("asking"), F.col("vectors").alias("queries"))
+    pairs = graphs.select("label", "length", "shard").join(asking.select("label", "length", "asking"), ["label", "length"])
+    work = pairs.join(asking, ["label", "length", "asking"]).join(graphs, ["label", "length", "shard"])
     tasks = max(1, pairs.count())
     found = stored(
-        work.repartition(min(tasks, 10_000), "label", "shard", "asking").mapInArrow(lambda x: link_shards(x, threshold), "id long, links long, first long")
+        work.repartition(min(tasks, 10_000), "label", "length", "shard", "asking").mapInArrow(lambda x: link_shards(x, threshold), "id long, links long, first long")
     )
     components = connected_components(found.select(F.col("id").alias("a"), F.col("first").alias("b")))
     groups = (

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def comparable(embeddings: DataFrame) -> DataFrame:
-    """Rows whose ``embedding`` has a direction: not null or zero, every component finite.
-
-    Vectors of another length than most have nothing to be compared with and are left out, too.
-    """
+def with_direction(embeddings: DataFrame) -> DataFrame:
+    """Rows whose ``embedding`` has a direction: not null or zero, every component finite."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    sound = embeddings.where(F.coalesce(finite, F.lit(False)) & F.exists("embedding", lambda x: x != 0))
+    return embeddings.where(F.coalesce(finite, F.lit(False)) & F.exists("embedding", lambda x: x != 0))
+
+
+def comparable(embeddings: DataFrame) -> DataFrame:
+    """Rows whose ``embedding`` has a direction and the most common length; others have nothing to be compared with."""
+    sound = with_direction(embeddings)
     usual = sound.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()
     return sound.where(F.size("embedding") == (usual["length"] if usual else 0))
 

@@ -53,12 +53,18 @@ def test_several_shards_find_the_same_links(spark, monkeypatch):
     assert got_groups(spark, rows) == plain_groups(rows)
 
 
+def test_vectors_of_every_length_link_with_their_like(spark):
+    rows = [(i, [1.0, float(i), 2.0], 1, None) for i in range(6)] + [(10 * label + 10 + i, [3.0, 1.0 + i / 100], label, None) for i in range(3) for label in (1, 2)]
+    of_length = [plain_groups([r for r in rows if len(r[1]) == n]) for n in (2, 3)]
+    assert got_groups(spark, rows) == sorted(of_length[0] + of_length[1])
+
+
 def links_between(shard, asking):
     """Number of links per id that ``link_shards`` finds when the vectors of ``asking`` are looked up in ``shard``; ids run on."""
     made = []
     for number, (first, vectors) in enumerate([(0, shard), (len(shard), asking)]):
         ids = range(first, first + len(vectors)) if asking is not shard else range(len(vectors))
-        made.append(build_shard(pa.table({"label": [1] * len(ids), "shard": [number] * len(ids), "id": ids, "copies": [1] * len(ids), "embedding": vectors.tolist()})).to_pylist()[0])
+        made.append(build_shard(pa.table({"label": [1] * len(ids), "length": [vectors.shape[1]] * len(ids), "shard": [number] * len(ids), "id": ids, "copies": [1] * len(ids), "embedding": vectors.tolist()})).to_pylist()[0])
     row = {**made[0], "asking": 0 if asking is shard else 1, "queries": made[1]["vectors"]}
     (found,) = link_shards(iter([pa.RecordBatch.from_pylist([row])]), COSINE)
     return dict(zip(found["id"].to_pylist(), found["links"].to_pylist()))
