@@ -169,6 +169,18 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE_WORDS, distance
     return hashed.join(grouped, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def first_of_groups(hashed: DataFrame, distance: int = DISTANCE) -> DataFrame:
+    """For every fingerprint of (doc_id, bits), the ``first`` (doc_id, bits) of its near-duplicate group.
+
+    Groups are formed by fingerprint, so unlike texts under one id do not join their groups.
+    """
+    distinct = stored(hashed.groupBy("bits").agg(F.min("doc_id").alias("doc_id")))
+    components = connected_components(fingerprint_links(distinct.select(F.col("bits").alias("id"), "bits"), distance))
+    grouped = stored(distinct.join(components, F.col("bits") == F.col("node"), "left").select("doc_id", "bits", F.coalesce("component", "bits").alias("group")))
+    firsts = grouped.groupBy("group").agg(F.min(F.struct("doc_id", "bits")).alias("first"))
+    return grouped.join(firsts, "group").select("bits", "first")
+
+
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
     return near_duplicates(read_table(spark, root, "documents"))

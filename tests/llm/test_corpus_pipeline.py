@@ -34,3 +34,10 @@ def test_one_of_each_group_stays_whatever_repeats(spark, sf):
     rows = [(3, text, None, "a", 1), (1, text, None, "a", 1), (1, text, None, "a", 1), (2, "other words than those", "en", None, None), (None, "no id here", None, None, 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     assert sorted((r.doc_id or 0) for r in drop_near_copies(spark, docs, sf).collect()) == [0, 1, 2]
+
+
+def test_unlike_texts_under_one_id_are_kept_apart(spark, sf):
+    a, b, c = (" ".join(f"{name}{i}" for i in range(300)) for name in ("one", "two", "three"))
+    rows = [(5, a), (5, b), (3, b), (6, a), (6, c), (6, c), (7, c)]
+    docs = spark.createDataFrame([(i, text, "en", "a", len(text)) for i, text in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    assert sorted((r.doc_id, r.text) for r in drop_near_copies(spark, docs, sf).collect()) == [(3, b), (5, a), (6, c)]
