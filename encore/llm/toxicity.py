@@ -34,6 +34,9 @@ FORMS = (0, 4, 5, 6, 7)
 TRAINING_ROWS = 8_000
 VOTERS = 96
 FEATURES = 4_096
+#: Smallest hashes compared between two rated texts, and the share that agrees in near copies.
+HASHES = 16
+ALIKE = 0.75
 THRESHOLD = 0.3
 
 
@@ -89,15 +92,29 @@ def _distinct_cues(cues: pa.Array, hits: np.ndarray, misses: np.ndarray, order:
 
 
 def _unlike(encoded: Words, texts: int) -> np.ndarray:
-    """Numbers of texts of which no earlier one is a near copy: the smallest hash of two neighbouring words differs."""
+    """Numbers of texts of which no earlier one is a near copy.
+
+    Near copies agree in most of several independent smallest hashes of two
+    neighbouring words. Texts without such pairs are copies only if equal.
+    """
     owner, codes, _ = encoded
     inside = owner[:-1] == owner[1:]
     pairs = codes[:-1][inside].astype(np.uint64) << np.uint64(32) | codes[1:][inside].astype(np.uint64)
-    pairs = (pairs ^ pairs >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15)
-    pairs ^= pairs >> np.uint64(32)
-    least = np.full(texts, np.iinfo(np.uint64).max, dtype=np.uint64)
-    np.minimum.at(least, owner[:-1][inside], pairs)
-    return np.sort(np.unique(least, return_index=True)[1])
+    paired, start = np.unique(owner[:-1][inside], return_index=True)
+    least = np.empty((len(paired), HASHES), dtype=np.uint64)
+    for k, salt in enumerate(np.random.default_rng(1).integers(1 << 63, size=HASHES, dtype=np.uint64) if len(paired) else ()):
+        mixed = (pairs ^ salt) * np.uint64(0x9E3779B97F4A7C15)
+        mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+        least[:, k] = np.minimum.reduceat(mixed ^ mixed >> np.uint64(32), start)
+    copy = np.zeros(len(paired), dtype=bool)
+    for k in range(HASHES):
+        _, first, place = np.unique(least[:, k], return_index=True, return_inverse=True)
+        earlier = first[place]
+        copy |= (earlier < np.arange(len(paired))) & ((least == least[earlier]).mean(axis=1) >= ALIKE)
+    word = np.full(texts, -1, dtype=np.int64)
+    word[owner] = codes
+    short = np.setdiff1d(np.arange(texts), paired)
+    return np.sort(np.concatenate([paired[~copy], short[np.unique(word[short], return_index=True)[1]]]))
 
 
 @dataclass

@@ -3,7 +3,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from encore.llm.toxicity import THRESHOLD, all_votes, document_toxicity, fit_label_model, learn_toxicity, score_toxicity
+from encore.llm.toxicity import THRESHOLD, _unlike, all_votes, document_toxicity, fit_label_model, learn_toxicity, score_toxicity
+from encore.llm.words import encode_words
 
 # Made-up words only: "grumbak..." stands for an insult with endings.
 PLAIN = [f"word{i}" for i in range(400)]
@@ -53,3 +54,11 @@ def test_lexicon_alone_votes_without_ratings():
 def test_held_out_ratings_are_met(spark, sf):
     rated = document_toxicity(spark, sf).where("held_out").join(spark.read.parquet(f"{sf}/labels.parquet"), "doc_id").where("toxic is not null")
     assert rated.select(F.avg((F.col("predicted") == F.col("toxic")).cast("int"))).first()[0] > 0.9
+
+
+def test_only_near_copies_are_left_out_of_learning():
+    rng = np.random.default_rng(6)
+    common = " ".join(PLAIN[:40])
+    texts = [f"{common} {' '.join(rng.choice(PLAIN, 60))}" for _ in range(200)]
+    texts += [texts[0], f"{texts[7]} word1", "idiot", "hello", "hello", "", None]
+    assert _unlike(encode_words(pa.array(texts)), len(texts)).tolist() == [*range(200), 202, 203, 205]
