@@ -27,8 +27,9 @@ from encore.llm.words import chunks, encode_words
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 5
-#: Texts to learn from, and known words kept, at most.
+#: Texts to learn from, texts that a rare language adds to them, and known words kept, at most.
 TRAINING_ROWS = 8_000
+RARE_ROWS = 200
 KNOWN_WORDS = 200_000
 
 
@@ -79,8 +80,11 @@ def _letters_only(words: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(words, r"^[^\pL]+|[^\pL]+$", "")
 
 
-def learn_languages(rows: pa.Table) -> LanguageModel:
-    """Count words and their n-grams per language in a table of (text, lang)."""
+def learn_languages(rows: pa.Table, documents: dict[str, int] | None = None) -> LanguageModel:
+    """Count words and their n-grams per language in a table of (text, lang).
+
+    ``documents`` says how many there are of each language, if ``rows`` is not an even sample.
+    """
     languages = sorted(set(rows["lang"].to_pylist()))
     texts = np.array([languages.index(x) for x in rows["lang"].to_pylist()], dtype=np.int64)
     per_word: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))
@@ -107,8 +111,8 @@ def learn_languages(rows: pa.Table) -> LanguageModel:
     by_ngram = np.zeros((len(ngrams), len(languages)))
     for k in range(len(languages)):
         by_ngram[:, k] = np.bincount(targets, counts[owners, k], len(ngrams)) if targets else 0
-    seen = Counter(rows["lang"].to_pylist())
-    prior = np.log([seen[x] / len(rows) for x in languages])
+    seen = documents or Counter(rows["lang"].to_pylist())
+    prior = np.log([seen[x] / sum(seen.values()) for x in languages])
     return LanguageModel(
         languages, prior, pa.array(known, pa.string()), _relative_log_frequency(counts, counts.sum(axis=0)).astype(np.float32),
         ngrams, _relative_log_frequency(by_ngram, by_ngram.sum(axis=0)).astype(np.float32),
@@ -147,7 +151,11 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     documents = read_table(spark, root, "documents")
     held_out = fold_of(F.col("doc_id"), 4) == 2
     usable = documents.where(~held_out & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    share = min(1.0, TRAINING_ROWS / max(1, usable.count()))
-    sample = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    model = learned_in_task(sample.select("doc_id", "text", "lang"), lambda rows: learn_languages(rows.sort_by("doc_id")))
+    seen = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
+    even = TRAINING_ROWS / max(1, sum(seen.values()))
+    # Rare languages are drawn more densely, so that each one is learned.
+    shares = spark.createDataFrame([(x, min(1.0, max(even, RARE_ROWS / n))) for x, n in seen.items()], "lang string, share double")
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < F.col("share") * (1 << 40)
+    sample = usable.join(F.broadcast(shares), "lang").where(drawn)
+    model = learned_in_task(sample.select("doc_id", "text", "lang"), lambda rows: learn_languages(rows.sort_by("doc_id"), seen))
     return predict_languages(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -45,3 +45,11 @@ def test_nothing_learned_and_no_rows(spark):
 def test_held_out_accuracy(spark, sf):
     got = document_languages(spark, sf).join(spark.read.parquet(f"{sf}/documents.parquet"), "doc_id").where("held_out")
     assert got.select(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
+
+
+def test_rare_languages_are_learned_from_large_tables(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("encore.llm.language_id.TRAINING_ROWS", 40)
+    rows = [(i, GERMAN if i % 1000 == 7 else ENGLISH, "de" if i % 1000 == 7 else "en") for i in range(4000)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = document_languages(spark, str(tmp_path)).groupBy("lang_pred").count().collect()
+    assert {r["lang_pred"]: r["count"] for r in got} == {"en": 3996, "de": 4}
