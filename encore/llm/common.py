@@ -76,3 +76,20 @@ def learned_in_task(sample: DataFrame, learn: Callable[[pa.Table], Any]) -> Any:
     empty = to_arrow_schema(sample.schema).empty_table()
     made = sample.repartition(1).mapInArrow(run, "model binary").first()
     return pickle.loads(made[0]) if made else learn(empty)  # no task runs over no rows
+
+
+#: Characters beyond ASCII, letters and digits make up the words that test items and documents are compared by.
+PLAIN_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+
+
+def item_words(items: DataFrame) -> DataFrame:
+    """item_id and lower-cased plain words of each distinct row of (item_id, text)."""
+    words = F.regexp_extract_all(lower_ascii(F.coalesce("text", F.lit(""))), F.lit(PLAIN_WORD), F.lit(0))
+    return items.select("item_id", words.alias("words")).distinct()
+
+
+def in_blocks(items: DataFrame, most_words: int) -> list[DataFrame]:
+    """The rows of (item_id, words) in blocks of about ``most_words`` words that can be sent to every task; one block at least."""
+    items = stored(items)
+    blocks = max(1, -(-(items.agg(F.sum(F.size("words"))).first()[0] or 0) // most_words))
+    return [items.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(blocks)) == block) for block in range(blocks)]

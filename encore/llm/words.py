@@ -38,3 +38,14 @@ def pair_counts(owner: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.nd
     """Distinct (owner, code) pairs in order, with how often each occurs."""
     pairs, times = np.unique(owner.astype(np.int64) << 32 | codes.astype(np.int64), return_counts=True)
     return pairs >> 32, pairs & 0xFFFFFFFF, times
+
+
+#: ASCII bytes that are neither letters nor digits become spaces, A-Z become lower case, all others stay.
+PLAIN_BYTES = bytes((b | 0x20 if 65 <= b <= 90 else b) if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
+
+
+def plain_text(texts: pa.Array) -> pa.Array:
+    """Texts in which only letters, digits and characters beyond ASCII are left, with spaces for the rest."""
+    texts = pa.concat_arrays([texts])  # copies a slice, so that its buffers hold no other rows
+    _, offsets, data = texts.buffers()
+    return pa.StringArray.from_buffers(len(texts), offsets, pa.py_buffer((data.to_pybytes() if data else b"").translate(PLAIN_BYTES)), offset=texts.offset)
