@@ -17,10 +17,10 @@ from encore.operators.quality import DataQualityError, enforce, row_count_checks
 from encore.plans import awards as aw
 from encore.plans import movies as mv
 from encore.schemas import FILM_SOURCES, GENOME_SCORES_RAW, GENOME_TAGS_RAW, OPTIONAL_FILM_SOURCES, Conversion
-from encore.session import path_exists, warehouse_root
+from encore.session import path_exists
 from encore.sources.readers import CORRUPT_RECORD, ddl_columns, read_csv_typed, read_json_nested, read_tsv
 from encore.sources.sinks import materialize, rebuild_from_parts
-from encore.sources.staging import StageCounts, stage
+from encore.sources.staging import Staged, stage_table
 from encore.sources.tables import RawTables
 
 ALL_FILM_SOURCES = {**FILM_SOURCES, **OPTIONAL_FILM_SOURCES}
@@ -57,19 +57,17 @@ def stage_film_sources(
     fails the run. Optional sources are staged when their folder exists.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    counts: list[StageCounts] = []
+    counts: list[Staged] = []
     present = [n for n in OPTIONAL_FILM_SOURCES if path_exists(spark, f"{raw_dir.rstrip('/')}/{n}")]
     for name in [*sources, *present]:
         fmt, schema = ALL_FILM_SOURCES[name]
         table = f"{database}.{name}"
-        quarantine_path = f"{warehouse_root(spark).rstrip('/')}/encore/quarantine/{database}/{name}"
         counts.append(
-            stage(
+            stage_table(
                 read_film_source(spark, raw_dir, name),
                 film_source_spec(fmt, schema),
-                lambda clean, table=table: materialize(clean, table),
+                table,
                 name,
-                quarantine_path=quarantine_path,
                 quarantine=quarantine,
                 compact=True,
             )
@@ -83,8 +81,7 @@ def staged_source(spark: SparkSession, root: str, name: str, database: str = "fi
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     table = f"{database}.{name}"
     spec = [Conversion(n, "cast", t.lower()) for n, t in ddl_columns(ALL_FILM_SOURCES[name][1])]
-    path = f"{warehouse_root(spark).rstrip('/')}/encore/quarantine/{database}/{name}"
-    stage(RawTables(spark, root).read(name), spec, lambda clean: materialize(clean, table), name, path)
+    stage_table(RawTables(spark, root).read(name), spec, table, name)
     return spark.table(table)
 
 

@@ -20,10 +20,10 @@ from encore.schemas import SONGS_RAW, Conversion, events_staging, songs_staging
 from encore.sources.readers import CORRUPT_RECORD, read_json_by_name, read_json_by_paths, read_json_inferred, run_prefix
 from encore.session import use_utc, warehouse_root
 from encore.sources.sinks import (
-    check_mode, empty_table, ensure_table, load, materialize, reset_tables, table_counts, write_parquet,
+    check_mode, empty_table, ensure_table, load, replacing_tables, reset_tables, table_counts, write_parquet,
     write_partitioned,
 )
-from encore.sources.staging import conform, loaded_rows, load_report, stage
+from encore.sources.staging import conform, loaded_rows, load_report, stage_table
 from encore.sources.tables import RawTables
 
 STAR_TABLES = ("staging_events", "staging_songs", "songplays", "users", "songs", "artists", "time")
@@ -100,15 +100,10 @@ WAREHOUSE_RULES = (
 )
 
 
-def _stage_into(df: DataFrame, spec, table: str, source: str, quarantine: bool, mode: str = "append",
-                compact: bool = False):
-    return stage(df, [*spec, *_malformed(df)], lambda clean: load(clean, table, mode), source,
-                 quarantine_path(df.sparkSession, table), quarantine, compact)
-
-
-def quarantine_path(spark: SparkSession, table: str) -> str:
-    """Where the rejected rows of a staging table are put."""
-    return f"{warehouse_root(spark).rstrip('/')}/encore/quarantine/{table}"
+def _stage_into(df: DataFrame, spec, table: str, source: str, quarantine: bool, compact: bool = False,
+                owner: str | None = None) -> DataFrame:
+    stage_table(df, [*spec, *_malformed(df)], table, source, quarantine, compact, owner)
+    return df.sparkSession.table(table)
 
 
 def _malformed(df: DataFrame) -> list[Conversion]:
@@ -128,20 +123,19 @@ def reset_star(spark: SparkSession, database: str, tables: dict[str, str] = WARE
 
 def load_warehouse(spark: SparkSession, events: DataFrame, songs: DataFrame, database: str,
                    quarantine: bool = False) -> DataFrame:
-    """Reset, stage both inputs, then append the star; returns row counts per table."""
+    """Load the star into new, empty tables and let them replace the old ones; returns row counts per table."""
     use_utc(spark)
-    reset_star(spark, database)
-    _stage_into(events, events_staging("warehouse"), f"{database}.staging_events", "log_events", quarantine)
-    _stage_into(songs, songs_staging("warehouse"), f"{database}.staging_songs", "songs", quarantine, compact=True)
-    staged_events = spark.table(f"{database}.staging_events")
-    staged_songs = spark.table(f"{database}.staging_songs")
-    load(ls.songplays_warehouse(staged_events.withColumn("userId", F.col("userId").cast("string")), staged_songs),
-         f"{database}.songplays")
-    load(ls.users_warehouse(staged_events.withColumn("userId", F.col("userId").cast("string"))),
-         f"{database}.users")
-    load(ls.songs_dimension(staged_songs), f"{database}.songs")
-    load(ls.artists_dimension(staged_songs), f"{database}.artists")
-    load(ls.time_warehouse(spark.table(f"{database}.songplays")), f"{database}.time")
+    with replacing_tables(spark, database, WAREHOUSE_TABLES) as new:
+        staged_events = _stage_into(events, events_staging("warehouse"), f"{new}.staging_events", "log_events",
+                                    quarantine, owner=f"{database}.staging_events")
+        staged_songs = _stage_into(songs, songs_staging("warehouse"), f"{new}.staging_songs", "songs",
+                                   quarantine, compact=True, owner=f"{database}.staging_songs")
+        with_text_ids = staged_events.withColumn("userId", F.col("userId").cast("string"))
+        load(ls.songplays_warehouse(with_text_ids, staged_songs), f"{new}.songplays")
+        load(ls.users_warehouse(with_text_ids), f"{new}.users")
+        load(ls.songs_dimension(staged_songs), f"{new}.songs")
+        load(ls.artists_dimension(staged_songs), f"{new}.artists")
+        load(ls.time_warehouse(spark.table(f"{new}.songplays")), f"{new}.time")
     return table_counts(spark, database, STAR_TABLES)
 
 
@@ -211,11 +205,8 @@ def refresh_hourly(spark: SparkSession, events: DataFrame, songs: DataFrame, dat
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name, ddl in HOURLY_TABLES.items():
         ensure_table(spark, f"{database}.{name}", ddl)
-    _stage_into(events, events_staging("hourly"), f"{database}.staging_events", "log_events", quarantine, "delete")
-    _stage_into(songs, songs_staging("hourly"), f"{database}.staging_songs", "songs", quarantine, "delete",
-                compact=True)
-    staged_events = spark.table(f"{database}.staging_events")
-    staged_songs = spark.table(f"{database}.staging_songs")
+    staged_events = _stage_into(events, events_staging("hourly"), f"{database}.staging_events", "log_events", quarantine)
+    staged_songs = _stage_into(songs, songs_staging("hourly"), f"{database}.staging_songs", "songs", quarantine, compact=True)
     load(hourly_songplays(staged_events, staged_songs), f"{database}.songplays", mode)
     users = ls.plays(staged_events).select(
         F.col("userId").alias("userid"), F.col("firstName").alias("first_name"),
@@ -340,9 +331,7 @@ def stage_log_events(spark: SparkSession, root: str, quarantine: bool = False,
     events, _ = _inputs(spark, root)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     table = f"{database}.log_events"
-    stage(events, events_staging("warehouse"), lambda clean: materialize(clean, table), "log_events",
-          quarantine_path(spark, table), quarantine)
-    return spark.table(table)
+    return _stage_into(events, events_staging("warehouse"), table, "log_events", quarantine)
 
 
 def stage_songs(spark: SparkSession, root: str, quarantine: bool = False,
@@ -351,9 +340,7 @@ def stage_songs(spark: SparkSession, root: str, quarantine: bool = False,
     _, songs = _inputs(spark, root)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     table = f"{database}.songs"
-    stage(songs, songs_staging("warehouse"), lambda clean: materialize(clean, table), "songs",
-          quarantine_path(spark, table), quarantine, compact=True)
-    return spark.table(table)
+    return _stage_into(songs, songs_staging("warehouse"), table, "songs", quarantine, compact=True)
 
 
 def log_load_report(spark: SparkSession, root: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from encore.session import path_exists
 
@@ -121,17 +123,60 @@ def table_location(spark: SparkSession, table: str) -> str:
     return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{database}.db/{name}"
 
 
-def materialize(df: DataFrame, table: str) -> DataFrame:
-    """Create or replace a table from a query and return it."""
-    spark = df.sparkSession
-    df.write.mode("overwrite").format("parquet").option("path", table_location(spark, table)).saveAsTable(table)
+def new_location(spark: SparkSession, table: str) -> str:
+    """A folder for the next contents of ``table``, which no other run uses."""
+    return f"{table_location(spark, table)}/{uuid.uuid4().hex}"
+
+
+def point_table(spark: SparkSession, table: str, schema: StructType | str, location: str) -> DataFrame:
+    """Let ``table`` show the Parquet files in ``location``; a table of the same columns is never missing meanwhile.
+
+    The files it showed before stay where they are, for queries that still read them.
+    """
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    schema = StructType([StructField(f.name, f.dataType) for f in fields])
+    if spark.catalog.tableExists(table) and spark.table(table).schema.simpleString() != schema.simpleString():
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema.toDDL()}) USING parquet LOCATION '{location}'")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
     return spark.table(table)
 
 
+def materialize(df: DataFrame, table: str) -> DataFrame:
+    """Create or replace a table from a query and return it; the table changes only once the query has run."""
+    location = new_location(df.sparkSession, table)
+    df.write.parquet(location)
+    return point_table(df.sparkSession, table, df.schema, location)
+
+
 def empty_table(spark: SparkSession, table: str, ddl: str) -> None:
     """Create or replace ``table`` as an empty table with the declared columns."""
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    materialize(spark.createDataFrame([], ddl), table)
+    point_table(spark, table, ddl, new_location(spark, table))
+
+
+@contextmanager
+def replacing_tables(spark: SparkSession, database: str, specs: dict[str, str]) -> Iterator[str]:
+    """The name of a database with ``specs`` as empty tables, which replace those of ``database`` when the block ends.
+
+    Until then ``database`` keeps its tables, and so it does if the block
+    fails. Files must not be put below the new database's own folder, which
+    goes with it. Runs at the same time don't share a file; the last one to end wins.
+    """
+    loading = f"{database}_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE DATABASE {loading}")
+    try:
+        for name, ddl in specs.items():
+            point_table(spark, f"{loading}.{name}", ddl, new_location(spark, f"{database}.{name}"))
+        yield loading
+        for name in specs:
+            details = spark.sql(f"DESCRIBE FORMATTED {loading}.{name}")
+            location = details.where("col_name = 'Location'").first().data_type
+            point_table(spark, f"{database}.{name}", spark.table(f"{loading}.{name}").schema, location)
+    finally:
+        for name in specs:
+            spark.sql(f"DROP TABLE IF EXISTS {loading}.{name}")
+        spark.sql(f"DROP DATABASE IF EXISTS {loading}")
 
 
 def ensure_table(spark: SparkSession, table: str, ddl: str) -> None:

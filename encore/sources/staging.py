@@ -1,20 +1,21 @@
 """Typed staging: conversion to declared types, quarantine of bad rows, load report.
 
 Every row is converted and tagged ``loaded`` or ``rejected`` with the failing
-columns and reasons. A staging run first sets the rejected rows aside, counting
-both kinds on the way, and then writes the clean ones.
+columns and reasons. A staging run reads its source once: it writes both kinds of
+rows side by side, counting them on the way, and the clean ones become the table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from encore.functions.text import truncate_decimal
 from encore.schemas import Conversion
+from encore.sources.sinks import new_location, point_table
 
 LOAD_STATUS = "load_status"
 LOAD_ERRORS = "load_errors"
@@ -96,50 +97,57 @@ def load_report(conformed: DataFrame, source: str) -> DataFrame:
 
 
 @dataclass
-class StageCounts:
+class Staged:
+    """What a staging run read and rejected."""
+
     source: str
     rows_read: int
-    rows_loaded: int
     rows_rejected: int
 
-    def report(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(
-            [(self.source, self.rows_read, self.rows_loaded, self.rows_rejected)],
-            "source string, rows_read bigint, rows_loaded bigint, rows_rejected bigint",
-        )
+    @property
+    def rows_loaded(self) -> int:
+        return self.rows_read - self.rows_rejected
+
+
+def rejected_table(table: str) -> str:
+    """The table that holds the rows rejected from ``table``."""
+    return f"{table}_rejected"
 
 
-def stage(
+def stage_table(
     raw: DataFrame,
     spec: Sequence[Conversion],
-    write: Callable[[DataFrame], None],
+    table: str,
     source: str,
-    quarantine_path: str,
     quarantine: bool = False,
     compact: bool = False,
-) -> StageCounts:
-    """Convert ``raw`` and hand the clean rows to ``write``.
+    owner: str | None = None,
+) -> Staged:
+    """Convert ``raw`` and let ``table`` show the clean rows in place of those of the last good run.
 
-    The first pass puts rejected rows, as they came and with the reason per
-    column, into ``quarantine_path`` (replacing those of the last run) while an
-    observation counts read and rejected rows. A reject fails the run there,
-    before anything is written over the table of the last good run; with
+    The source is read once. Rejected rows go to ``rejected_table``, as they
+    came and with the reason per column, in place of those of the last run.
+    A reject fails the run, and the table stays as it was; with
     ``quarantine=True`` the run goes on without the rejected rows.
-    With ``compact`` the clean rows are rebalanced into few large files, which
+    With ``compact`` the rows are rebalanced into few large files, which
     matters when the input is many one-record files.
+    Files and rejects are kept under the name of ``owner``, by default ``table``.
     """
-    conformed = conform(raw, spec)
+    spark, owner = raw.sparkSession, owner or table
+    folder, conformed = new_location(spark, owner), conform(raw, spec)
     observation = Observation(f"stage_{source}")
-    observed = conformed.observe(
+    observed = (conformed.hint("rebalance") if compact else conformed).observe(
         observation,
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(F.col(LOAD_STATUS) == "rejected").alias("rows_rejected"),
     )
-    rejected_rows(observed).write.mode("overwrite").parquet(quarantine_path)
+    observed.write.partitionBy(LOAD_STATUS).parquet(folder)
     rows_read, rows_rejected = (int(observation.get.get(k, 0)) for k in ("rows_read", "rows_rejected"))
+    rejects = new_location(spark, rejected_table(owner))
+    if rows_rejected:
+        rejected_rows(spark.read.schema(conformed.schema).parquet(folder)).write.parquet(rejects)
+    point_table(spark, rejected_table(owner), rejected_rows(conformed).schema, rejects)
     if rows_rejected and not quarantine:
-        raise StagingError(f"{rows_rejected} of {rows_read} {source} rows failed conversion; see {quarantine_path}")
-    clean = loaded_rows(conformed)
-    write(clean.hint("rebalance") if compact else clean)
-    counts = StageCounts(source, rows_read, rows_read - rows_rejected, rows_rejected)
-    return counts
+        raise StagingError(f"{rows_rejected} of {rows_read} {source} rows failed conversion; see {rejected_table(owner)}")
+    point_table(spark, table, loaded_rows(conformed).schema, f"{folder}/{LOAD_STATUS}=loaded")
+    return Staged(source, rows_read, rows_rejected)

@@ -1,5 +1,6 @@
 import glob
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from oracle import assert_same_bag, duck
@@ -84,9 +85,10 @@ def test_staging_reports(spark, sf):
     assert dict(staged.dtypes)["artist_latitude"] == "decimal(8,2)"
 
 
-def test_bad_rows_are_quarantined(spark, tmp_path):
+def test_bad_rows_are_quarantined(spark):
     from encore.schemas import events_staging
-    from encore.sources.staging import StagingError, stage
+    from encore.sources.sinks import materialize
+    from encore.sources.staging import StagingError, stage_table
 
     # Made-up rows: one clean, one with a non-numeric user id, one out of range.
     raw = spark.createDataFrame(
@@ -97,18 +99,18 @@ def test_bad_rows_are_quarantined(spark, tmp_path):
               "userAgent"):
         raw = raw.withColumn(c, F.lit("t"))
     raw = raw.withColumns({"registration": F.lit(1.0), "sessionId": F.lit(1), "status": F.lit(200), "ts": F.lit(1)})
-    sink = str(tmp_path / "clean")
+    spark.sql("CREATE DATABASE IF NOT EXISTS quarantine_test")
+    table = materialize(spark.range(3), "quarantine_test.t")
     with pytest.raises(StagingError):
-        stage(raw, events_staging(), lambda df: df.write.mode("overwrite").parquet(sink), "t",
-              quarantine_path=str(tmp_path / "bad"))
-    rejected = spark.read.parquet(str(tmp_path / "bad")).collect()
+        stage_table(raw, events_staging(), "quarantine_test.t", "t")
+    rejected = spark.table("quarantine_test.t_rejected").collect()
     assert {(r.userId, r.itemInSession, r.load_errors[0].column) for r in rejected} == {
         ("x", 2, "userId"), ("", 3_000_000_000, "itemInSession")}
-    assert not os.path.exists(sink)  # a failed run leaves the table of the last good one
-    counts = stage(raw, events_staging(), lambda df: df.write.mode("overwrite").parquet(sink), "t",
-                   str(tmp_path / "bad"), quarantine=True)
+    assert spark.table("quarantine_test.t").count() == 3  # a failed run leaves the table of the last good one
+    counts = stage_table(raw, events_staging(), "quarantine_test.t", "t", quarantine=True)
     assert (counts.rows_read, counts.rows_loaded, counts.rows_rejected) == (3, 1, 2)
-    clean = spark.read.parquet(sink).collect()[0]
+    assert table.count() == 3  # who reads the old table may finish
+    [clean] = spark.table("quarantine_test.t").collect()
     assert clean.userId == 39 and str(clean.length) == "10.12345678"
 
 
@@ -124,7 +126,7 @@ def test_malformed_records_are_set_aside_with_their_text(spark, tmp_path):
     star.run_warehouse(*args, quarantine=True)
     for table in ("staging_events", "staging_songs"):
         assert spark.table(f"malformed_test.{table}").count() == 1
-        bad = spark.read.parquet(star.quarantine_path(spark, f"malformed_test.{table}")).collect()
+        bad = spark.table(f"malformed_test.{table}_rejected").collect()
         assert [r["_corrupt_record"] for r in bad] == ["{broken"]
 
 
@@ -158,3 +160,20 @@ def test_jobs_from_raw_json_files(spark, sf, tmp_path):
     plays = star.run_lake(spark, str(tmp_path / "song_data" / "*" / "*" / "*.json"),
                           str(tmp_path / "log_data" / "*" / "*.json"), str(tmp_path / "lake"))
     assert plays.count() == ls.songplays_lake(events, songs).count()
+
+
+def test_two_loads_of_one_warehouse_at_the_same_time(spark, sf):
+    with ThreadPoolExecutor() as pool:
+        loads = [pool.submit(lambda: star.warehouse_star_load(spark, sf, "shared_test").collect()) for _ in range(2)]
+        counts = [{r.table_name: r.row_count for r in load.result()} for load in loads]
+    assert counts[0] == counts[1] and min(counts[0].values()) > 0
+    assert not [d.name for d in spark.catalog.listDatabases() if d.name.startswith("shared_test_")]
+
+
+def test_a_failed_load_leaves_the_warehouse_as_it_was(spark, sf):
+    before = {r.table_name: r.row_count for r in star.warehouse_star_load(spark, sf, "kept_test").collect()}
+    # A made-up user id that does not convert.
+    events = spark.read.parquet(f"{sf}/log_events.parquet").withColumn("userId", F.lit("x"))
+    with pytest.raises(Exception, match="failed conversion"):
+        star.load_warehouse(spark, events, spark.read.parquet(f"{sf}/songs.parquet"), "kept_test")
+    assert {t: spark.table(f"kept_test.{t}").count() for t in star.STAR_TABLES} == before
