@@ -157,19 +157,25 @@ def artist_play_counts(songplays: DataFrame) -> DataFrame:
     )
 
 
+def _changes(moments: DataFrame, *group: str) -> DataFrame:
+    """The first of each run of equal states within a group, in order of time."""
+    before = F.lag("state").over(Window.partitionBy(*group).orderBy("ts"))
+    return moments.withColumn("before", before).filter(F.col("before").isNull() | ~F.col("before").eqNullSafe(F.col("state"))).drop("before")
+
+
 def users_history(events: DataFrame) -> DataFrame:
     """Every period in which an identified user's name, gender and level stayed the same.
 
-    Events are first reduced to one state per user and time, so copies and
-    busy moments of a frequent user never reach the ordered step.
+    Changes are first found within each user's days, side by side. Only these,
+    at least one for each day, are put in order per user, so that a user with a
+    large share of the log doesn't end up in one task.
     """
     order = F.struct("sessionId", "itemInSession", "level", "lastName", "firstName", "gender")
     state = F.struct(F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"), "gender", "level")
     moments = identified(events).groupBy(F.col("userId").alias("user_id"), "ts").agg(F.max_by(state, order).alias("state"))
+    in_days = _changes(moments.withColumn("day", F.expr("ts div 86400000")), "user_id", "day")
     in_time = Window.partitionBy("user_id").orderBy("ts")
-    before = moments.withColumn("before", F.lag("state").over(in_time))
-    changes = before.filter(F.col("before").isNull() | ~F.col("before").eqNullSafe(F.col("state")))
-    return changes.select(
+    return _changes(in_days, "user_id").select(
         "user_id", F.row_number().over(in_time).alias("version"), "state.*",
         F.timestamp_millis("ts").alias("valid_from"), F.timestamp_millis(F.lead("ts").over(in_time)).alias("valid_to"),
     )

@@ -100,10 +100,10 @@ WAREHOUSE_RULES = (
 )
 
 
-def _stage_into(df: DataFrame, spec, table: str, source: str, quarantine: bool, compact: bool = False,
+def stage_into(df: DataFrame, spec, table: str, source: str, quarantine: bool, compact: bool = False,
                 owner: str | None = None) -> DataFrame:
-    stage_table(df, [*spec, *_malformed(df)], table, source, quarantine, compact, owner)
-    return df.sparkSession.table(table)
+    """Stage ``df`` into ``table`` and return the rows that this run staged."""
+    return stage_table(df, [*spec, *_malformed(df)], table, source, quarantine, compact, owner).rows
 
 
 def _malformed(df: DataFrame) -> list[Conversion]:
@@ -126,9 +126,9 @@ def load_warehouse(spark: SparkSession, events: DataFrame, songs: DataFrame, dat
     """Load the star into new, empty tables and let them replace the old ones; returns row counts per table."""
     use_utc(spark)
     with replacing_tables(spark, database, WAREHOUSE_TABLES) as new:
-        staged_events = _stage_into(events, events_staging("warehouse"), f"{new}.staging_events", "log_events",
+        staged_events = stage_into(events, events_staging("warehouse"), f"{new}.staging_events", "log_events",
                                     quarantine, owner=f"{database}.staging_events")
-        staged_songs = _stage_into(songs, songs_staging("warehouse"), f"{new}.staging_songs", "songs",
+        staged_songs = stage_into(songs, songs_staging("warehouse"), f"{new}.staging_songs", "songs",
                                    quarantine, compact=True, owner=f"{database}.staging_songs")
         with_text_ids = staged_events.withColumn("userId", F.col("userId").cast("string"))
         load(ls.songplays_warehouse(with_text_ids, staged_songs), f"{new}.songplays")
@@ -205,8 +205,8 @@ def refresh_hourly(spark: SparkSession, events: DataFrame, songs: DataFrame, dat
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name, ddl in HOURLY_TABLES.items():
         ensure_table(spark, f"{database}.{name}", ddl)
-    staged_events = _stage_into(events, events_staging("hourly"), f"{database}.staging_events", "log_events", quarantine)
-    staged_songs = _stage_into(songs, songs_staging("hourly"), f"{database}.staging_songs", "songs", quarantine, compact=True)
+    staged_events = stage_into(events, events_staging("hourly"), f"{database}.staging_events", "log_events", quarantine)
+    staged_songs = stage_into(songs, songs_staging("hourly"), f"{database}.staging_songs", "songs", quarantine, compact=True)
     load(hourly_songplays(staged_events, staged_songs), f"{database}.songplays", mode)
     users = ls.plays(staged_events).select(
         F.col("userId").alias("userid"), F.col("firstName").alias("first_name"),
@@ -331,7 +331,7 @@ def stage_log_events(spark: SparkSession, root: str, quarantine: bool = False,
     events, _ = _inputs(spark, root)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     table = f"{database}.log_events"
-    return _stage_into(events, events_staging("warehouse"), table, "log_events", quarantine)
+    return stage_into(events, events_staging("warehouse"), table, "log_events", quarantine)
 
 
 def stage_songs(spark: SparkSession, root: str, quarantine: bool = False,
@@ -340,7 +340,7 @@ def stage_songs(spark: SparkSession, root: str, quarantine: bool = False,
     _, songs = _inputs(spark, root)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     table = f"{database}.songs"
-    return _stage_into(songs, songs_staging("warehouse"), table, "songs", quarantine, compact=True)
+    return stage_into(songs, songs_staging("warehouse"), table, "songs", quarantine, compact=True)
 
 
 def log_load_report(spark: SparkSession, root: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from encore.session import path_exists
+from encore.session import checkpoint_root, path_exists
 
 #: File size that merging aims at.
 TARGET_BYTES = 128 << 20
@@ -43,17 +43,24 @@ class SliceTable:
         return self.spark.read.schema(columns).parquet(f"{self.root}/log") if there else self.spark.createDataFrame([], columns)
 
     def slices(self) -> DataFrame:
-        """The newest entry of every slice."""
+        """The newest entry of every slice, as of now."""
         newest = F.max(F.struct("loaded_at", "merges", "part")).alias("newest")
-        return self._log().groupBy("slice").agg(newest).select("slice", "newest.*")
+        return self.spark.createDataFrame(self._log().groupBy("slice").agg(newest).select("slice", "newest.*").toArrow())
 
     def _stored(self, slices: DataFrame) -> DataFrame:
-        """Rows of ``slices`` with their slice, when it was loaded, and the file they are in."""
+        """Rows of ``slices`` with their slice, its entry, and the file they are in.
+
+        Only the parts in question are named to Spark, which takes two reads of
+        the same folders for equal, also if files were added in between.
+        """
         columns = StructType([*self.schema]).add("slice", "string").add("part", "string").add("files", "string")
-        if not path_exists(self.spark, f"{self.root}/data"):
-            return self.spark.createDataFrame([], columns).join(slices, ["slice", "part"]).withColumn("_metadata", F.lit(None))
-        data = self.spark.read.schema(columns).parquet(f"{self.root}/data")
-        return data.select("*", "_metadata").join(slices, ["slice", "part"])
+        file = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size")]
+        parts = [f"{self.root}/data/part={r.part}" for r in slices.select("part").distinct().orderBy("part").collect()]
+        if parts:
+            data = self.spark.read.schema(columns).option("basePath", f"{self.root}/data").parquet(*parts).select("*", *file)
+        else:
+            data = self.spark.createDataFrame([], columns.add("file", "string").add("size", "long"))
+        return data.join(slices, ["slice", "part"])
 
     def read(self, *names: str) -> DataFrame:
         """The table, or only the named slices."""
@@ -64,7 +71,7 @@ class SliceTable:
         part = f"p{uuid.uuid4().hex}"
         rows.write.partitionBy("files").parquet(f"{self.root}/data/part={part}")
         written = self.spark.read.schema(StructType().add("slice", "string")).parquet(f"{self.root}/data/part={part}")
-        entries(written.distinct()).select("slice", "loaded_at", "merges").coalesce(1).write.parquet(f"{self.root}/log/part={part}")
+        entries(written.select("slice").distinct()).select("slice", "loaded_at", "merges").coalesce(1).write.parquet(f"{self.root}/log/part={part}")
 
     def replace(self, rows: DataFrame, slice_of: Column, slices: DataFrame | None = None, apart: bool = False) -> None:
         """Put ``rows`` in place of the slices they belong to, and of ``slices``, a one-column table, also if no row is left for them.
@@ -79,17 +86,16 @@ class SliceTable:
             covered = written if slices is None else written.union(slices.select(F.col(slices.columns[0]).cast("string"))).distinct()
             return covered.withColumns({"loaded_at": F.lit(loaded_at), "merges": F.lit(0)})
 
-        self._write(spread.repartition("slice") if apart else spread, entries)
+        writers = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        self._write(spread.repartition(writers, "slice") if apart else spread, entries)
 
     def files(self, group_of: Callable[[Column], Column]) -> DataFrame:
-        """For each group of slices: slices and files that hold rows, their bytes, the rows, and whether all slices are merged."""
-        placed = self._stored(self.slices()).withColumn("group", group_of(F.col("slice")))
-        by_slice = placed.groupBy("group", "slice", "merges", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size")).count()
-        by_file = by_slice.groupBy("group", "file", "size").agg(F.sum("count").alias("rows"), F.min("merges").alias("merges"), F.collect_set("slice").alias("slices"))
-        return by_file.groupBy("group").agg(
-            F.size(F.array_distinct(F.flatten(F.collect_list("slices")))).cast("long").alias("slices"),
-            F.count("*").alias("files"), F.sum("size").alias("bytes"), F.sum("rows").alias("rows"), (F.min("merges") > 0).alias("merged"),
-        )
+        """For each group of slices: slices that hold rows, files, their bytes, the rows, and whether all slices are merged."""
+        placed = self._stored(self.slices()).groupBy("slice", "merges", "file", "size").count()
+        grouped = placed.withColumn("group", group_of(F.col("slice")).cast("string"))
+        by_file = grouped.groupBy("group", "file", "size").agg(F.sum("count").alias("rows"), F.min("merges").alias("merges"))
+        files = by_file.groupBy("group").agg(F.count("*").alias("files"), F.sum("size").alias("bytes"), F.sum("rows").alias("rows"), (F.min("merges") > 0).alias("merged"))
+        return grouped.groupBy("group").agg(F.count_distinct("slice").alias("slices")).join(files, "group")
 
     def merge(self, group_of: Callable[[Column], Column], target_bytes: int = TARGET_BYTES) -> None:
         """Join the small files of each group of slices into files of about ``target_bytes``.
@@ -98,14 +104,14 @@ class SliceTable:
         asks for, are left alone. A slice that is loaded again meanwhile keeps
         its newer rows.
         """
+        checkpoint_root(self.spark)
         pieces = F.greatest(F.lit(1), F.ceil(F.col("bytes") / target_bytes)).cast("int")
-        due = self.files(group_of).withColumn("pieces", pieces).where(~F.col("merged") & (F.col("files") > F.col("pieces"))).select("group", "pieces")
-        due = self.spark.createDataFrame(due.toArrow())
-        if due.isEmpty():
+        found = self.slices().withColumn("group", group_of(F.col("slice")).cast("string"))
+        due = self.files(group_of).withColumn("pieces", pieces).where(~F.col("merged") & (F.col("files") > F.col("pieces")))
+        entries = found.join(due.select("group", "pieces"), "group").checkpoint()
+        if entries.isEmpty():
             return
-        entries = self.slices().withColumn("group", group_of(F.col("slice"))).join(due, "group")
-        entries = self.spark.createDataFrame(entries.toArrow())
-        rows = self._stored(entries).select(*self.schema.names, "slice", F.col("group").cast("string").alias("files"), "pieces")
+        rows = self._stored(entries).select(*self.schema.names, "slice", F.col("group").alias("files"), "pieces")
         piece = F.pmod(F.xxhash64(*self.schema.names), F.col("pieces"))
         again = entries.select("slice", "loaded_at", (F.col("merges") + 1).alias("merges"))
         self._write(rows.repartition("files", piece).drop("pieces"), lambda _: again)

@@ -98,11 +98,12 @@ def load_report(conformed: DataFrame, source: str) -> DataFrame:
 
 @dataclass
 class Staged:
-    """What a staging run read and rejected."""
+    """What a staging run read and rejected, and its clean rows, also after another run has replaced them in the table."""
 
     source: str
     rows_read: int
     rows_rejected: int
+    rows: DataFrame
 
     @property
     def rows_loaded(self) -> int:
@@ -144,10 +145,11 @@ def stage_table(
     observed.write.partitionBy(LOAD_STATUS).parquet(folder)
     rows_read, rows_rejected = (int(observation.get.get(k, 0)) for k in ("rows_read", "rows_rejected"))
     rejects = new_location(spark, rejected_table(owner))
+    written = spark.read.schema(conformed.schema).parquet(folder)
     if rows_rejected:
-        rejected_rows(spark.read.schema(conformed.schema).parquet(folder)).write.parquet(rejects)
+        rejected_rows(written).write.parquet(rejects)
     point_table(spark, rejected_table(owner), rejected_rows(conformed).schema, rejects)
     if rows_rejected and not quarantine:
         raise StagingError(f"{rows_rejected} of {rows_read} {source} rows failed conversion; see {rejected_table(owner)}")
     point_table(spark, table, loaded_rows(conformed).schema, f"{folder}/{LOAD_STATUS}=loaded")
-    return Staged(source, rows_read, rows_rejected)
+    return Staged(source, rows_read, rows_rejected, loaded_rows(written))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from encore.session import path_exists
 
@@ -22,3 +23,10 @@ class RawTables:
 
     def has(self, name: str) -> bool:
         return path_exists(self.spark, self.path(name))
+
+    def version(self, name: str) -> str:
+        """A name for the files a source consists of now; it changes when one is added, removed or written again."""
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path(name))
+        each = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+        count, digest = files.agg(F.count("*"), F.sum(each)).first()
+        return f"{count}_{digest}"

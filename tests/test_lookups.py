@@ -85,8 +85,14 @@ def test_upsert_replaces_and_is_idempotent(spark, sf, tmp_path):
     incoming = lk.song_listeners(lk.flat_events(events.filter(F.col("ts") >= cutoff)))
     # every key of the batch carries the batch's row
     assert incoming.exceptAll(merged).count() == 0
-    again = lk.merge_song_listeners(spark, merged, events.filter(F.col("ts") >= cutoff), str(tmp_path))
+    table = lk.kept_song_listeners(spark, str(tmp_path))
+    again = lk.merge_song_listeners(table, events.filter(F.col("ts") >= cutoff))
     assert again.exceptAll(merged).count() == 0 and merged.exceptAll(again).count() == 0
+    # a batch with one song rewrites one bucket
+    before = {r.slice: r.part for r in table.slices().collect()}
+    one = events.filter("song is not null and userId <> ''").limit(1).withColumn("firstName", F.lit("New"))
+    assert lk.merge_song_listeners(table, one).filter("first_name = 'New'").count() == 1
+    assert sum(before[r.slice] != r.part for r in table.slices().collect()) == 1
 
 
 def test_quoted_extract_keeps_line_breaks_and_marker_like_text(spark, tmp_path):
@@ -104,7 +110,24 @@ def test_a_session_comes_back_in_order_and_lookups_read_the_stored_table(spark,
         key = (r.user_id, r.session_id)
         assert last.get(key, -1) < r.item_in_session
         last[key] = r.item_in_session
-    files = table.groupBy("user_id", "session_id").agg(F.count_distinct(F.input_file_name()).alias("files"))
+    placed = table.select("user_id", "session_id", F.col("_metadata.file_path").alias("file"))
+    files = placed.groupBy("user_id", "session_id").agg(F.count_distinct("file").alias("files"))
     assert files.where("files > 1").count() == 0
     playlist = lk.session_playlist_of(spark, sf).collect()
     assert [r.position for r in playlist] == list(range(1, len(playlist) + 1)) and playlist
+
+
+def test_lookups_follow_the_log(spark, sf, tmp_path):
+    log = f"{tmp_path}/log_events.parquet"
+    events = spark.read.parquet(f"{sf}/log_events.parquet").filter("artist is not null and userId <> ''")
+    events.write.parquet(log)
+    first = lk.session_playlist_of(spark, str(tmp_path)).collect()
+    assert first and lk.session_playlist_of(spark, str(tmp_path)).collect() == first
+    assert lk.song_listeners_for(spark, str(tmp_path)).count() > 1
+    # Made-up play by a user the log doesn't know.
+    new = events.limit(1).withColumns({"userId": F.lit("987654"), "sessionId": F.lit(-1).cast("long"), "song": F.lit("New Song")})
+    new.write.mode("append").parquet(log)
+    assert [r.song for r in lk.session_playlist_of(spark, str(tmp_path), 987654, -1).collect()] == ["New Song"]
+    assert [r.user_id for r in lk.song_listeners_for(spark, str(tmp_path), "New Song").collect()] == [987654]
+    events.limit(0).write.mode("overwrite").parquet(log)
+    assert lk.session_playlist_of(spark, str(tmp_path)).count() == lk.song_listeners_for(spark, str(tmp_path)).count() == 0

@@ -5,6 +5,7 @@ from oracle import assert_same_bag, bag, duck
 from pyspark.sql import functions as F
 
 from encore.plans import listening as ls
+from encore.plans.hourly import hourly_tables
 from encore.streaming import events as ev
 from encore.streaming import refresh
 
@@ -58,7 +59,25 @@ def test_replayed_batch_overwrites_itself(spark, sf, tmp_path):
     refresh.refresh_batch(spark, batch, 0, songs, target)
     assert refresh.refreshed_table(spark, target, "songplays").count() == ls.songplays_hourly(batch, songs).count()
     refresh.refresh_batch(spark, batch, 1, songs, target)
-    assert refresh.refreshed_table(spark, target, "users").count() == ls.users_hourly(batch).count()
+    assert refresh.refreshed_table(spark, target, "songplays").count() == 2 * ls.songplays_hourly(batch, songs).count()
+
+
+def test_small_batches_merge_between_restarts(spark, sf, arrivals, tmp_path):
+    target, inbox, songs = str(tmp_path / "t"), str(tmp_path / "inbox"), spark.read.parquet(f"{sf}/songs.parquet")
+
+    def catch_up():
+        refresh.run_incremental_refresh(spark, inbox, songs, target, str(tmp_path / "ckpt"), fmt="parquet", files_per_batch=1)
+        refresh.merge_batches(spark, target)
+
+    for files in arrivals:
+        _deliver(spark, files, inbox)
+        catch_up()
+    catch_up()
+    con = duck(sf)
+    for name, sql in (("songplays", ls.SONGPLAYS_HOURLY_SQL), ("time", ls.TIME_HOURLY_SQL), ("users", ls.USERS_HOURLY_SQL)):
+        assert_same_bag(refresh.refreshed_table(spark, target, name), con, sql)
+        [files] = hourly_tables(spark, target)[name].files(lambda _: F.lit("all")).collect()
+        assert files.files == 1
 
 
 def test_hourly_counts_stream(spark, sf, arrivals, tmp_path):
