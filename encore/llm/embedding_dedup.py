@@ -3,12 +3,13 @@
 Only vectors of one label and length are compared. Equal vectors are taken
 together first. A label's distinct vectors of one length are dealt into shards
 of bounded size; each shard gets a small-world graph, and every shard's vectors
-are looked up in every graph of their label and length. First they are compared
-with the whole shard, until enough of them had links to judge the graph by.
-Only if it finds these does it answer for the others; while it misses some, or
-a query's whole beam is linked, the beam is widened, in the end to the whole
-shard. Links count only if the cosine in double precision reaches the
-threshold, and join components.
+are looked up in every graph of their label and length. Before a graph is used,
+it is tried with probes made near vectors of its shard, half-way and further to
+the threshold, whose links a comparison with the whole shard tells. The graph
+is searched with the narrowest beam that finds them; if none does, its shard is
+always compared in full. A query whose whole beam is linked is given a wider
+one, in the end the whole shard. Links count only if the cosine in double
+precision reaches the threshold, and join components.
 
 Vectors that are null, zero, or hold null or non-finite components, and vectors
 without a label, link with nothing and are components of their own. Rows that
@@ -34,8 +35,8 @@ COSINE = 0.93
 SHARD_ROWS = 16_384
 BATCH = 128
 BEAMS = (64, 256)
-#: Queries with a few links that the graph is judged by for each pair of shards, and the share of a query's links that it must find on average.
-AUDITED = 300
+#: Probes that a graph is judged by, and the share of a probe's links that it must find on average.
+PROBES = 400
 LEAST_RECALL = 0.99
 
 
@@ -45,17 +46,18 @@ def _packed(**arrays: np.ndarray) -> bytes:
     return out.getvalue()
 
 
-def build_shard(rows: pa.Table) -> pa.Table:
-    """One row with a shard's vectors, and one with its graph's links."""
+def build_shard(rows: pa.Table, threshold: float = COSINE) -> pa.Table:
+    """One row with a shard's vectors, its graph's links and the beams that the graph is to be searched with."""
     vectors = as_matrix(rows["embedding"])
     vectors /= np.abs(vectors).max(axis=1, keepdims=True)
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     graph = SmallWorld(unit)
     links = {f"level{i}": x for i, x in enumerate(graph.links)}
+    vectors, graph = _packed(unit=unit, id=rows["id"].to_numpy(), copies=rows["copies"].to_numpy()), _packed(order=graph.order, **links)
     return pa.table({
         "label": rows["label"].slice(0, 1), "length": rows["length"].slice(0, 1), "shard": rows["shard"].slice(0, 1),
-        "vectors": pa.array([_packed(unit=unit, id=rows["id"].to_numpy(), copies=rows["copies"].to_numpy())], pa.binary()),
-        "graph": pa.array([_packed(order=graph.order, **links)], pa.binary()),
+        "vectors": pa.array([vectors], pa.binary()), "graph": pa.array([graph], pa.binary()),
+        "beams": pa.array([Shard(vectors, graph).sound_beams(threshold)], pa.list_(pa.int32())),
     })
 
 
@@ -105,36 +107,31 @@ class Shard:
             founds.append(found)
         return np.concatenate(rows), np.concatenate(founds)
 
-    def recall(self, queries: np.ndarray, ids: np.ndarray, true: np.ndarray, beams: list[int], threshold: float) -> np.ndarray:
-        """Share of each query's ``true`` links, itself left out, that the beams find."""
-        row, found = self.links(queries, beams, threshold)
-        return np.bincount(row[self.id[found] != ids[row]], minlength=len(queries)) / true
-
-    def audited_links(self, queries: np.ndarray, ids: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Links of all queries, by a full comparison until the beams are known to find them.
-
-        Queries with fewer links than the narrowest beam holds are judged apart
-        from those of larger groups, and every query counts alike, so that large
+    def probes(self, threshold: float) -> np.ndarray:
+        """Unit vectors whose cosine with some stored vector lies between the threshold and one."""
+        rng = np.random.default_rng(1)
+        near = self.unit[rng.integers(0, len(self.unit), PROBES)]
+        aside = rng.normal(size=near.shape)
+        aside -= np.einsum("ij,ij->i", aside, near)[:, None] * near
+        aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+        cosine = rng.uniform(threshold, 1, (PROBES, 1))
+        return cosine * near + np.sqrt(1 - cosine**2) * aside
+
+    def sound_beams(self, threshold: float) -> list[int]:
+        """The narrowest beams that find the links of probes; none if the graph misses some with each.
+
+        Probes with fewer links than the narrowest beam holds are judged apart
+        from those in larger groups, and every probe counts alike, so that large
         groups cannot make up for lost single links.
         """
-        order = np.random.default_rng(1).permutation(len(queries))
-        beams, few, shares = [], [], [[] for _ in BEAMS]
-        auditing = True
-        for start in range(0, len(order), BATCH):
-            batch = order[start : start + BATCH]
-            row, found = self.links(queries[batch], beams, threshold)
-            yield batch[row], found
-            if not auditing:
-                continue
-            true = np.bincount(row[self.id[found] != ids[batch[row]]], minlength=len(batch))
-            judged = np.flatnonzero((true > 0) & (true < BEAMS[-1]))
-            few.extend(true[judged] < BEAMS[0])
-            for k, share in enumerate(shares):
-                share.extend(self.recall(queries[batch[judged]], ids[batch[judged]], true[judged], list(BEAMS[k:]), threshold) if len(judged) else [])
-            if sum(few) >= AUDITED:
-                auditing, small = False, np.array(few)
-                sound = [all(np.mean(np.array(share)[part]) >= LEAST_RECALL for part in (small, ~small) if part.any()) for share in shares]
-                beams = list(BEAMS[sound.index(True) :]) if any(sound) else []
+        probes = self.probes(threshold)
+        true = np.bincount(self.all_links(probes, threshold)[0], minlength=PROBES)
+        for k in range(len(BEAMS)):
+            found = np.bincount(self.links(probes, list(BEAMS[k:]), threshold)[0], minlength=PROBES)
+            groups = [(true > 0) & (true < BEAMS[0]), true >= BEAMS[0]]
+            if all(np.mean(found[g] / true[g]) >= LEAST_RECALL for g in groups if g.any()):
+                return list(BEAMS[k:])
+        return []
 
 
 def link_shards(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
@@ -146,8 +143,9 @@ def link_shards(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator
             nodes, place = np.unique(np.concatenate([shard.id, ids]), return_inverse=True)
             target, source = place[: len(shard.id)], place[len(shard.id) :]
             label, count = np.arange(len(nodes)), np.zeros(len(nodes), dtype=np.int64)
-            for asked, found in shard.audited_links(unit, ids, threshold):
-                a, b = source[asked], target[found]
+            for start in range(0, len(ids), BATCH):
+                asked, found = shard.links(unit[start : start + BATCH], row["beams"], threshold)
+                a, b = source[start + asked], target[found]
                 other = a != b
                 count += np.bincount(a[other], shard.copies[found[other]], len(nodes)).astype(np.int64)
                 label = local_components(len(nodes), label[a], label[b])[label]
@@ -164,8 +162,8 @@ def embedding_groups(embeddings: DataFrame, threshold: float = COSINE) -> DataFr
     distinct = stored(able.groupBy("label", "length", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
     shards = distinct.groupBy("label", "length").agg(F.ceil(F.count("*") / SHARD_ROWS).alias("shards"))
     dealt = distinct.join(shards, ["label", "length"]).withColumn("shard", F.pmod(F.xxhash64("id"), F.col("shards")).cast("int")).drop("shards")
-    schema = f"label {dict(rows.dtypes)['label']}, length int, shard int, vectors binary, graph binary"
-    graphs = stored(dealt.groupBy("label", "length", "shard").applyInArrow(build_shard, schema))
+    schema = f"label {dict(rows.dtypes)['label']}, length int, shard int, vectors binary, graph binary, beams array<int>"
+    graphs = stored(dealt.groupBy("label", "length", "shard").applyInArrow(lambda rows: build_shard(rows, threshold), schema))
     asking = graphs.select("label", "length", F.col("shard").alias("asking"), F.col("vectors").alias("queries"))
     pairs = graphs.select("label", "length", "shard").join(asking.select("label", "length", "asking"), ["label", "length"])
     work = pairs.join(asking, ["label", "length", "asking"]).join(graphs, ["label", "length", "shard"])

@@ -1,23 +1,28 @@
 """Approximate nearest neighbours from balanced posting lists.
 
-Centroids come from a bounded sample, clustered so that no list grows much
-larger than others. Every vector is put on the list of its nearest centroid, a
-vector near a boundary also on those of the centroids almost as near. A query
-looks its centroids up in a small-world graph held in memory and reads only the
-lists whose distance is within a ratio of the nearest one's. That ratio is set
-from the sample: it is the one at which held-out queries meet the wanted share
-of their true neighbours. Distances are computed in double precision from the
-original vectors.
-
-Vectors that are null, zero, or hold null or non-finite components take no part,
-neither as queries nor as candidates. A query's own id is never its neighbour.
-Equal distances are ordered by id. With fewer candidates than asked for, all
-are returned; without any, nothing is.
+Centroids come from a sample, clustered so that no list grows much larger than
+others. Every vector is put on the list of its nearest centroid, a vector near
+a boundary also on those of the centroids almost as near. A query looks its
+centroids up in a small-world graph held in memory and reads only the lists
+whose distance is within a ratio of the nearest one's, and further ones while
+those hold too few vectors. The ratio is set with vectors kept out of the
+clustering: it is the one at which they meet the wanted share of their true
+neighbours. Distances are computed in double precision from the original
+vectors.
+
+Only vectors of one length are compared. The most common length and those with
+many vectors have lists of their own; the vectors of any other are all compared
+with one another. Vectors that are null, zero, or hold null or non-finite
+components take no part, neither as queries nor as candidates. A query's own id
+is never its neighbour, and a repeated row is one candidate. Equal distances
+are ordered by id. With fewer candidates than asked for, all are returned;
+without any, nothing is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,19 +31,19 @@ from pyspark.sql import functions as F
 
 from encore.llm.common import read_table, stored
 from encore.llm.small_world import SmallWorld
-from encore.llm.vectors import as_matrix, comparable
+from encore.llm.vectors import as_matrix, with_direction
 
 NEIGHBOURS = 10
-#: Vectors that centroids and the pruning ratio are fitted on, at most.
-SAMPLE_ROWS = 10_000
-#: Vectors wanted on a list, and centroids kept in memory, at most.
+#: Vectors wanted on a list, and lists at most; beyond a million vectors lists grow instead.
 LIST_ROWS = 256
-MOST_LISTS = 65_536
+MOST_LISTS = 4096
+#: Vectors per list that centroids and the pruning ratio are fitted on, half of them each, and at least.
+SAMPLED, LEAST_SAMPLE = 60, 10_000
 #: A vector goes on further lists up to this multiple of the distance to its nearest centroid.
 BOUNDARY, COPIES = 1.03, 4
 #: Share of true neighbours whose lists must be read, measured on this many queries.
-RECALL, TRIED = 0.98, 400
-#: Rows of a list that one task compares; longer lists are split.
+RECALL, TRIED = 0.98, 1000
+#: Rows of a list that one task compares; longer lists are split. Lengths with fewer rows need no lists.
 PART_ROWS = 20_000
 
 
@@ -66,45 +71,65 @@ def balanced_centroids(sample: np.ndarray, lists: int, rounds: int = 8, seed: in
 class Router:
     """Finds the lists a vector belongs on and those a query must read."""
 
-    def __init__(self, sample: np.ndarray, lists: int, neighbours: int = NEIGHBOURS):
-        self.centroids = balanced_centroids(sample, lists)
+    def __init__(self, sample: np.ndarray, lists: int, neighbours: float = NEIGHBOURS):
+        held_out = sample[1::2] if len(sample) > 1 else sample
+        self.centroids = balanced_centroids(sample[::2], lists).astype(np.float32)
         self.graph = SmallWorld(self.centroids)
-        self.ratio = self._fitted_ratio(sample, neighbours)
+        self.size = np.full(len(self.centroids), np.iinfo(np.int32).max)
+        self.ratio = self._fitted_ratio(held_out, max(1, round(neighbours)))
 
-    def near(self, vectors: np.ndarray, ratio: float, most: int) -> tuple[np.ndarray, np.ndarray]:
-        """(vector, list) pairs within ``ratio`` times each vector's smallest centroid distance, widening the beam until it covers them."""
+    def near(self, vectors: np.ndarray, ratio: float, most: int, least: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """(vector, list) pairs within ``ratio`` times the distance of the nearest centroids that hold ``least`` vectors.
+
+        These are one centroid as a rule. The beam is widened until it covers all pairs.
+        """
         if len(vectors) > 1024:
-            parts = [(k + row, place) for k in range(0, len(vectors), 1024) for row, place in [self.near(vectors[k : k + 1024], ratio, most)]]
+            parts = [(k + row, place) for k in range(0, len(vectors), 1024) for row, place in [self.near(vectors[k : k + 1024], ratio, most, least)]]
             return tuple(np.concatenate(x) for x in zip(*parts))
-        beam = min(most, len(self.centroids), 32)
+        most = min(most, len(self.centroids))
+        beam = min(most, 32)
         while True:
             found, distance = self.graph.search(vectors, beam)
-            within = (found >= 0) & (distance <= ratio**2 * distance[:, :1] + 1e-12)
-            if beam >= min(most, len(self.centroids)) or not within[:, -1].any():
+            held = np.where(found >= 0, self.size[found], 0)
+            enough = np.maximum(1, (np.cumsum(held, axis=1) - held < least).sum(axis=1)) - 1
+            within = (found >= 0) & (distance <= ratio**2 * np.take_along_axis(distance, enough[:, None], axis=1) + 1e-12)
+            if beam >= most or not (within[:, -1] | (found[:, -1] < 0)).any():
                 row, column = np.nonzero(within)
                 return row, found[row, column]
-            beam = min(most, len(self.centroids), 4 * beam)
+            beam = min(most, 4 * beam)
 
-    def _fitted_ratio(self, sample: np.ndarray, neighbours: int) -> float:
-        """Smallest ratio at which the lists read hold ``RECALL`` of the tried queries' true neighbours in the sample."""
-        tried = np.arange(0, len(sample), max(1, len(sample) // TRIED))
-        row, place = self.near(sample, BOUNDARY, COPIES)
-        count = min(neighbours, len(sample) - 1)
+    def _fitted_ratio(self, held_out: np.ndarray, neighbours: int) -> float:
+        """Smallest ratio at which the lists read hold ``RECALL`` of the tried vectors' true neighbours among those held out."""
+        tried = np.arange(0, len(held_out), max(1, len(held_out) // TRIED))
+        row, place = self.near(held_out, BOUNDARY, COPIES)
+        count = min(neighbours, len(held_out) - 1)
         if count < 1:
             return 1.0
         true = []
         for part in np.array_split(tried, max(1, len(tried) // 50)):
-            distance = squared_distances(sample[part], sample)
+            distance = squared_distances(held_out[part], held_out)
             distance[np.arange(len(part)), part] = np.inf
             true.append(np.argpartition(distance, count - 1, axis=1)[:, :count])
         true = np.concatenate(true)
-        to_lists = np.sqrt(squared_distances(sample[tried], self.centroids))
+        to_lists = np.sqrt(squared_distances(held_out[tried], self.centroids))
         to_lists /= np.maximum(to_lists.min(axis=1, keepdims=True), 1e-12)
         first, last = np.searchsorted(row, true.ravel()), np.searchsorted(row, true.ravel(), "right")
         needed = [to_lists[i // count, place[a:b]].min() for i, (a, b) in enumerate(zip(first, last))]
         return float(np.quantile(needed, RECALL)) + 1e-6
 
 
+def fitted_router(rows: DataFrame, total: int, neighbours: int) -> Router:
+    """A router for ``rows``, of which there are ``total``, fitted on a sample that grows with its lists."""
+    lists = min(MOST_LISTS, -(-total // LIST_ROWS))
+    share = min(1.0, max(LEAST_SAMPLE, SAMPLED * lists) / total)
+    chosen = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 40)) <= int(share * (1 << 40))
+    sample = as_matrix(rows.where(chosen).orderBy(F.xxhash64("vec_id", F.lit(1))).select("embedding").toArrow()["embedding"], np.float32)
+    if not len(sample):
+        sample = as_matrix(rows.orderBy("vec_id").limit(1).select("embedding").toArrow()["embedding"], np.float32)
+    # In a sample, the nearest few stand for more neighbours among all.
+    return Router(sample, lists, neighbours * len(sample) / 2 / total)
+
+
 def nearest(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query positions, vector positions and exact distances of each query's ``count`` nearest vectors of another id."""
     rough = squared_distances(queries, vectors)
@@ -122,27 +147,37 @@ def nearest(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids
 def search(embeddings: DataFrame, is_query: Column, neighbours: int = NEIGHBOURS) -> DataFrame:
     """query_id, rank, vec_id and score (Euclidean distance) of each query's nearest rows of (vec_id, embedding)."""
     spark = embeddings.sparkSession
-    rows = stored(comparable(embeddings.select("vec_id", "embedding", is_query.alias("asks"))))
-    total = rows.count()
-    output = "query_id long, rank int, vec_id long, score double"
-    if total < 2:
-        return spark.createDataFrame([], output)
-    chosen = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) <= int(min(1.0, SAMPLE_ROWS / total) * (1 << 20))
-    sample = as_matrix(rows.where(chosen).orderBy("vec_id").select("embedding").toArrow()["embedding"])
-    if not len(sample):
-        sample = as_matrix(rows.orderBy("vec_id").limit(1).select("embedding").toArrow()["embedding"])
-    router = Router(sample, min(MOST_LISTS, -(-total // LIST_ROWS)), neighbours)
-
-    def route(batches: Iterator[pa.RecordBatch], ratio: float, most: int) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row, place = router.near(as_matrix(batch.column("embedding")), ratio, most)
-            routed = batch.take(pa.array(row))
-            yield pa.RecordBatch.from_arrays([pa.array(place, pa.int32()), routed.column("vec_id"), routed.column("embedding")], ["list", "vec_id", "embedding"])
-
-    schema = f"list int, vec_id long, embedding {dict(rows.dtypes)['embedding']}"
-    plain = rows.select("vec_id", "embedding")
-    listed = stored(plain.mapInArrow(lambda x: route(x, BOUNDARY, COPIES), schema))
-    asking = rows.where("asks").select("vec_id", "embedding").mapInArrow(lambda x: route(x, router.ratio, MOST_LISTS), schema)
+    rows = stored(with_direction(embeddings.select("vec_id", "embedding", is_query.alias("asks"))).withColumn("length", F.size("embedding")))
+    lengths = rows.groupBy("length").count().orderBy(F.desc("count"), "length")
+    usual = lengths.limit(1).union(lengths.where(F.col("count") > PART_ROWS)).distinct().collect()
+    if not usual:
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    schema = f"list long, vec_id long, embedding {dict(rows.dtypes)['embedding']}"
+
+    def routed(given: DataFrame, length: int, lists: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                row, place = lists(as_matrix(batch.column("embedding")))
+                taken = batch.take(pa.array(row))
+                yield pa.RecordBatch.from_arrays([pa.array(place + (length << 32)), taken.column("vec_id"), taken.column("embedding")], ["list", "vec_id", "embedding"])
+
+        return given.select("vec_id", "embedding").mapInArrow(route, schema)
+
+    other = rows.where(~F.col("length").isin([r.length for r in usual])).withColumn("list", F.shiftleft(F.col("length").cast("long"), 32))
+    listed, asking = [], []
+    for length, total in usual:
+        own = rows.where(F.col("length") == length)
+        router = fitted_router(own, total, neighbours)
+        placed = stored(routed(own, length, lambda x, router=router: router.near(x, BOUNDARY, COPIES)))
+        router.size = np.zeros(len(router.centroids), dtype=np.int64)
+        for place, count in placed.groupBy("list").count().collect():
+            router.size[place - (length << 32)] = count
+        # A vector is on up to COPIES lists, so these hold enough different ones beside the query itself.
+        reading = routed(own.where("asks"), length, lambda x, router=router: router.near(x, router.ratio, MOST_LISTS, (neighbours + 1) * COPIES))
+        listed.append(placed)
+        asking.append(reading)
+    listed = reduce(DataFrame.union, [*listed, other.select("list", "vec_id", "embedding")])
+    asking = reduce(DataFrame.union, [*asking, other.where("asks").select("list", "vec_id", "embedding")])
     parts = listed.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
     dealt = listed.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int"))
     spread = asking.join(parts.toDF("list", "last"), "list").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("last") - 1)))

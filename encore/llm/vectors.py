@@ -14,13 +14,6 @@ def with_direction(embeddings: DataFrame) -> DataFrame:
     return embeddings.where(F.coalesce(finite, F.lit(False)) & F.exists("embedding", lambda x: x != 0))
 
 
-def comparable(embeddings: DataFrame) -> DataFrame:
-    """Rows whose ``embedding`` has a direction and the most common length; others have nothing to be compared with."""
-    sound = with_direction(embeddings)
-    usual = sound.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    return sound.where(F.size("embedding") == (usual["length"] if usual else 0))
-
-
 def as_matrix(column: pa.Array | pa.ChunkedArray, kind=np.float64) -> np.ndarray:
     """Equally long vectors as the rows of a matrix."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column

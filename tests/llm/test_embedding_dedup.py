@@ -2,7 +2,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from encore.llm.embedding_dedup import COSINE, build_shard, embedding_groups, link_shards
+from encore.llm.embedding_dedup import COSINE, PROBES, Shard, build_shard, embedding_groups, link_shards
 from encore.llm.small_world import SmallWorld
 
 SCHEMA = "vec_id long, embedding array<float>, label int, component_id string"
@@ -97,6 +97,16 @@ def test_rare_links_between_shards_are_found(blind_graph):
     assert links_between(shard, asking) == {1000 + i: 1 for i in range(1, 6)}
 
 
+def test_the_graph_answers_where_links_are_rare(monkeypatch):
+    rng, compared = np.random.default_rng(6), []
+    all_links = Shard.all_links
+    monkeypatch.setattr(Shard, "all_links", lambda self, queries, threshold: compared.append(len(queries)) or all_links(self, queries, threshold))
+    vectors = rng.normal(size=(6000, 32))
+    vectors[1::100] = vectors[::100] * 2 + 0.01
+    assert links_between(vectors, vectors) == {i + k: 1 for i in range(0, 6000, 100) for k in (0, 1)}
+    assert sum(compared) <= 2 * PROBES  # only the probes, once for each time the shard is built
+
+
 def test_no_rows_and_nothing_comparable(spark):
     assert got_groups(spark, []) == []
     assert got_groups(spark, [(1, None, 1, "x"), (2, [1.0], None, "x")]) == [(1, 0, 1), (2, 0, 2)]

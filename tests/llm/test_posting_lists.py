@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from encore.llm.posting_lists import NEIGHBOURS, balanced_centroids, nearest_embeddings, search, squared_distances
+from encore.llm.posting_lists import NEIGHBOURS, Router, balanced_centroids, nearest_embeddings, search, squared_distances
 
 SCHEMA = "vec_id long, embedding array<float>, score string"
 
@@ -61,3 +61,37 @@ def test_clusters_are_balanced():
     vectors = np.concatenate([rng.normal(size=(3000, 8)) * 0.3, rng.normal(size=(1000, 8)) * 3])
     count = np.bincount(squared_distances(vectors, balanced_centroids(vectors, 40)).argmin(axis=1), minlength=40)
     assert count.max() < 12 * count.mean()
+
+
+def test_a_small_far_group_gets_all_its_neighbours(spark):
+    rng = np.random.default_rng(7)
+    vectors = np.concatenate([rng.normal(size=(3000, 8)), rng.normal(size=(5, 8)) + 500])
+    rows = [(i, [float(x) for x in v], "x") for i, v in enumerate(vectors)]
+    got = by_query(search(spark.createDataFrame(rows, SCHEMA.replace("float", "double")), F.col("vec_id") >= 3000).collect())
+    true = exact(np.arange(3005), vectors, lambda i: i >= 3000)
+    assert all(len(near) == NEIGHBOURS for near in got.values()) and recall(got, true) >= 0.9
+    assert all({j for _, j in got[q][:4]} == set(range(3000, 3005)) - {q} for q in true)
+
+
+def test_vectors_are_compared_with_their_own_length(spark, monkeypatch):
+    monkeypatch.setattr("encore.llm.posting_lists.PART_ROWS", 100)
+    rng = np.random.default_rng(8)
+    sizes = {8: 300, 4: 150, 3: 20, 2: 1}
+    rows, true = [], {}
+    for length, count in sizes.items():
+        ids, vectors = np.arange(count) + 1000 * length, rng.normal(size=(count, length))
+        rows += [(int(i), [float(x) for x in v], "x") for i, v in zip(ids, vectors)]
+        true |= exact(ids, vectors, lambda i: i % 10 == 0)
+    got = by_query(search(spark.createDataFrame(rows, SCHEMA.replace("float", "double")), F.col("vec_id") % 10 == 0).collect())
+    assert got.keys() == {q for q, near in true.items() if near}
+    assert recall(got, {q: near for q, near in true.items() if near}) >= 0.9 and {len(x) for x in got.values()} == {NEIGHBOURS}
+
+
+def test_clustered_queries_read_few_of_many_lists():
+    rng = np.random.default_rng(9)
+    centres = rng.normal(size=(2000, 32))
+    sample = (centres[rng.integers(0, 2000, 60_000)] + rng.normal(size=(60_000, 32)) * 0.2).astype(np.float32)
+    router = Router(sample, 1000, 1)
+    queries = (centres[rng.integers(0, 2000, 500)] + rng.normal(size=(500, 32)) * 0.2).astype(np.float32)
+    row, _ = router.near(queries, router.ratio, 1000)
+    assert len(row) / 500 < 100
