@@ -6,16 +6,15 @@ tables. Its result is written as Parquet and read again as the next stage's
 ``docs``. All stages but the last return the columns of ``docs``.
 
 Null and empty texts pass the first stages as clean texts. Empty tables give
-empty results.
+empty results. ``docs`` may have further columns of any name.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from encore.llm import mixing, personal_data, pieces, simhash, toxicity
-from encore.llm.common import read_table, sent_to_texts, stored
+from encore.llm.common import read_table, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,24 +23,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id; documents without an id all stay.
-
-    Unlike texts under one id are documents of their own.
-    """
-    hashed = stored(simhash.fingerprints(docs).where("doc_id is not null"))
-    firsts = simhash.first_of_groups(hashed)
-    judged = stored(hashed.join(firsts, "bits").select("doc_id", "bits", (F.struct("doc_id", "bits") == F.col("first")).alias("kept")))
-    repeated = stored(judged.groupBy("doc_id").count().where("count > 1").select("doc_id"))
-    copies = judged.where("not kept").select("doc_id")
-    if repeated.isEmpty():
-        return docs.join(sent_to_texts(copies), "doc_id", "left_anti").select(docs.columns)
-    single = docs.join(sent_to_texts(copies.unionByName(repeated).distinct()), "doc_id", "left_anti")
-    # Rows that share an id are told apart by their texts.
-    key = F.xxhash64("doc_id", "text")
-    several = stored(docs.join(sent_to_texts(repeated), "doc_id", "left_semi").select(docs.columns))
-    bits = simhash.fingerprints(several.select(key.alias("doc_id"), "text")).select(F.col("doc_id").alias("_key"), "bits").distinct()
-    kept = several.withColumn("_key", key).join(bits, "_key").join(judged.where("kept").distinct(), ["doc_id", "bits"], "left_semi")
-    return single.select(docs.columns).unionByName(kept.dropDuplicates(["doc_id", "bits"]).select(docs.columns))
+    """One document of each near-duplicate group."""
+    return simhash.keep_one_of_each(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

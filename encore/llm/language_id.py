@@ -148,7 +148,7 @@ def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Predicted language of every document, learned from three of four folds; the fourth is marked as held out."""
-    documents = read_table(spark, root, "documents")
+    documents = read_table(spark, root, "documents").select("doc_id", "text", "lang")
     held_out = fold_of(F.col("doc_id"), 4) == 2
     usable = documents.where(~held_out & F.col("lang").isNotNull() & F.col("text").isNotNull())
     seen = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.common import read_table, stored
+from encore.llm.common import read_table, sent_to_texts, stored
 from encore.llm.components import connected_components, local_components
 from encore.llm.words import chunks
 
@@ -181,6 +181,27 @@ def first_of_groups(hashed: DataFrame, distance: int = DISTANCE) -> DataFrame:
     return grouped.join(firsts, "group").select("bits", "first")
 
 
+def keep_one_of_each(documents: DataFrame) -> DataFrame:
+    """One document of each near-duplicate group, the one with the smallest id; documents without an id all stay.
+
+    Unlike texts under one id are documents of their own. All columns are kept as they are.
+    """
+    hashed = stored(fingerprints(documents).where("doc_id is not null"))
+    judged = stored(hashed.join(first_of_groups(hashed), "bits").select("doc_id", "bits", (F.struct("doc_id", "bits") == F.col("first")).alias("kept")))
+    repeated = stored(judged.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    copies = judged.where("not kept").select("doc_id")
+    if repeated.isEmpty():
+        return documents.join(sent_to_texts(copies), "doc_id", "left_anti").select(documents.columns)
+    single = documents.join(sent_to_texts(copies.unionByName(repeated).distinct()), "doc_id", "left_anti")
+    # Rows that share an id are told apart by their texts.
+    shared = documents.join(sent_to_texts(repeated), "doc_id", "left_semi")
+    several = stored(shared.select(F.struct(*documents.columns).alias("row"), F.xxhash64("doc_id", "text").alias("key")))
+    bits = fingerprints(several.select(F.col("key").alias("doc_id"), "row.text")).toDF("key", "bits").distinct()
+    first = several.join(bits, "key").select("row", "row.doc_id", "bits").join(judged.where("kept").distinct(), ["doc_id", "bits"], "left_semi")
+    unpacked = [F.col("row")[c].alias(c) for c in documents.columns]
+    return single.select(documents.columns).unionByName(first.dropDuplicates(["doc_id", "bits"]).select(unpacked))
+
+
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
     return near_duplicates(read_table(spark, root, "documents"))

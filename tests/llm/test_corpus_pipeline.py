@@ -41,3 +41,12 @@ def test_unlike_texts_under_one_id_are_kept_apart(spark, sf):
     rows = [(5, a), (5, b), (3, b), (6, a), (6, c), (6, c), (7, c)]
     docs = spark.createDataFrame([(i, text, "en", "a", len(text)) for i, text in rows], "doc_id long, text string, lang string, source string, n_chars long")
     assert sorted((r.doc_id, r.text) for r in drop_near_copies(spark, docs, sf).collect()) == [(3, b), (5, a), (6, c)]
+
+
+def test_columns_of_any_name_come_through_near_copies(spark, sf):
+    a, b = (" ".join(f"{name}{i}" for i in range(300)) for name in ("one", "two"))
+    rows = [(5, a), (5, b), (3, b), (6, a)]
+    docs = spark.createDataFrame([(i, text, i, text[:3], i, "r") for i, text in rows], "doc_id long, text string, bits long, key string, _key long, row string")
+    kept = drop_near_copies(spark, docs, sf)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [(3, b, 3, "two", 3, "r"), (5, a, 5, "one", 5, "r")]

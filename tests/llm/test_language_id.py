@@ -53,3 +53,10 @@ def test_rare_languages_are_learned_from_large_tables(spark, tmp_path, monkeypat
     spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
     got = document_languages(spark, str(tmp_path)).groupBy("lang_pred").count().collect()
     assert {r["lang_pred"]: r["count"] for r in got} == {"en": 3996, "de": 4}
+
+
+def test_further_columns_do_not_matter(spark, sf, tmp_path):
+    documents = spark.read.parquet(f"{sf}/documents.parquet")
+    documents.withColumns({"share": F.lit(1), "count": F.lit("x"), "score": F.lit(None)}).drop("n_chars").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r.lang_pred for r in document_languages(spark, str(tmp_path)).collect()}
+    assert got == {r.doc_id: r.lang_pred for r in document_languages(spark, sf).collect()}
