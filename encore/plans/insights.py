@@ -235,6 +235,14 @@ def movie_preview(spark: SparkSession, root: str) -> DataFrame:
     return preview(mv.movie(spark, root))
 
 
+def theme_per_year_report(spark: SparkSession, root: str, themes: Sequence[str] = DEFAULT_THEME_TAGS) -> DataFrame:
+    return theme_per_year(mv.tag(spark, root), mv.movie(spark, root), themes)
+
+
+def theme_ratings_report(spark: SparkSession, root: str, themes: Sequence[str] = DEFAULT_THEME_TAGS, min_relevance: float = 0.5) -> DataFrame:
+    return theme_ratings(mv.relevant_tags(spark, root, min_relevance), mv.movie(spark, root), mv.rating(spark, root), themes, min_relevance)
+
+
 def top_rated_per_genre_report(spark: SparkSession, root: str) -> DataFrame:
     return top_rated_per_genre(mv.genre(spark, root), mv.rating(spark, root))
 

@@ -9,11 +9,13 @@ no step recomputes another's plan.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.operators.quality import DataQualityError, enforce, row_count_checks, unique_check, value_check
+from encore.functions.keys import id_to_number
+from encore.operators.quality import DataQualityError, enforce, reference_report, row_count_checks, unique_check, value_check
 from encore.plans import awards as aw
 from encore.plans import movies as mv
 from encore.schemas import FILM_SOURCES, GENOME_SCORES_RAW, GENOME_TAGS_RAW, OPTIONAL_FILM_SOURCES, Conversion
@@ -198,3 +200,30 @@ def person_completeness_check(spark: SparkSession, root: str, fail: bool = True,
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     report = person_completeness(materialize(mv.build_person(names), f"{database}.person"), names)
     return enforce(report) if fail else report
+
+
+#: Which column of a film source points at which key of another.
+REFERENCES = (
+    ("title_principals", "tconst", "title_basics", "tconst"),
+    ("title_ratings", "tconst", "title_basics", "tconst"),
+    ("title_crew", "tconst", "title_basics", "tconst"),
+    ("tmdb", "imdb_id", "title_basics", "tconst"),
+    ("links", "imdbId", "title_basics", "tconst"),
+    ("title_principals", "nconst", "name_basics", "nconst"),
+    ("links", "tmdbId", "tmdb", "id"),
+    ("ml_movies", "movieId", "links", "movieId"),
+    ("ml_ratings", "movieId", "links", "movieId"),
+    ("genome_scores", "movieId", "links", "movieId"),
+    ("genome_scores", "tagId", "genome_tags", "tagId"),
+)
+
+
+def source_reference_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the film sources that point at nothing, per reference; to be read before the mart is built."""
+    z, reports = RawTables(spark, root), []
+    for source, column, target, key in REFERENCES:
+        # The rating site's links hold the number of a title key.
+        held = id_to_number(key) if (source, column) == ("links", "imdbId") else key
+        names = [F.lit(f"{source}.{column}").alias("source"), F.lit(f"{target}.{key}").alias("target")]
+        reports.append(reference_report(z.read(source), column, z.read(target), held).select(*names, "*"))
+    return reduce(DataFrame.unionByName, reports)

@@ -1,6 +1,6 @@
-"""Learned scores: rating prediction and churn risk.
+"""Learned scores: rating prediction and churn risk; and labels to learn from.
 
-Both are trained and applied as Spark jobs. The rating model is a
+Both scores are trained and applied as Spark jobs. The rating model is a
 regularised bias model (global mean plus shrunken film and user offsets),
 fitted with three partially aggregated group-bys; the churn model is a
 Spark ML logistic regression over per-user activity features.
@@ -179,6 +179,30 @@ def films_liked_together_report(spark: SparkSession, root: str, min_rating: floa
     return films_liked_together(RawTables(spark, root).read("ml_ratings"), min_rating)
 
 
+GRADES = (1, 2, 3, 4, 5)
+
+
+def quality_grades(ratings: DataFrame, links: DataFrame, records: DataFrame) -> DataFrame:
+    """A text per linked film with the middle grade that its raters gave it, as labels for an ordinal classifier.
+
+    Ratings are rounded up to whole grades; each rater's latest one on the
+    scale counts. With an even number of raters the lower middle grade is taken.
+    """
+    texts = records.filter(F.col("overview").isNotNull()).groupBy(F.col("id").alias("tmdbId")).agg(F.max("overview").alias("text"))
+    grade = F.ceil("rating").cast("int")
+    used = ratings.select("userId", "movieId", F.struct("timestamp", grade.alias("grade")).alias("last")).filter(F.col("last.grade").isin(*GRADES))
+    latest = used.groupBy("movieId", "userId").agg(F.max("last").alias("last"))
+    raters = F.count("*")
+    middle = F.coalesce(*[F.when(2 * F.count_if(F.col("last.grade") <= g) >= raters, g) for g in GRADES])
+    graded = latest.groupBy("movieId").agg(middle.cast("int").alias("grade"), raters.alias("raters"))
+    return graded.join(links.select("movieId", "tmdbId"), "movieId").join(texts, "tmdbId").select(F.col("movieId").alias("doc_id"), "text", "grade", "raters")
+
+
+def quality_grades_table(spark: SparkSession, root: str) -> DataFrame:
+    z = RawTables(spark, root)
+    return quality_grades(z.read("ml_ratings"), z.read("links"), z.read("tmdb"))
+
+
 def _stored_features(events: DataFrame) -> DataFrame:
     """Features of every user, computed once: scaling, fitting and scoring read the stored rows."""
     checkpoint_root(events.sparkSession)

@@ -460,6 +460,11 @@ def _tag(z: RawTables, min_relevance: float | None) -> DataFrame:
     return build_tag(z.read("genome_scores"), z.read("genome_tags"), z.read("links"), _film_rows(z), min_relevance)
 
 
+def tag(spark: SparkSession, root: str) -> DataFrame:
+    """Every relevance score of every descriptive tag of each mart film."""
+    return _tag(RawTables(spark, root), None)
+
+
 def relevant_tags(spark: SparkSession, root: str, min_relevance: float = 0.5) -> DataFrame:
     """Descriptive tags of each mart film that are relevant enough to it."""
     return _tag(RawTables(spark, root), min_relevance)

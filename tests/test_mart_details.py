@@ -4,6 +4,7 @@ import datetime as dt
 
 import duckdb
 import pytest
+from oracle import assert_same_bag, duck
 from pyspark.sql import functions as F
 
 from encore.operators.relational import number_rows, truncated_mean
@@ -99,3 +100,28 @@ def test_graph_searches_follow_a_long_chain_to_its_end(spark):
     assert far == {f"n{i:03d}": i for i in range(41)}
     assert {(r.component, r["size"]) for r in graphs.connected_components(spark, edges).collect()} == {("n000", 41)}
     assert graphs.degrees_of_separation(spark, edges, "nobody").count() == 0
+
+
+def test_references_that_point_at_nothing(spark, odd):
+    report = mart.source_reference_report(spark, odd)
+    parts = []
+    for source, column, target, key in mart.REFERENCES:
+        held = f"CAST(TRY_CAST(substr({key}, 3) AS BIGINT) AS VARCHAR)" if column == "imdbId" else f"CAST({key} AS VARCHAR)"
+        parts.append(f"""
+            SELECT '{source}.{column}' AS source, '{target}.{key}' AS target, count(*) AS checked, count(*) FILTER (lost) AS orphan_rows,
+                   count(DISTINCT value) FILTER (lost) AS orphan_keys, count(*) FILTER (lost) = 0 AS passed
+            FROM (SELECT value, value NOT IN (SELECT {held} FROM {target} WHERE {held} IS NOT NULL) AS lost
+                  FROM (SELECT CAST({column} AS VARCHAR) AS value FROM {source}) WHERE value <> '')""")
+    assert_same_bag(report, duck(odd), " UNION ALL ".join(parts))
+
+
+def test_quality_grades_take_the_lower_middle_of_the_latest(spark, odd):
+    # Made-up ratings of films 1 to 3; film 4 has no text, film 5 no rating on the scale.
+    rows = [(1, 1, 2.0, 5), (2, 1, 4.0, 5), (1, 2, 0.5, 1), (1, 2, 4.5, 9), (1, 2, 3.0, 9), (1, 3, 2.5, 1), (2, 3, 3.0, 1), (3, 3, 1.0, 1), (1, 4, 5.0, 1), (1, 5, 0.0, 1)]
+    ratings = spark.createDataFrame(rows, "userId long, movieId long, rating double, timestamp long")
+    links = spark.createDataFrame([(m, 10 * m) for m in range(1, 7)], "movieId long, tmdbId long")
+    records = spark.createDataFrame([(10, "b"), (10, "a"), (20, "c"), (30, ""), (40, None), (50, "e"), (60, "f")], "id long, overview string")
+    twice = ratings.unionByName(ratings)
+    for given in (ratings, twice):
+        assert sorted(map(tuple, models.quality_grades(given, links, records).collect())) == [(1, "b", 2, 2), (2, "c", 5, 1), (3, "", 3, 3)]
+    assert models.quality_grades_table(spark, odd).count() > 0
