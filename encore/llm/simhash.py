@@ -3,11 +3,14 @@
 A fingerprint has one bit per position that is set in over half of the hashes
 of a text's word shingles. Fingerprints link when at most ``distance`` of their
 64 bits differ. To find all such pairs, the bits are cut into segments so that
-two linked fingerprints differ in at most one bit of some segment. Within a
+two linked fingerprints differ in at most two bits of some segment. Within a
 segment, 15 bits are covered by the codewords of the perfect Hamming code, the
 anchors: every value lies within one bit of exactly one anchor. A fingerprint
 is sent to every anchor within that radius plus one bit, and fingerprints are
-compared per anchor. No linked pair can be missed.
+compared per anchor. Of two differing bits each side covers one, so the two
+meet at an anchor and no linked pair can be missed. Up to five bits, two
+segments do: a quarter of a billion anchors each, so that groups of unlike
+texts stay small in tables of billions.
 
 A null text counts as empty; texts without words have fingerprint zero and link
 like any other. Exact copies share a fingerprint and are compared once. Links
@@ -33,6 +36,8 @@ SHINGLE_WORDS = 4
 HASH_SEED = 42
 DISTANCE = 4
 COVERED_BITS = 15
+#: About as many fingerprints, each counted once per anchor, are compared in a task.
+TASK_ROWS = 2_000_000
 #: Groups up to this size are compared all at once, larger ones one fingerprint at a time.
 SMALL_GROUP = 128
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
@@ -75,12 +80,12 @@ def _anchor_tables() -> tuple[np.ndarray, np.ndarray]:
     return anchor, np.stack([anchor[values ^ (1 << bit)] for bit in range(COVERED_BITS)], axis=1)
 
 
-def anchors_of(bits: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Position in ``bits``, anchor key and whether it is the nearest one, for all anchors in reach."""
+def anchors_of(bits: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """Position in ``bits`` and anchor key, for all anchors in reach."""
     anchor, near = _anchor_tables()
-    segments = max(2, distance // 2 + 1)
+    segments = max(2, distance // 3 + 1)
     edges = np.linspace(0, 64, segments + 1).astype(int)
-    position, key, home = [], [], []
+    position, key = [], []
     for number, (low, high) in enumerate(zip(edges[:-1], edges[1:])):
         part = (bits >> np.uint64(low) & np.uint64((1 << int(high - low)) - 1)).astype(np.int64)
         plain, covered = part >> COVERED_BITS, part & ((1 << COVERED_BITS) - 1)
@@ -90,11 +95,9 @@ def anchors_of(bits: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray,
         reach = np.sort(np.stack([own, *reach], axis=1), axis=1)
         fresh = np.ones(reach.shape, dtype=bool)
         fresh[:, 1:] = reach[:, 1:] != reach[:, :-1]
-        rows, _ = np.nonzero(fresh)
-        position.append(rows)
+        position.append(np.nonzero(fresh)[0])
         key.append(reach[fresh] * segments + number)
-        home.append(reach[fresh] == own[rows])
-    return np.concatenate(position), np.concatenate(key), np.concatenate(home)
+    return np.concatenate(position), np.concatenate(key)
 
 
 def _spread_out(group: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
@@ -113,7 +116,7 @@ def _spread_out(group: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarra
     return np.concatenate(a or [np.zeros(0, int)]), np.concatenate(b or [np.zeros(0, int)])
 
 
-def links_within(key: np.ndarray, bits: np.ndarray, home: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
+def links_within(key: np.ndarray, bits: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of positions that link, found by comparing rows of equal key; rows must be sorted by key."""
     start = np.flatnonzero(np.r_[True, key[1:] != key[:-1]]) if len(key) else np.zeros(0, int)
     size = np.diff(np.r_[start, len(key)])
@@ -125,7 +128,7 @@ def links_within(key: np.ndarray, bits: np.ndarray, home: np.ndarray, distance:
         if not len(rows):
             break
         other = rows + offset
-        close = (np.bitwise_count(bits[rows] ^ bits[other]) <= distance) & (home[rows] | home[other])
+        close = np.bitwise_count(bits[rows] ^ bits[other]) <= distance
         a.append(rows[close])
         b.append(other[close])
     for k in np.flatnonzero(size > SMALL_GROUP):
@@ -142,22 +145,24 @@ def fingerprint_links(distinct: DataFrame, distance: int = DISTANCE) -> DataFram
         for batch in batches:
             ids, bits = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("id", "bits"))
             for k in range(0, len(ids), 20_000):
-                position, key, home = anchors_of(bits[k : k + 20_000].view(np.uint64), distance)
-                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(ids[k + position]), pa.array(bits[k + position]), pa.array(home)], ["anchor", "id", "bits", "home"])
+                position, key = anchors_of(bits[k : k + 20_000].view(np.uint64), distance)
+                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(ids[k + position]), pa.array(bits[k + position])], ["anchor", "id", "bits"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(batches, schema=pa.schema([("anchor", pa.int64()), ("id", pa.int64()), ("bits", pa.int64()), ("home", pa.bool_())]))
-        key, ids, bits, home = (rows[c].to_numpy() for c in rows.column_names)
+        rows = pa.Table.from_batches(batches, schema=pa.schema([("anchor", pa.int64()), ("id", pa.int64()), ("bits", pa.int64())]))
+        key, ids, bits = (rows[c].to_numpy() for c in rows.column_names)
         order = np.argsort(key, kind="stable")
         ids = ids[order]
-        a, b = links_within(key[order], bits[order].view(np.uint64), home[order], distance)
+        a, b = links_within(key[order], bits[order].view(np.uint64), distance)
         nodes, place = np.unique(np.concatenate([ids[a], ids[b]]), return_inverse=True)
         first = local_components(len(nodes), place[: len(a)], place[len(a) :])
         linked = np.flatnonzero(first != np.arange(len(nodes)))
         yield pa.RecordBatch.from_arrays([pa.array(nodes[linked]), pa.array(nodes[first[linked]])], ["a", "b"])
 
-    anchored = distinct.select("id", "bits").mapInArrow(replicate, "anchor long, id long, bits long, home boolean")
-    return anchored.repartition("anchor").mapInArrow(compare, "a long, b long")
+    copies = len(anchors_of(np.ones(1, dtype=np.uint64), distance)[0])
+    tasks = max(distinct.sparkSession.sparkContext.defaultParallelism, -(-distinct.count() * copies // TASK_ROWS))
+    anchored = distinct.select("id", "bits").mapInArrow(replicate, "anchor long, id long, bits long")
+    return anchored.repartition(tasks, "anchor").mapInArrow(compare, "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, shingle: int = SHINGLE_WORDS, distance: int = DISTANCE, seed: int = HASH_SEED) -> DataFrame:

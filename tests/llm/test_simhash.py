@@ -3,7 +3,7 @@ import pytest
 import xxhash
 
 from encore.llm.components import connected_components
-from encore.llm.simhash import DISTANCE, SMALL_GROUP, fingerprint, fingerprint_links, near_duplicates
+from encore.llm.simhash import DISTANCE, SMALL_GROUP, anchors_of, fingerprint, fingerprint_links, near_duplicates
 
 
 def components_of(nodes, links):
@@ -42,6 +42,18 @@ def test_every_close_pair_is_connected(spark, distance):
     assert {n: got.get(n, n) for n in expected} == expected
 
 
+def test_groups_of_unlike_texts_stay_small_as_texts_multiply():
+    bits = np.random.default_rng(5).integers(0, 2**64, 200_000, dtype=np.uint64)
+    largest = [np.unique(anchors_of(bits[:n], DISTANCE)[1], return_counts=True)[1].max() for n in (20_000, 200_000)]
+    assert largest[1] <= largest[0] + 2 <= 6
+
+
+def test_a_very_long_text_is_read_to_its_end():
+    words = [f"w{i * i % 9973}" for i in range(150_000)]
+    assert fingerprint(" ".join(words)) == plain_fingerprint(" ".join(words))
+    assert fingerprint(" ".join(words + words[::-1])) == plain_fingerprint(" ".join(words + words[::-1]))
+
+
 def test_a_group_larger_than_one_comparison_stays_whole(spark):
     rows = [(i, (1 << i % 64) | (1 << i // 64)) for i in range(64 * 5)]
     rows = [(i, b - (1 << 64) if b >> 63 else b) for i, b in rows]
