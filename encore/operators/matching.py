@@ -80,3 +80,34 @@ def year_fallback(
     return joined.withColumn(f"{prefix}_year", matched_year.cast("bigint")).withColumn(
         f"{prefix}_tconst", F.coalesce("__t1", "__t0")
     ).drop("__key", "__year", "__k1", "__y1", "__t1", "__k0", "__y0", "__t0")
+
+
+def similar_texts(rows: DataFrame, text: str, others: DataFrame, other: str, on: str, edits: int) -> DataFrame:
+    """Pairs of ``rows`` and ``others``, equal in ``on``, whose texts are at most ``edits`` characters apart, with their ``edits``.
+
+    If ``edits`` changes turn one text into another, then of ``edits + 1``
+    pieces of the other text at least one is left whole in the first, near its
+    place. So texts are joined on length and piece, and only such pairs are
+    measured. ``others``, the larger side, has ``edits + 1`` rows a text.
+    """
+    pieces, row_columns, other_columns = edits + 1, [F.col(c) for c in rows.columns], [F.col(c) for c in others.columns if c != on]
+
+    def start(piece: Column, length: Column) -> Column:
+        return F.floor(piece * length / pieces).cast("int")
+
+    size, number = F.length(other), F.explode(F.sequence(F.lit(0), F.lit(edits)))
+    cut = others.withColumn("__piece", number).withColumn("__length", size)
+    first, end = start(F.col("__piece"), size), start(F.col("__piece") + 1, size)
+    cut = cut.withColumn("__text", F.substring(other, first + 1, end - first))
+
+    lengths = F.explode(F.sequence(F.length(text) - edits, F.length(text) + edits))
+    shifts = F.explode(F.sequence(F.lit(-edits), F.lit(edits)))
+    spread = rows.withColumn("__piece", number).withColumn("__length", lengths).withColumn("__shift", shifts)
+    first, end = start(F.col("__piece"), F.col("__length")), start(F.col("__piece") + 1, F.col("__length"))
+    place = first + F.col("__shift")
+    inside = (F.col("__length") >= 0) & (place >= 0) & (place + end - first <= F.length(text))
+    spread = spread.filter(inside).withColumn("__text", F.substring(text, place + 1, end - first)).drop("__shift").distinct()
+
+    joined = spread.join(cut, [on, "__piece", "__length", "__text"])
+    apart = F.levenshtein(F.col(text), F.col(other), edits)
+    return joined.select(*row_columns, *other_columns, apart.alias("edits")).filter("edits >= 0").distinct()

@@ -9,6 +9,8 @@ distinct match keys.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from encore.operators.matching import (
     film_by_title_year,
     film_keys,
     person_by_name,
+    similar_texts,
     text_key,
     year_fallback,
 )
@@ -192,6 +195,27 @@ def oscar_film_fallback(oscars: DataFrame, movie: DataFrame) -> DataFrame:
     )
 
 
+def nomination_title_suggestions(nominations: dict[str, DataFrame], titles: DataFrame, max_edits: int = 2) -> DataFrame:
+    """For nominated titles that no film of their year has, the film that was probably meant.
+
+    ``nominations`` holds tables with film and year_film by source name. The
+    suggestion is the film with the fewest changed characters, letter case and
+    outer spaces aside, from the year itself, the one before or the one after
+    (preferred in this order). Titles without a film that near are left out.
+    """
+    parts = [df.select(F.lit(name).alias("source"), F.col("year_film").cast("bigint").alias("year"), F.col("film").alias("title")) for name, df in nominations.items()]
+    named = reduce(DataFrame.unionByName, parts).filter("title is not null and year is not null").distinct()
+    known = film_keys(titles).select(F.col("title_key").alias("__key"), F.col("film_year").cast("bigint").alias("year")).distinct()
+    missing = named.withColumn("__key", text_key("title")).join(known, ["__key", "year"], "left_anti")
+    plain = lambda title: F.trim(text_key(title))
+    wanted = missing.select("source", "year", "title", plain("title").alias("__wanted"), F.explode(F.array(*[F.col("year") + n for n in (0, -1, 1)])).alias("film_year"))
+    films = titles.select("tconst", "primary_title", "start_year", plain("primary_title").alias("__offered"), F.col("start_year").try_cast("int").cast("bigint").alias("film_year"))
+    near = similar_texts(wanted, "__wanted", films.filter("__offered is not null and film_year is not null"), "__offered", "film_year", max_edits)
+    order = F.when(F.col("film_year") == F.col("year"), 0).when(F.col("film_year") < F.col("year"), 1).otherwise(2)
+    best = near.groupBy("source", "year", "title").agg(F.min(F.struct("edits", order.alias("order"), "tconst", "primary_title", "start_year")).alias("best"))
+    return best.select("source", "year", "title", "best.tconst", "best.primary_title", "best.start_year", "best.edits")
+
+
 def award_match_summary(
     oscars: DataFrame, golden_globe: DataFrame, movie: DataFrame, person: DataFrame, movie_person: DataFrame
 ) -> DataFrame:
@@ -320,6 +344,13 @@ def oscar_film_fallback_table(spark: SparkSession, root: str) -> DataFrame:
     return oscar_film_fallback(m.z.read("oscars"), m.movie)
 
 
+def nomination_title_suggestions_table(spark: SparkSession, root: str, max_edits: int = 2) -> DataFrame:
+    """Suggestions for the nominated titles of both academies' tables that are not in the mart."""
+    z = RawTables(spark, root)
+    nominations = {name: z.read(name) for name in ("oscars", "golden_globe")}
+    return nomination_title_suggestions(nominations, mv.film_titles(z.read("title_basics")), max_edits)
+
+
 def award_match_summary_table(spark: SparkSession, root: str) -> DataFrame:
     m = _Mart(spark, root)
     return award_match_summary(m.z.read("oscars"), m.z.read("golden_globe"), m.movie, m.person, m.movie_person)

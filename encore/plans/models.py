@@ -179,6 +179,26 @@ def films_liked_together_report(spark: SparkSession, root: str, min_rating: floa
     return films_liked_together(RawTables(spark, root).read("ml_ratings"), min_rating)
 
 
+def user_film_recommendations(ratings: DataFrame, min_rating: float = 4, k: int = 10) -> DataFrame:
+    """For each user, the ``k`` unrated films that are liked most together with the films they like.
+
+    A film's score is the sum of its similarities to the liked films that it is
+    listed for. Sums are decimal, so that reruns agree to the last place.
+    """
+    rated = ratings.filter(F.col("userId").isNotNull()).select(F.col("userId").alias("user_id"), "movieId", "rating")
+    likes = rated.filter(F.col("rating") >= min_rating).select("user_id", F.col("movieId").alias("movie_id")).distinct()
+    together = films_liked_together(ratings, min_rating).select("movie_id", "other_movie_id", F.col("similarity").cast("decimal(20,18)").alias("similarity"))
+    score = F.round(F.sum("similarity"), 9).cast("double").alias("score")
+    scored = likes.join(together, "movie_id").groupBy("user_id", F.col("other_movie_id").alias("movie_id")).agg(score)
+    unrated = scored.join(rated.select("user_id", F.col("movieId").alias("movie_id")), ["user_id", "movie_id"], "left_anti")
+    best = top_k_per_group(unrated, ["user_id"], [F.desc("score"), F.asc("movie_id")], k)
+    return best.select("user_id", "rank", "movie_id", "score")
+
+
+def user_film_recommendations_report(spark: SparkSession, root: str, min_rating: float = 4, count: int = 10) -> DataFrame:
+    return user_film_recommendations(RawTables(spark, root).read("ml_ratings"), min_rating, count)
+
+
 GRADES = (1, 2, 3, 4, 5)
 
 
