@@ -61,7 +61,7 @@ def located(text: Column, pattern: str) -> Column:
         found,
         lambda gap, value: F.struct(
             F.length(gap).alias("gap"), F.length(value).alias("size"), value.alias("value"),
-            F.lower(F.regexp_extract(F.right(gap, F.lit(40)), r"(?:^|\s)(\S+)\s*$", 1)).alias("before"),
+            F.lower(F.substring_index(F.rtrim(F.translate(gap, "\t\n\v\f\r", " " * 5)), " ", -1)).alias("before"),
         ),
     )
     return F.aggregate(

@@ -66,6 +66,16 @@ def test_many_unseen_identifiers_do_not_hide_one_another(spark):
     assert [got[i] for i in (*range(30, 34), *range(44, 54))] == [""] * 14
 
 
+def test_the_word_before_may_be_long_or_far(spark):
+    # Made up for the test: a word of over 60 characters, and over 60 blanks after a word.
+    word, blanks = "reach" * 13, "\t " * 35
+    texts = [f"{word} +1 980 555 01{i:02d}" for i in range(5)] + [f"dial{blanks}+1 980 555 02{i:02d}" for i in range(5)]
+    texts += [f"{word} 980-555-0300", "dial\n980-555-0301", "other 980-555-0302"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in find_personal_data(rows).select("doc_id", spans_text("spans").alias("spans")).collect()}
+    assert [got[i] for i in (10, 11, 12)] == ["phone:66:78", "phone:5:17", ""]
+
+
 def test_redaction_keeps_other_columns_and_odd_rows(spark):
     rows = [(1, None, 0, "a"), (2, "x@y.zz", 6, None), (2, "x@y.zz", 6, None), (3, "ok", 2, "+1 23")]
     got = redact(spark.createDataFrame(rows, "doc_id long, text string, n_chars long, spans string"))
