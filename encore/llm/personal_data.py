@@ -178,6 +178,11 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     return mentions.select("doc_id", "key", F.array_sort(seeds).alias("seeds")).join(found, "key", "left").select("doc_id", "key", "seeds", spans.alias("spans"))
 
 
+def _count(spans: Column, number: int) -> Column:
+    """How many spans are of one kind."""
+    return F.size(F.filter(spans, lambda x: x["kind"] == number)).cast("long")
+
+
 def spans_text(spans: Column) -> Column:
     """Spans as ``kind:start:stop``, comma-joined."""
     names = F.array(*[F.lit(k) for k in KINDS])
@@ -206,7 +211,7 @@ def redact(documents: DataFrame) -> DataFrame:
 
 
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
-    """Personal data of all documents: counts per kind, a digest of the seed spans, and all spans."""
+    """Personal data of all documents: counts per kind and a digest of the seed spans, and all spans."""
     found = find_personal_data(read_table(spark, root, "documents"))
-    counts = [F.size(F.filter("spans", lambda x, n=n: x["kind"] == n)).cast("long").alias(f"n_{kind}") for n, kind in enumerate(KINDS)]
+    counts = [_count(F.col("seeds"), number).alias(f"n_{kind}") for number, kind in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(spans_text(F.col("seeds")), 256).alias("base_sha256"), spans_text(F.col("spans")).alias("spans"))

@@ -83,6 +83,17 @@ def test_redaction_keeps_other_columns_and_odd_rows(spark):
     assert redact(got.limit(0)).count() == 0
 
 
+def test_counts_per_kind_are_those_of_the_usual_formats(spark, tmp_path):
+    # Made up for the test: several identifiers of several kinds in one text, and a local number that its context reveals.
+    texts = [f"dial +1 980 555 01{i:02d} or jo@ex.org, ann@ex.org, 10.0.0.{i}, 4111 1111 1111 1111" for i in range(5)]
+    texts += ["dial 980-555-0199", "mail ann@ex.org", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r for r in document_personal_data(spark, str(tmp_path)).collect()}
+    counts = {i: (r.n_email, r.n_ip, r.n_card, r.n_phone) for i, r in got.items()}
+    assert counts == {**dict.fromkeys(range(5), (2, 1, 1, 1)), 5: (0, 0, 0, 0), 6: (1, 0, 0, 0), 7: (0, 0, 0, 0)}
+    assert got[5].spans == "phone:5:17"
+
+
 def test_all_documents_against_plain_search(spark, sf):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf}/documents.parquet").collect()}
     got = document_personal_data(spark, sf).collect()
@@ -90,4 +101,5 @@ def test_all_documents_against_plain_search(spark, sf):
     for r in got:
         expected = plain_spans(texts[r.doc_id])
         assert r.base_sha256 == hashlib.sha256(expected.encode()).hexdigest()
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [expected.count(f"{kind}:") for kind in KINDS]
         assert set(filter(None, expected.split(","))) <= set(r.spans.split(","))
