@@ -156,22 +156,30 @@ def _fit_churn(features: DataFrame) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
 
 
+#: Pairs of films that one task counts, about.
+PAIRS_PER_TASK = 1_000_000
+
+
 def films_liked_together(ratings: DataFrame, min_rating: float = 4, k: int = 10) -> DataFrame:
     """For each film, the ``k`` films whose admirers overlap most with its own.
 
     Similarity is the number of users who like both over those who like at
-    least one. Each user's liked films are paired once, in one direction, and
-    counted per pair before the other direction is added.
+    least one. Each liked film is sent the list of films that its admirer
+    likes, with their numbers of admirers. Pairs are only formed where the film
+    is, so they are counted and ranked without being exchanged.
     """
     likes = ratings.filter(F.col("rating") >= min_rating).select("userId", "movieId").distinct()
-    first, second = likes.withColumnRenamed("movieId", "a"), likes.withColumnRenamed("movieId", "b")
-    pairs = first.join(second, "userId").filter("a < b").groupBy("a", "b").agg(F.count("*").alias("common"))
     fans = likes.groupBy("movieId").agg(F.count("*").alias("fans"))
-    counted = pairs.join(fans.toDF("a", "fans_a"), "a").join(fans.toDF("b", "fans_b"), "b")
-    similarity = (F.col("common") / (F.col("fans_a") + F.col("fans_b") - F.col("common"))).alias("similarity")
-    one_way = counted.select(F.col("a").alias("movie_id"), F.col("b").alias("other_movie_id"), "common", similarity)
-    both = one_way.unionByName(one_way.select(F.col("other_movie_id").alias("movie_id"), F.col("movie_id").alias("other_movie_id"), "common", "similarity"))
-    best = top_k_per_group(both, ["movie_id"], [F.desc("similarity"), F.asc("other_movie_id")], k, salt_column="other_movie_id")
+    per_user = likes.filter("userId is not null").groupBy("userId").agg(F.count("*").cast("double").alias("n"))
+    tasks = int((per_user.agg(F.sum(F.col("n") * F.col("n"))).first()[0] or 0) // PAIRS_PER_TASK) + 1
+    liked = F.collect_list(F.struct("movieId", "fans")).alias("liked")
+    lists = likes.filter("userId is not null").join(fans, "movieId").groupBy("userId").agg(liked)
+    sent = lists.select(F.explode("liked").alias("film"), F.col("liked.movieId").alias("others"), F.col("liked.fans").alias("fans"))
+    at_film = sent.select(F.col("film.movieId").alias("movie_id"), F.col("film.fans").alias("fans_here"), "others", "fans").repartition(tasks, "movie_id")
+    pairs = at_film.select("movie_id", "fans_here", F.inline(F.arrays_zip("others", "fans")).alias("other_movie_id", "fans_there"))
+    counted = pairs.filter("movie_id <> other_movie_id").groupBy("movie_id", "fans_here", "other_movie_id", "fans_there").agg(F.count("*").alias("common"))
+    similarity = (F.col("common") / (F.col("fans_here") + F.col("fans_there") - F.col("common"))).alias("similarity")
+    best = top_k_per_group(counted.select("movie_id", "other_movie_id", "common", similarity), ["movie_id"], [F.desc("similarity"), F.asc("other_movie_id")], k)
     return best.select("movie_id", "rank", "other_movie_id", "common", "similarity")
 
 

@@ -1,5 +1,6 @@
 """Film pages, films suggested to users, and titles suggested for nominations."""
 
+import re
 from collections import defaultdict
 from fractions import Fraction
 
@@ -90,3 +91,11 @@ def test_recommendations_follow_their_definition(spark, request, folder):
     got = models.user_film_recommendations(ratings).collect()
     assert {(r.user_id, r["rank"]): r.score for r in got} == pytest.approx(expected, abs=2e-9) and got
     assert all(r.movie_id not in rated[r.user_id] for r in got)
+
+
+@pytest.mark.parametrize("query", [models.films_liked_together])
+def test_pairs_of_films_are_ranked_where_they_are_formed(spark, capsys, query):
+    ratings = spark.createDataFrame([(1, 1, 5.0), (1, 2, 5.0), (2, 3, 4.0)], "userId long, movieId long, rating double")
+    query(ratings).explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"Window \[row_number((?!Exchange).)*Generate inline", plan, re.DOTALL)
