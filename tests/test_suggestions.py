@@ -93,7 +93,7 @@ def test_recommendations_follow_their_definition(spark, request, folder):
     assert all(r.movie_id not in rated[r.user_id] for r in got)
 
 
-@pytest.mark.parametrize("query", [models.films_liked_together])
+@pytest.mark.parametrize("query", [models.films_liked_together, models.user_film_recommendations])
 def test_pairs_of_films_are_ranked_where_they_are_formed(spark, capsys, query):
     ratings = spark.createDataFrame([(1, 1, 5.0), (1, 2, 5.0), (2, 3, 4.0)], "userId long, movieId long, rating double")
     query(ratings).explain()
