@@ -108,6 +108,7 @@ def similar_texts(rows: DataFrame, text: str, others: DataFrame, other: str, on:
     inside = (F.col("__length") >= 0) & (place >= 0) & (place + end - first <= F.length(text))
     spread = spread.filter(inside).withColumn("__text", F.substring(text, place + 1, end - first)).drop("__shift").distinct()
 
-    joined = spread.join(cut, [on, "__piece", "__length", "__text"])
+    # Spark takes ``spread`` for as small as ``rows`` and would send it whole to every executor.
+    joined = spread.hint("merge").join(cut, [on, "__piece", "__length", "__text"])
     apart = F.levenshtein(F.col(text), F.col(other), edits)
     return joined.select(*row_columns, *other_columns, apart.alias("edits")).filter("edits >= 0").distinct()

@@ -50,6 +50,14 @@ def test_every_similar_pair_is_found(spark, edits):
     assert got == sorted((a, i, n) for a in left for i, b in enumerate(right) if (n := edits_between(a, b)) <= edits)
 
 
+def test_similar_texts_are_not_sent_whole_to_every_task(spark, capsys):
+    rows = spark.createDataFrame([(1, "the cat")], "year int, a string")
+    others = spark.createDataFrame([(1, "the act")], "year int, b string")
+    similar_texts(rows, "a", others, "b", "year", 2).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_titles_are_suggested_for_nominations_without_a_film(spark):
     # Made-up nominations and films; titles are misspelt on purpose.
     nominations = spark.createDataFrame(
