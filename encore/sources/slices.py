@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,20 +47,25 @@ class SliceTable:
         newest = F.max(F.struct("loaded_at", "merges", "part")).alias("newest")
         return self.spark.createDataFrame(self._log().groupBy("slice").agg(newest).select("slice", "newest.*").toArrow())
 
-    def _stored(self, slices: DataFrame) -> DataFrame:
-        """Rows of ``slices`` with their slice, its entry, and the file they are in.
+    def _parts(self, slices: DataFrame) -> list[str]:
+        return [r.part for r in slices.select("part").distinct().orderBy("part").collect()]
+
+    def _data(self, parts: Sequence[str]) -> DataFrame:
+        """All rows in ``parts``, also of slices that are elsewhere by now, with the file they are in.
 
         Only the parts in question are named to Spark, which takes two reads of
         the same folders for equal, also if files were added in between.
         """
         columns = StructType([*self.schema]).add("slice", "string").add("part", "string").add("files", "string")
+        if not parts:
+            return self.spark.createDataFrame([], columns.add("file", "string").add("size", "long"))
         file = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size")]
-        parts = [f"{self.root}/data/part={r.part}" for r in slices.select("part").distinct().orderBy("part").collect()]
-        if parts:
-            data = self.spark.read.schema(columns).option("basePath", f"{self.root}/data").parquet(*parts).select("*", *file)
-        else:
-            data = self.spark.createDataFrame([], columns.add("file", "string").add("size", "long"))
-        return data.join(slices, ["slice", "part"])
+        folders = [f"{self.root}/data/part={part}" for part in parts]
+        return self.spark.read.schema(columns).option("basePath", f"{self.root}/data").parquet(*folders).select("*", *file)
+
+    def _stored(self, slices: DataFrame) -> DataFrame:
+        """Rows of ``slices`` with their slice, its entry, and the file they are in."""
+        return self._data(self._parts(slices)).join(slices, ["slice", "part"])
 
     def read(self, *names: str) -> DataFrame:
         """The table, or only the named slices."""
@@ -91,7 +96,11 @@ class SliceTable:
 
     def files(self, group_of: Callable[[Column], Column]) -> DataFrame:
         """For each group of slices: slices that hold rows, files, their bytes, the rows, and whether all slices are merged."""
-        placed = self._stored(self.slices()).groupBy("slice", "merges", "file", "size").count()
+        return self._files(self._stored(self.slices()), group_of)
+
+    def _files(self, stored: DataFrame, group_of: Callable[[Column], Column]) -> DataFrame:
+        checkpoint_root(self.spark)
+        placed = stored.groupBy("slice", "merges", "file", "size").count().checkpoint()  # counted once, for both uses below
         grouped = placed.withColumn("group", group_of(F.col("slice")).cast("string"))
         by_file = grouped.groupBy("group", "file", "size").agg(F.sum("count").alias("rows"), F.min("merges").alias("merges"))
         files = by_file.groupBy("group").agg(F.count("*").alias("files"), F.sum("size").alias("bytes"), F.sum("rows").alias("rows"), (F.min("merges") > 0).alias("merged"))
@@ -104,14 +113,15 @@ class SliceTable:
         asks for, are left alone. A slice that is loaded again meanwhile keeps
         its newer rows.
         """
-        checkpoint_root(self.spark)
         pieces = F.greatest(F.lit(1), F.ceil(F.col("bytes") / target_bytes)).cast("int")
-        found = self.slices().withColumn("group", group_of(F.col("slice")).cast("string"))
-        due = self.files(group_of).withColumn("pieces", pieces).where(~F.col("merged") & (F.col("files") > F.col("pieces")))
-        entries = found.join(due.select("group", "pieces"), "group").checkpoint()
+        found = self.slices()
+        data = self._data(self._parts(found))  # looked up once: there may be very many small files
+        due = self._files(data.join(found, ["slice", "part"]), group_of).withColumn("pieces", pieces).where(~F.col("merged") & (F.col("files") > F.col("pieces")))
+        grouped = found.withColumn("group", group_of(F.col("slice")).cast("string"))
+        entries = grouped.join(due.select("group", "pieces"), "group").checkpoint()
         if entries.isEmpty():
             return
-        rows = self._stored(entries).select(*self.schema.names, "slice", F.col("group").alias("files"), "pieces")
+        rows = data.where(F.col("part").isin(self._parts(entries))).join(entries, ["slice", "part"]).select(*self.schema.names, "slice", F.col("group").alias("files"), "pieces")
         piece = F.pmod(F.xxhash64(*self.schema.names), F.col("pieces"))
         again = entries.select("slice", "loaded_at", (F.col("merges") + 1).alias("merges"))
         self._write(rows.repartition("files", piece).drop("pieces"), lambda _: again)

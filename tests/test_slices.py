@@ -1,6 +1,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -91,3 +92,17 @@ def test_a_load_during_a_merge_wins(table, monkeypatch):
     monkeypatch.setattr(SliceTable, "_write", load_first)
     table.merge(lambda _: F.lit("all"))
     assert rows_of(table.read()) == [(1, "new"), (2, "old"), (3, "new")]
+
+
+def test_merging_looks_up_the_small_files_once(table, monkeypatch):
+    put(table, [(day, "a") for day in range(5)], apart=True)
+    [small], looked_up, parquet = [r.part for r in table.slices().select("part").distinct().collect()], [], DataFrameReader.parquet
+
+    def noted(self, *paths, **options):
+        looked_up.extend(paths)
+        return parquet(self, *paths, **options)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", noted)
+    table.merge(lambda _: F.lit("all"))
+    assert looked_up.count(f"{table.root}/data/part={small}") == 1
+    assert rows_of(table.read()) == [(day, "a") for day in range(5)]

@@ -4,6 +4,8 @@ import gzip
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from encore.operators.relational import run_select
 from encore.plans import lookups, movies
 from encore.schemas import Conversion
@@ -44,6 +46,15 @@ def test_gzipped_tsv_keeps_stray_quotes(spark, tmp_path):
     assert sorted(map(tuple, typed.collect())) == [("tt01", '"Quoted', False, None), ("tt02", 'Plain"', True, "x")]
 
 
+def test_reasons_are_put_together_once_and_only_for_failed_rows(spark, capsys):
+    texts = spark.range(3).select(F.when(F.col("id") > 0, F.col("id").cast("string")).otherwise("x").alias("n"))
+    staged = conform(texts, [Conversion("n", "int_text", "int")])
+    assert [(r.n, [tuple(e) for e in r.load_errors]) for r in staged.orderBy("n").collect()] == [
+        (None, [("n", "not an integer in range")]), (1, []), (2, [])]
+    staged.explain()
+    assert capsys.readouterr().out.count("filter(array(") == 1
+
+
 def test_json_readers(spark, tmp_path):
     # Made-up song and event records laid out like the raw folders; one line is deliberately malformed.
     _write(f"{tmp_path}/song_data/A/B/C/one.json", json.dumps({"song_id": "S1", "year": 0, "duration": 1.5}))
