@@ -10,7 +10,7 @@ from encore.operators.relational import run_select
 from encore.plans import lookups, movies
 from encore.schemas import Conversion
 from encore.sources import readers
-from encore.sources.sinks import reset_tables
+from encore.sources.sinks import reset_tables, write_small_folders
 from encore.sources.staging import conform, loaded_rows
 
 
@@ -113,3 +113,25 @@ def test_run_select_and_reset(spark):
     reset_tables(spark, "reset_test", {"t": "c BIGINT"})
     assert spark.table("reset_test.t").columns == ["c"] and spark.table("reset_test.t").count() == 0
     assert spark.catalog.tableExists("reset_test.keep")
+
+
+def test_small_folders_are_those_of_sparks_writer(spark, tmp_path):
+    # Made-up values that need escaping, are empty or missing.
+    values = ["a/b", "é ☃ %=", "", None, "it's", 'A:{[^]}#"*?\\', "a/b"]
+    rows = [(i, year, k, None if i % 2 else "x") for i, k in enumerate(values) for year in (1990, None)]
+    df = spark.createDataFrame(rows, "id int, year int, k string, v string")
+    ours, sparks = str(tmp_path / "ours 1"), str(tmp_path / "sparks")
+    df.withColumn("k", F.lit("old")).write.partitionBy("year", "k").parquet(ours)
+    write_small_folders(df, f"file:{ours}", ["year", "k"], 3)
+    df.write.partitionBy("year", "k").parquet(sparks)
+
+    def folders(root):
+        return sorted(os.path.relpath(os.path.dirname(f), root) for f in glob.glob(f"{root}/*/*/*.parquet"))
+
+    assert folders(ours) == sorted(set(folders(sparks))) and len(folders(ours)) == 10
+    assert not [f for f in os.listdir(ours) if f.startswith("_new")]
+    # Spark's writer sets the permissions of each file and its checksum file one by one.
+    assert not glob.glob(f"{ours}/*/*/.*.crc")
+    stored = spark.read.parquet(ours)
+    assert stored.schema == spark.read.parquet(sparks).schema
+    assert sorted(map(str, stored.collect())) == sorted(map(str, spark.read.parquet(sparks).collect()))

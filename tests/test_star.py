@@ -75,6 +75,8 @@ def test_lake_build_replaces_and_matches(spark, sf, tmp_path):
     assert sorted(map(tuple, again.drop("songplay_id").collect()), key=str) == before
     assert os.path.isdir(f"{out}/songs") and glob.glob(f"{out}/time/year=*/month=*")
     assert spark.read.parquet(f"{out}/users").count() == _count(con, ls.USERS_LAKE_SQL)
+    songs = spark.read.parquet(f"{out}/songs").select("song_id", "title", "artist_id", "year", "duration")
+    assert_same_bag(songs, con, ls.SONGS_DIMENSION_SQL)
 
 
 def test_staging_reports(spark, sf):
