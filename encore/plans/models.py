@@ -160,23 +160,51 @@ def _fit_churn(features: DataFrame) -> Column:
 PAIRS_PER_TASK = 1_000_000
 
 
+def _narrow(films: Column) -> list[Column]:
+    """The ids and fans of an array of films, as arrays of their low and high parts.
+
+    High parts are mostly alike, so the arrays compress to less than half the size.
+    """
+    return [
+        F.transform(films, lambda f: (f.movieId.bitwiseAND(0xFFFF) - 0x8000).cast("smallint")).alias("id_low"),
+        F.transform(films, lambda f: (F.shiftright(f.movieId, 16).bitwiseAND(0xFF) - 0x80).cast("tinyint")).alias("id_middle"),
+        F.transform(films, lambda f: F.shiftright(f.movieId, 24)).alias("id_high"),
+        F.transform(films, lambda f: (f.fans.bitwiseAND(0xFF) - 0x80).cast("tinyint")).alias("fans_low"),
+        F.transform(films, lambda f: F.shiftright(f.fans, 8)).alias("fans_high"),
+    ]
+
+
+NARROW = ["id_low", "id_middle", "id_high", "fans_low", "fans_high"]
+
+
+def _widened() -> list[Column]:
+    """The film ids and fans that ``_narrow`` took apart."""
+    low, middle, high, fans_low, fans_high = (F.col(c).cast("bigint") for c in NARROW)
+    return [
+        F.shiftleft(high, 24).bitwiseOR(F.shiftleft(middle + 0x80, 16)).bitwiseOR(low + 0x8000).alias("other_movie_id"),
+        (fans_high * 0x100 + (fans_low + 0x80)).alias("fans_there"),
+    ]
+
+
 def films_liked_together(ratings: DataFrame, min_rating: float = 4, k: int = 10) -> DataFrame:
     """For each film, the ``k`` films whose admirers overlap most with its own.
 
     Similarity is the number of users who like both over those who like at
     least one. Each liked film is sent the list of films that its admirer
     likes, with their numbers of admirers. Pairs are only formed where the film
-    is, so they are counted and ranked without being exchanged.
+    is, so they are counted and ranked without being exchanged. The lists are
+    sorted and sent in narrow columns, from as many tasks as their size asks for.
     """
-    likes = ratings.filter(F.col("rating") >= min_rating).select("userId", "movieId").distinct()
+    likes = ratings.filter(F.col("rating") >= min_rating).select("userId", F.col("movieId").cast("bigint").alias("movieId")).distinct()
     fans = likes.groupBy("movieId").agg(F.count("*").alias("fans"))
     per_user = likes.filter("userId is not null").groupBy("userId").agg(F.count("*").cast("double").alias("n"))
     tasks = int((per_user.agg(F.sum(F.col("n") * F.col("n"))).first()[0] or 0) // PAIRS_PER_TASK) + 1
-    liked = F.collect_list(F.struct("movieId", "fans")).alias("liked")
-    lists = likes.filter("userId is not null").join(fans, "movieId").groupBy("userId").agg(liked)
-    sent = lists.select(F.explode("liked").alias("film"), F.col("liked.movieId").alias("others"), F.col("liked.fans").alias("fans"))
-    at_film = sent.select(F.col("film.movieId").alias("movie_id"), F.col("film.fans").alias("fans_here"), "others", "fans").repartition(tasks, "movie_id")
-    pairs = at_film.select("movie_id", "fans_here", F.inline(F.arrays_zip("others", "fans")).alias("other_movie_id", "fans_there"))
+    liked = F.sort_array(F.collect_list(F.struct("fans", "movieId"))).alias("liked")
+    by_user = likes.filter("userId is not null").join(fans, "movieId").repartition(tasks // 4 + 1, "userId")
+    lists = by_user.groupBy("userId").agg(liked).select("liked", *_narrow(F.col("liked")))
+    sent = lists.select(F.explode("liked").alias("film"), *NARROW)
+    at_film = sent.select(F.col("film.movieId").alias("movie_id"), F.col("film.fans").alias("fans_here"), *NARROW).repartition(tasks, "movie_id")
+    pairs = at_film.select("movie_id", "fans_here", F.inline(F.arrays_zip(*NARROW)).alias(*NARROW)).select("movie_id", "fans_here", *_widened())
     counted = pairs.filter("movie_id <> other_movie_id").groupBy("movie_id", "fans_here", "other_movie_id", "fans_there").agg(F.count("*").alias("common"))
     similarity = (F.col("common") / (F.col("fans_here") + F.col("fans_there") - F.col("common"))).alias("similarity")
     best = top_k_per_group(counted.select("movie_id", "other_movie_id", "common", similarity), ["movie_id"], [F.desc("similarity"), F.asc("other_movie_id")], k)
@@ -191,15 +219,20 @@ def user_film_recommendations(ratings: DataFrame, min_rating: float = 4, k: int
     """For each user, the ``k`` unrated films that are liked most together with the films they like.
 
     A film's score is the sum of its similarities to the liked films that it is
-    listed for. Sums are decimal, so that reruns agree to the last place.
+    listed for. Sums are decimal, so that reruns agree to the last place. Each
+    user is sent the whole lists of the liked films and the films they rated, so
+    that scores are summed, sifted and ranked in one place.
     """
-    rated = ratings.filter(F.col("userId").isNotNull()).select(F.col("userId").alias("user_id"), "movieId", "rating")
-    likes = rated.filter(F.col("rating") >= min_rating).select("user_id", F.col("movieId").alias("movie_id")).distinct()
-    together = films_liked_together(ratings, min_rating).select("movie_id", "other_movie_id", F.col("similarity").cast("decimal(20,18)").alias("similarity"))
-    score = F.round(F.sum("similarity"), 9).cast("double").alias("score")
-    scored = likes.join(together, "movie_id").groupBy("user_id", F.col("other_movie_id").alias("movie_id")).agg(score)
-    unrated = scored.join(rated.select("user_id", F.col("movieId").alias("movie_id")), ["user_id", "movie_id"], "left_anti")
-    best = top_k_per_group(unrated, ["user_id"], [F.desc("score"), F.asc("movie_id")], k)
+    rated = ratings.filter(F.col("userId").isNotNull()).select(F.col("userId").alias("user_id"), F.col("movieId").alias("movie_id"), "rating")
+    likes = rated.filter(F.col("rating") >= min_rating).select("user_id", "movie_id").distinct()
+    together = films_liked_together(ratings, min_rating).groupBy("movie_id").agg(F.collect_list(F.struct("other_movie_id", "similarity")).alias("listed"))
+    tasks = ratings.count() * k // PAIRS_PER_TASK + 1
+    sent = likes.join(together, "movie_id").select("user_id", F.col("listed.other_movie_id").alias("others"), F.col("listed.similarity").alias("similarities"))
+    listed = sent.repartition(tasks, "user_id").select("user_id", F.inline(F.arrays_zip("others", "similarities")).alias("movie_id", "similarity"))
+    seen = rated.select("user_id", "movie_id").repartition(tasks, "user_id").withColumn("similarity", F.lit(None).cast("double"))
+    score = F.round(F.sum(F.col("similarity").cast("decimal(20,18)")), 9).cast("double").alias("score")
+    scored = listed.unionByName(seen).groupBy("user_id", "movie_id").agg(score, F.bool_or(F.col("similarity").isNull()).alias("seen"))
+    best = top_k_per_group(scored.filter("not seen").drop("seen"), ["user_id"], [F.desc("score"), F.asc("movie_id")], k)
     return best.select("user_id", "rank", "movie_id", "score")
 
 

@@ -107,3 +107,22 @@ def test_pairs_of_films_are_ranked_where_they_are_formed(spark, capsys, query):
     query(ratings).explain()
     plan = capsys.readouterr().out
     assert re.search(r"Window \[row_number((?!Exchange).)*Generate inline", plan, re.DOTALL)
+
+
+def test_scores_are_summed_and_ranked_where_the_lists_arrive(spark, capsys):
+    ratings = spark.createDataFrame([(1, 1, 5.0), (1, 2, 5.0), (2, 3, 4.0)], "userId long, movieId long, rating double")
+    models.user_film_recommendations(ratings).explain()
+    plan = capsys.readouterr().out
+    last_ranking = plan[plan.index("Window [row_number"):]
+    assert "Exchange" not in last_ranking[:last_ranking.index("Generate inline")]
+
+
+def test_films_of_any_id_and_many_admirers_keep_their_numbers(spark):
+    # Made-up ids at the ends of their range, and films with more admirers than a byte can count.
+    ids = [-2**63, -70_000, -1, 0, 255, 65_536, 2**24, 2**63 - 1]
+    users = spark.range(300).withColumnRenamed("id", "userId")
+    films = spark.createDataFrame([(m, i) for i, m in enumerate(ids)], "movieId long, place long")
+    ratings = users.join(films, F.col("userId") >= F.col("place") * 10).select("userId", "movieId", F.lit(5.0).alias("rating"))
+    got = {(r.movie_id, r.other_movie_id): (r.common, r.similarity) for r in models.films_liked_together(ratings).collect()}
+    fans = {m: 300 - 10 * i for i, m in enumerate(ids)}
+    assert got == {(a, b): (min(fans[a], fans[b]), min(fans[a], fans[b]) / max(fans[a], fans[b])) for a in ids for b in ids if a != b}
